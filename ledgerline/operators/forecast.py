@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ledgerline.functions import arima, seasonal
 from ledgerline.operators.backtest import ape, fold_plan
 from ledgerline.operators.series import future_calendar, numbered
+from ledgerline.session import ship_library
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -64,6 +65,7 @@ FOLD_FORECAST_SCHEMA = T.StructType([
 
 
 def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    ship_library(df.sparkSession)
     n = max(1, 2 * df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(n, *keys)
 
@@ -143,6 +145,7 @@ def arima_forecast(models: DataFrame, series: DataFrame, horizon: int = 30) -> D
                     rows.append({"series_id": m["series_id"], "step": i, "yhat": float(v), "yhat_lower": None, "yhat_upper": None})
             yield pd.DataFrame(rows, columns=[f.name for f in STEP_SCHEMA.fields])
 
+    ship_library(models.sparkSession)
     steps = models.mapInPandas(run, STEP_SCHEMA)
     cal = future_calendar(series, horizon)
     return cal.join(steps, ["series_id", "step"]).select("series_id", "step", "ds", F.col("yhat").alias("arima_forecast"))
@@ -178,6 +181,7 @@ def seasonal_forecast(models: DataFrame, series: DataFrame, horizon: int = 30, i
         return pd.DataFrame({"series_id": pdf["series_id"], "step": pdf["step"], "ds": pdf["ds"],
                              "yhat": yhat, "yhat_lower": lo, "yhat_upper": hi})
 
+    ship_library(todo.sparkSession)
     return todo.groupBy("series_id").applyInPandas(run, schema)
 
 

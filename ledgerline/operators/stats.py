@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.distributions import chi2_sf, exact_u_p, normal_two_sided
 from ledgerline.operators.ranking import running_sums
+from ledgerline.session import ship_library
 
 EXACT_U_MAX_GROUP = 8
 
@@ -138,6 +139,7 @@ def mann_whitney_table(
     status is 'empty' (and the test values NULL) when a group has no rows.
     """
     by = list(by)
+    ship_library(df.sparkSession)
     vc = _value_counts(df, value, group, groups, by)
     ranked = running_sums(vc, ["v"], ["c1"], by)
     per = ranked.groupBy(*by).agg(

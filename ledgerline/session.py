@@ -39,3 +39,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Operators that run Python on executors (grouped pandas fits, vectorised
+    UDFs) call this; it zips the installed package and hands it to
+    ``addPyFile``, which distributes it with the job. Deployments that already
+    ship the package (``--py-files``, an image) are unaffected.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="ledgerline-code-"), "ledgerline.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.join("ledgerline", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)

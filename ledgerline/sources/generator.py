@@ -1,0 +1,83 @@
+"""Seeded synthetic transaction batches, generated in parallel.
+
+Every value is a function of (seed, row id, column tag) through xxhash64, so a
+batch is reproducible whatever the partitioning and needs no driver-side
+random stream. Columns are drawn independently per row, as in the daily test
+batches: customers uniformly from a pool of max(1, n // 8), dates uniformly
+over 730 days from 2022-01-01, log-normal amounts rounded to cents, weighted
+tiers and segments and low base-rate flags.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.schemas import RAW_COLUMNS
+
+# Value lists and weights of the synthetic batches.
+MERCHANT_CATEGORIES = ["grocery", "fuel", "dining", "travel", "utilities", "healthcare", "entertainment", "retail", "insurance", "education"]
+CHANNELS = ["mobile", "web", "in-store", "atm", "phone"]
+LTV_SEGMENTS = ["STARTER", "GROWTH", "LOYAL", "CHAMPION", "CHURNED"]
+LTV_WEIGHTS = [0.20, 0.30, 0.25, 0.15, 0.10]
+CREDIT_TIERS = ["PRIME", "NEAR_PRIME", "SUBPRIME", "DEEP_SUBPRIME"]
+CREDIT_WEIGHTS = [0.45, 0.30, 0.18, 0.07]
+DEFAULT_RATE, CHURN_RATE = 0.06, 0.18
+AMOUNT_LOG_MEAN, AMOUNT_LOG_SD = 3.8, 1.2
+FIRST_DATE, N_DAYS = dt.date(2022, 1, 1), 730
+
+_MASK = (1 << 53) - 1
+
+
+def uniform(seed: int, tag: str, key: Column) -> Column:
+    """A uniform in [0, 1) from (seed, tag, key)."""
+    h = F.xxhash64(F.lit(seed), F.lit(tag), key)
+    return (F.pmod(h, F.lit(_MASK + 1)).cast("double") + F.lit(0.5)) / F.lit(float(_MASK + 1))
+
+
+def _uuid(seed: int, tag: str, key: Column) -> Column:
+    hi = F.lpad(F.hex(F.xxhash64(F.lit(seed), F.lit(tag + ":hi"), key)), 16, "0")
+    lo = F.lpad(F.hex(F.xxhash64(F.lit(seed), F.lit(tag + ":lo"), key)), 16, "0")
+    h = F.lower(F.concat(hi, lo))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("4"), F.substring(h, 14, 3)),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def _choice(u: Column, values: list[str], weights: list[float] | None = None) -> Column:
+    if weights is None:
+        idx = F.floor(u * F.lit(len(values))).cast("int") + F.lit(1)
+        return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
+    out, acc = None, 0.0
+    for v, w in zip(values[:-1], weights[:-1]):
+        acc += w
+        out = (F.when(u < F.lit(acc), F.lit(v)) if out is None else out.when(u < F.lit(acc), F.lit(v)))
+    return out.otherwise(F.lit(values[-1]))
+
+
+def generate_transactions(spark: SparkSession, n_records: int = 500_000, seed: int = 42,
+                          ingested_at: dt.datetime | None = None, partitions: int | None = None) -> DataFrame:
+    """A raw batch of ``n_records`` rows with the landing schema; one clock reading per batch."""
+    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ids = spark.range(0, n_records, numPartitions=parts)
+    i = F.col("id")
+    pool = max(1, n_records // 8)
+    cust = F.floor(uniform(seed, "customer", i) * F.lit(pool)).cast("long")
+    u1, u2 = uniform(seed, "amount1", i), uniform(seed, "amount2", i)
+    normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * 3.141592653589793) * u2)
+    stamp = F.lit(ingested_at).cast("timestamp_ntz") if ingested_at else F.localtimestamp()
+    out = ids.select(
+        _uuid(seed, "transaction", i).alias("transaction_id"),
+        _uuid(seed, "customer", cust).alias("customer_id"),
+        F.date_add(F.lit(FIRST_DATE), F.floor(uniform(seed, "date", i) * F.lit(N_DAYS)).cast("int")).alias("txn_date"),
+        F.round(F.exp(F.lit(AMOUNT_LOG_MEAN) + F.lit(AMOUNT_LOG_SD) * normal), 2).alias("amount"),
+        _choice(uniform(seed, "merchant", i), MERCHANT_CATEGORIES).alias("merchant_category"),
+        _choice(uniform(seed, "channel", i), CHANNELS).alias("channel"),
+        _choice(uniform(seed, "tier", i), CREDIT_TIERS, CREDIT_WEIGHTS).alias("credit_tier"),
+        (uniform(seed, "default", i) < F.lit(DEFAULT_RATE)).cast("int").alias("default_flag"),
+        (uniform(seed, "churn", i) < F.lit(CHURN_RATE)).cast("int").alias("churn_flag"),
+        _choice(uniform(seed, "segment", i), LTV_SEGMENTS, LTV_WEIGHTS).alias("ltv_segment"),
+        stamp.alias("ingested_at"),
+    )
+    return out.select(*RAW_COLUMNS)
