@@ -23,18 +23,29 @@ SCORE_FROM = 3
 
 
 def _residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, start: int) -> np.ndarray:
-    """e_t = w_t - sum phi_i w_(t-i) - sum theta_j e_(t-j), with e before ``start`` taken as 0."""
+    """e_t = w_t - sum phi_i w_(t-i) - sum theta_j e_(t-j), with e before ``start`` taken as 0.
+
+    The autoregressive part is vectorised; the moving-average recursion (q <= 2)
+    runs over plain floats.
+    """
     n = len(w)
     e = np.zeros(n)
-    p, q = len(phi), len(theta)
-    for t in range(start, n):
-        acc = w[t]
-        for i in range(p):
-            acc -= phi[i] * w[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                acc -= theta[j] * e[t - 1 - j]
-        e[t] = acc
+    if start >= n:
+        return e
+    u = w[start:].astype(float).copy()
+    for i in range(len(phi)):
+        u -= phi[i] * w[start - 1 - i: n - 1 - i]
+    q = len(theta)
+    if q == 0:
+        e[start:] = u
+        return e
+    t1 = float(theta[0])
+    t2 = float(theta[1]) if q > 1 else 0.0
+    out = [0.0, 0.0]
+    for x in u.tolist():
+        v = x - t1 * out[-1] - t2 * out[-2]
+        out.append(v)
+    e[start:] = out[2:]
     return e
 
 

@@ -128,45 +128,67 @@ def landing_constraint_violations(raw: DataFrame) -> DataFrame:
     return raw.select("transaction_id", F.explode(found).alias("v")).select("transaction_id", "v.rule", "v.value")
 
 
+def _relation_counts(df: DataFrame, rules: list) -> DataFrame | None:
+    """Failure counts of one relation's rules, as (rule_id, failures) rows.
+
+    Row-level rules are counted while the rows are grouped on the column of
+    the relation's uniqueness rule (if any), so one shuffle, with map-side
+    partial counts, serves every rule of the relation.
+    """
+    row_level = [r for r in rules if r.check_name in ("not_null", "accepted_values", "between") and r.column_name in df.columns]
+    unique = [r for r in rules if r.check_name == "unique" and r.column_name in df.columns]
+    fails = {f"f{r.rule_id}": failing(r.check_name, F.col(r.column_name), r.allowed_values, r.min_value, r.max_value) for r in row_level}
+    items = []
+    if unique:
+        first, *others = unique
+        key = F.col(first.column_name)
+        grouped = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(n) for n, c in fails.items()])
+        dup = F.col("_key").isNotNull() & (F.col("_n") > 1)
+        totals = grouped.agg(
+            F.coalesce(F.sum(F.when(dup, F.col("_n"))), F.lit(0)).alias(f"f{first.rule_id}"),
+            *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in fails],
+        )
+        items.append(first)
+        for r in others:
+            extra = (
+                df.where(F.col(r.column_name).isNotNull()).groupBy(r.column_name).agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias(f"f{r.rule_id}"))
+            )
+            totals = totals.unionByName(extra, allowMissingColumns=True)
+            items.append(r)
+        if others:
+            totals = totals.agg(*[F.max(c).alias(c) for c in totals.columns])
+    elif fails:
+        totals = df.agg(*[F.count_if(c).alias(n) for n, c in fails.items()])
+    else:
+        return None
+    items += row_level
+    cells = [F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"), F.col(f"f{r.rule_id}").cast("long").alias("failures")) for r in items]
+    return totals.select(F.explode(F.array(*cells)).alias("e")).select("e.*")
+
+
 def quality_report(rules: DataFrame, relations: dict[str, DataFrame]) -> DataFrame:
     """Run every declared check over the named relations; one result row per rule.
 
-    A failing check never stops the report. Unknown relations or columns are
-    reported as failures of the rule with a NULL count rather than raising.
+    A failing check never stops the report. A rule naming an unknown relation
+    or column reports NULL failures and does not pass.
     """
     all_rules = rules.orderBy("rule_id").collect()
     parts: list[DataFrame] = []
-    spark = rules.sparkSession
     for relation in sorted({r.relation for r in all_rules}):
         df = relations.get(relation)
-        mine = [r for r in all_rules if r.relation == relation]
         if df is None:
             continue
-        row_level = [r for r in mine if r.check_name in ("not_null", "accepted_values", "between") and r.column_name in df.columns]
-        if row_level:
-            counts = df.agg(*[
-                F.count_if(failing(r.check_name, F.col(r.column_name), r.allowed_values, r.min_value, r.max_value)).alias(f"r{r.rule_id}")
-                for r in row_level
-            ])
-            items = [F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"), F.col(f"r{r.rule_id}").cast("long").alias("failures")) for r in row_level]
-            parts.append(counts.select(F.explode(F.array(*items)).alias("e")).select("e.*"))
-        for r in mine:
-            if r.check_name == "unique" and r.column_name in df.columns:
-                dup = (
-                    df.where(F.col(r.column_name).isNotNull())
-                    .groupBy(r.column_name).agg(F.count(F.lit(1)).alias("n"))
-                    .where(F.col("n") > 1)
-                    .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("failures"))
-                    .select(F.lit(r.rule_id).cast("long").alias("rule_id"), "failures")
-                )
-                parts.append(dup)
-    meta = rules.select("rule_id", "relation", "column_name", "check_name")
+        counted = _relation_counts(df, [r for r in all_rules if r.relation == relation])
+        if counted is not None:
+            parts.append(counted)
     if parts:
-        counted = parts[0]
+        counts = parts[0]
         for p in parts[1:]:
-            counted = counted.unionByName(p)
+            counts = counts.unionByName(p)
     else:
-        counted = spark.createDataFrame([], "rule_id bigint, failures bigint")
-    # The rules table is small and fixed; the counts hold one row per rule.
-    out = meta.join(F.broadcast(counted), "rule_id", "left")
+        counts = rules.sparkSession.createDataFrame([], "rule_id bigint, failures bigint")
+    meta = rules.select("rule_id", "relation", "column_name", "check_name")
+    # The declared rules are a small fixed table; the counts hold at most one row per rule.
+    out = meta.join(F.broadcast(counts), "rule_id", "left")
     return out.select(*REPORT_COLUMNS[:-1], F.coalesce(F.col("failures") == 0, F.lit(False)).alias("passed"))

@@ -5,7 +5,7 @@ one task. Here the order is cut into ranges instead:
 
 1. Range boundaries are chosen once from a bounded sample of the sort key and
    frozen as literals, so every evaluation assigns a row to the same range (a
-   balanced tree of comparisons, log2(ranges) deep).
+   binary search over a constant array, log2(ranges) steps).
 2. Each range is totalled; a running sum over those few totals gives each
    range's offset.
 3. Rows are ranked or summed within their range, in parallel, and the offset
@@ -42,14 +42,26 @@ def _literal_key(values: Sequence, types: Sequence[T.DataType]) -> Column:
     return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, types))])
 
 
-def _range_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index of the range holding key: range i covers [bounds[i-1], bounds[i])."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < bounds[mid - 1], _range_tree(key, bounds, lo, mid - 1)).otherwise(
-        _range_tree(key, bounds, mid, hi)
-    )
+def _range_index(key: Column, bounds: list[tuple], types: Sequence[T.DataType]) -> Column:
+    """Index of the range holding key: range i covers [bounds[i-1], bounds[i]).
+
+    A binary search, written as ``aggregate`` over log2(len + 1) steps on a
+    literal array of the boundaries, so the expression stays small whatever
+    the number of ranges (the array folds to one constant).
+    """
+    n = len(bounds)
+    arr = F.array(*[_literal_key(b, types) for b in bounds])
+    depth = max(1, math.ceil(math.log2(n + 1)))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = ((lo + hi + F.lit(1)) / F.lit(2)).cast("int")
+        left = F.struct(lo.alias("lo"), (mid - F.lit(1)).alias("hi"))
+        right = F.struct(mid.alias("lo"), hi.alias("hi"))
+        return F.when(lo >= hi, acc).when(key < F.element_at(arr, mid), left).otherwise(right)
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), start, step)["lo"]
 
 
 def sample_sorted_keys(df: DataFrame, key_cols: Sequence[str], total: int, sample_rows: int = SAMPLE_ROWS) -> list[tuple]:
@@ -87,8 +99,7 @@ def range_of(
     if not picks:
         return F.lit(0), 1
     types = [df.schema[c].dataType for c in key_cols]
-    bounds = [_literal_key(p, types) for p in picks]
-    return _range_tree(_key_struct(key_cols), bounds, 0, len(bounds)).cast("int"), len(bounds) + 1
+    return _range_index(_key_struct(key_cols), picks, types).cast("int"), len(picks) + 1
 
 
 def global_rank(df: DataFrame, order_cols: Sequence[str], name: str = "rank", total: int | None = None, ranges: int | None = None) -> DataFrame:
@@ -174,13 +185,22 @@ def approx_tiles(
     name: str,
     total: int | None = None,
     sample_rows: int = 400_000,
+    candidates_per_edge: int = 128,
 ) -> DataFrame:
-    """Tiles from sampled edges: no shuffle, one pass over the rows.
-
-    The tile edges are read off a bounded uniform sample of the sort key; a
-    row's tile is then the exact tile of a rank near its own (with the default
-    sample, the rank error stays far below half a percent of n). Tiles never
-    decrease along the order, since rows are compared against fixed edges.
+    """Tiles from edges chosen on a sample and placed by exact counts; rows are never shuffled.
+
+    1. A bounded uniform sample of the sort key gives, for each tile start, a
+       window of candidate keys (four standard errors either side of the
+       sampled position, thinned to ``candidates_per_edge``).
+    2. One pass counts the rows below every candidate (a comparison tree and a
+       tiny aggregate), which gives each candidate's exact rank.
+    3. Each tile starts at the candidate whose exact rank is nearest its exact
+       start, and a row's tile is 1 + the number of starts at or below its key.
+
+    Tiles never decrease along the order. A tile edge misses its exact rank by
+    about the rank gap between neighbouring candidates, roughly
+    8 n / (sqrt(m) * candidates_per_edge) for a sample of m keys: far below
+    half a percent of n for the defaults.
     """
     if total is None:
         total = df.count()
@@ -189,11 +209,34 @@ def approx_tiles(
     keys = sample_sorted_keys(df, order_cols, total, sample_rows)
     m = len(keys)
     types = [df.schema[c].dataType for c in order_cols]
+    starts = [s for s in tile_starts(total, tiles) if s <= total]
+    if not starts:
+        return df.withColumn(name, F.lit(1))
+    spread = max(2, math.ceil(4 * math.sqrt(m) / 2))
+    picks: set[int] = set()
+    for start in starts:
+        pos = min(m - 1, max(0, math.floor((start - 1) * m / total)))
+        lo, hi = max(0, pos - spread), min(m - 1, pos + spread)
+        step = max(1, (hi - lo) // candidates_per_edge)
+        picks.update(range(lo, hi + 1, step))
+        picks.add(pos)
+    cand = sorted(picks)
+    cand_keys = []
+    for i in cand:
+        if not cand_keys or keys[i] != cand_keys[-1]:
+            cand_keys.append(keys[i])
     key = _key_struct(order_cols)
+    slot = _range_index(key, cand_keys, types).cast("int")
+    counts = dict(df.select(slot.alias("_slot")).groupBy("_slot").count().collect())
+    below, acc = [], 0
+    for j in range(len(cand_keys)):
+        acc += counts.get(j, 0)
+        below.append(acc)
+    edges = []
+    for start in starts:
+        best = min(range(len(cand_keys)), key=lambda j: (abs(below[j] + 1 - start), j))
+        edges.append(_literal_key(cand_keys[best], types))
     tile = F.lit(1)
-    for start in tile_starts(total, tiles):
-        if start > total:
-            break
-        pos = min(m - 1, max(0, math.floor((start - 1) * m / total)))
-        tile = tile + F.when(key >= _literal_key(keys[pos], types), F.lit(1)).otherwise(F.lit(0))
+    for edge in edges:
+        tile = tile + F.when(key >= edge, F.lit(1)).otherwise(F.lit(0))
     return df.withColumn(name, tile.cast("int"))

@@ -4,14 +4,14 @@ Text keys and labels are case-normalised and trimmed, money becomes
 decimal(18,2) and missing flags default to 0. Deduplication keeps, for every
 normalised transaction id, the version with the latest ``ingested_at`` (NULL
 earliest), ties going to the greatest row on the remaining columns. That
-choice is a maximum over a total order, so it is associative, commutative and
+choice is the maximum of a total order, so it is associative, commutative and
 idempotent: the result does not depend on row order, partitioning, how rows
 are split into loads, or loads being replayed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import lower_trim, upper_trim
@@ -49,17 +49,14 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 def latest_versions(cleaned: DataFrame) -> DataFrame:
     """Keep the winning version of each cleaned transaction id.
 
-    One grouped max over a struct of (ingested_at, other columns): Spark
-    combines versions map-side before the shuffle on transaction_id, and
-    struct ordering puts NULL fields lowest, as the version order requires.
+    Top-1 per id by (ingested_at, other columns) descending, NULLs last, which
+    is a total order on distinct rows, so the winner is unique up to exact
+    copies. Spark plans the rank filter as a partial group limit before the
+    shuffle on transaction_id and a final one after it.
     """
-    best = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("v")
-    return (
-        cleaned.groupBy("transaction_id")
-        .agg(best)
-        .select("transaction_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_ORDER])
-        .select(*STAGED_COLUMNS)
-    )
+    order = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
+    w = Window.partitionBy("transaction_id").orderBy(*order)
+    return cleaned.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*STAGED_COLUMNS)
 
 
 def stage_transactions(raw: DataFrame) -> DataFrame:

@@ -255,32 +255,35 @@ BATTERY_COLUMNS = ["test_id", "statistic", "p_value", "effect", "dof", "is_signi
 def statistics_battery(df: DataFrame, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
     """Run the five standard tests, per key; a test that cannot run is 'failed'.
 
-    Keys are those present in the input; a (key, test) pair without a result
-    (no usable rows, an empty group) gets status 'failed' and NULL values.
+    The three column pairs of the chi-square tests are unpivoted into one long
+    table and tested in one keyed job, and likewise the two U tests, so the
+    input is aggregated twice rather than five times. Keys are those present
+    in the input; a (key, test) pair without a result (no usable rows, an
+    empty group) gets status 'failed' and NULL values.
     """
     by = list(by)
-    parts = []
-    for a, b in BATTERY_CHI_SQUARE:
-        t = round_chi_square(chi_square_table(df, a, b, by, alpha))
-        parts.append(t.select(
-            *by, F.lit(f"chi_square:{a}:{b}").alias("test_id"), F.col("chi2_stat").alias("statistic"),
-            "p_value", F.col("cramers_v").alias("effect"), "dof", "is_significant",
-            F.when(F.col("n") > 0, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
-        ))
-    for v, g in BATTERY_MANN_WHITNEY:
-        t = round_mann_whitney(mann_whitney_table(df, v, g, (0, 1), by, alpha))
-        parts.append(t.where(F.col("status") == "ok").select(
-            *by, F.lit(f"mann_whitney:{v}:{g}").alias("test_id"), F.col("U_statistic").alias("statistic"),
-            "p_value", F.col("rank_biserial_r").alias("effect"), F.lit(None).cast("int").alias("dof"),
-            "is_significant", F.lit("ok").alias("status"),
-        ))
-    results = parts[0]
-    for p in parts[1:]:
-        results = results.unionByName(p)
+    keys = [*by, "test_id"]
+    chi_long = df.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(f"chi_square:{a}:{b}").alias("test_id"), F.col(a).cast("string").alias("a"), F.col(b).cast("long").alias("b"))
+        for a, b in BATTERY_CHI_SQUARE
+    ])).alias("t")).select(*by, "t.*")
+    chi = round_chi_square(chi_square_table(chi_long, "a", "b", keys, alpha)).select(
+        *keys, F.col("chi2_stat").alias("statistic"), "p_value", F.col("cramers_v").alias("effect"), "dof",
+        "is_significant", F.when(F.col("n") > 0, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+    )
+    mw_long = df.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(f"mann_whitney:{v}:{g}").alias("test_id"), F.col(v).cast("double").alias("v"), F.col(g).cast("long").alias("g"))
+        for v, g in BATTERY_MANN_WHITNEY
+    ])).alias("t")).select(*by, "t.*")
+    mw = round_mann_whitney(mann_whitney_table(mw_long, "v", "g", (0, 1), keys, alpha)).where(F.col("status") == "ok").select(
+        *keys, F.col("U_statistic").alias("statistic"), "p_value", F.col("rank_biserial_r").alias("effect"),
+        F.lit(None).cast("int").alias("dof"), "is_significant", F.lit("ok").alias("status"),
+    )
+    results = chi.unionByName(mw)
     ids = [f"chi_square:{a}:{b}" for a, b in BATTERY_CHI_SQUARE] + [f"mann_whitney:{v}:{g}" for v, g in BATTERY_MANN_WHITNEY]
     tests = F.explode(F.array(*[F.lit(i) for i in ids])).alias("test_id")
-    keys = df.select(*by).distinct().select(*by, tests) if by else df.sparkSession.range(1).select(tests)
-    out = keys.join(results, [*by, "test_id"], "left")
+    grid = df.select(*by).distinct().select(*by, tests) if by else df.sparkSession.range(1).select(tests)
+    out = grid.join(results, keys, "left")
     return out.select(
         *by, "test_id", "statistic", "p_value", "effect", "dof", "is_significant",
         F.coalesce(F.col("status"), F.lit("failed")).alias("status"),

@@ -136,3 +136,12 @@ def test_battery_rows(spark):
     assert len(out) == 5 and {r.status for r in out} <= {"ok", "failed"}
     by_month = jobs.statistics_battery_by_month(spark, sf_dir("sf0.001"))
     assert by_month.groupBy("month").count().where("count != 5").count() == 0
+
+
+def test_exact_tiles_with_many_ranges(spark):
+    rng = random.Random(11)
+    rows = [(f"k{i:05d}", rng.randint(-50, 50), rng.random()) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id string, x int, m double")
+    got = {r.id: r.t for r in ranking.exact_tiles(df, ["x", "m", "id"], 5, "t", ranges=300).collect()}
+    want = {r.id: r.t for r in df.select("id", F.expr("ntile(5) over (order by x, m, id)").alias("t")).collect()}
+    assert got == want
