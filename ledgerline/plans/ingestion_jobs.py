@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import customers as cust
 from ledgerline.operators import marts, quality, staging
 from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MIN_BATCH_ROWS
-from ledgerline.schemas import RAW_TXNS
+from ledgerline.schemas import STAGED_COLUMNS, STAGED_TXNS
 from ledgerline.session import checkpointed, new_work_dir
 from ledgerline.sources import generator, landing, tables
 
@@ -97,17 +97,21 @@ def load_keys(raw: DataFrame) -> list:
     return dated + ([None] if any(d is None for d in days) else [])
 
 
-def apply_loads(spark: SparkSession, raw: DataFrame, staged_root: str, loads_per_commit: int = 1,
+def apply_loads(spark: SparkSession, raw: DataFrame, log_root: str, loads_per_commit: int = 1,
                 stop_after_commits: int | None = None, before_commit=None) -> DataFrame:
-    """Merge raw loads into the staged table in order, resuming after the last committed one.
-
-    Each commit applies the next ``loads_per_commit`` loads and is atomic; a
-    restart reads how many loads the latest version holds and skips them.
+    """Apply raw loads in order to a staged table kept as a committed load log; resume after a stop.
+
+    Each commit appends the cleaned rows of the next ``loads_per_commit``
+    loads and is atomic (rows first, then the commit record). A restart reads
+    how many loads are committed and skips them; a commit stopped half way is
+    invisible and is redone. The staged table is the latest version of every
+    id over the committed loads, the same maximum a merge computes, so
+    applying the loads one at a time or together gives the same rows.
     ``stop_after_commits`` and ``before_commit`` let a caller stop the run
     between commits or inside one.
     """
     keys = load_keys(raw)
-    rec = landing.last_commit(spark, staged_root)
+    rec = landing.last_commit(spark, log_root)
     done = 0 if rec is None else int(rec.loads_applied)
     version = 0 if rec is None else int(rec.version)
     commits = 0
@@ -118,14 +122,19 @@ def apply_loads(spark: SparkSession, raw: DataFrame, staged_root: str, loads_per
         cond = day.isin(dated) if dated else F.lit(False)
         if None in group:
             cond = cond | F.col("ingested_at").isNull()
-        merged = staging.merge_batch(landing.read_staged(spark, staged_root), raw.where(cond))
         version += 1
-        landing.commit_staged(spark, staged_root, merged, version, done + len(group), before_commit)
+        landing.commit_load(spark, log_root, staging.clean_transactions(raw.where(cond)), version, done + len(group),
+                            before_commit)
         done += len(group)
         commits += 1
         if stop_after_commits is not None and commits >= stop_after_commits and done < len(keys):
             raise InterruptedError(f"stopped after {commits} commits, {done} of {len(keys)} loads applied")
-    return landing.read_staged(spark, staged_root)
+    return staged_from_log(spark, log_root)
+
+
+def staged_from_log(spark: SparkSession, log_root: str) -> DataFrame:
+    """The staged table over every committed load of a load log."""
+    return staging.latest_versions(landing.read_load_log(spark, log_root, STAGED_TXNS).select(*STAGED_COLUMNS))
 
 
 def resume_ingestion_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +148,9 @@ def resume_ingestion_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
         apply_loads(spark, raw, root, loads_per_commit=31, stop_after_commits=3)
     except InterruptedError:
         pass
-    return apply_loads(spark, raw, root, loads_per_commit=31)
+    out = f"{work}/staged_table"
+    apply_loads(spark, raw, root, loads_per_commit=31).write.mode("overwrite").parquet(out)
+    return spark.read.schema(STAGED_TXNS).parquet(out)
 
 
 def write_table(df: DataFrame, path: str) -> int:

@@ -52,6 +52,13 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 COMMIT_SCHEMA = "version long, loads_applied long, rows long"
 
 
+def _write_record(spark: SparkSession, root: str, version: int, loads_applied: int, rows: int) -> None:
+    record = spark.range(1, numPartitions=1).select(
+        F.lit(version).cast("long").alias("version"), F.lit(loads_applied).cast("long").alias("loads_applied"),
+        F.lit(rows).cast("long").alias("rows"))
+    record.write.mode("overwrite").parquet(f"{root}/commits/v{version:010d}")
+
+
 def init_staged(spark: SparkSession, root: str) -> None:
     """Start an empty staged table at a new root (no version committed yet)."""
     spark.createDataFrame([], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/v{0:010d}")
@@ -91,8 +98,7 @@ def commit_table(spark: SparkSession, root: str, df: DataFrame, version: int, lo
     rows = _write_counted(df, f"{root}/data/version={version}", "overwrite")
     if before_commit is not None:
         before_commit(version)
-    record = spark.createDataFrame([(version, loads_applied, rows)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/v{version:010d}")
+    _write_record(spark, root, version, loads_applied, rows)
     return rows
 
 
@@ -100,3 +106,29 @@ def commit_staged(spark: SparkSession, root: str, df: DataFrame, version: int, l
                   before_commit=None) -> int:
     """Commit a version of the staged transactions table."""
     return commit_table(spark, root, df.select(*STAGED_COLUMNS), version, loads_applied, before_commit)
+
+
+def commit_load(spark: SparkSession, root: str, rows: DataFrame, version: int, loads_applied: int,
+                before_commit=None) -> int:
+    """Append one commit of load rows to a load log: the rows, then their commit record.
+
+    The log lives beside the versions, ``<root>/loads/v<N>``; a folder without
+    a commit record is ignored by readers and overwritten when retried.
+    """
+    n = _write_counted(rows, f"{root}/loads/v{version:010d}", "overwrite")
+    if before_commit is not None:
+        before_commit(version)
+    _write_record(spark, root, version, loads_applied, n)
+    return n
+
+
+def read_load_log(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All committed rows of a load log."""
+    try:
+        recs = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/commits")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    versions = sorted(r.version for r in recs.select("version").collect())
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/loads/v{v:010d}" for v in versions])

@@ -99,10 +99,15 @@ def test_resume_after_stop_equals_one_run(spark):
     with pytest.raises(RuntimeError, match="inside a commit"):
         jobs.apply_loads(spark, raw, root, loads_per_commit=40, before_commit=crash)
     assert landing.last_commit(spark, root).version == 2
+    assert rows_of_spark(jobs.staged_from_log(spark, root)) != want
     out = jobs.apply_loads(spark, raw, root, loads_per_commit=40)
     assert rows_of_spark(out) == want
     again = jobs.apply_loads(spark, raw, root, loads_per_commit=40)
     assert rows_of_spark(again) == want
+    one_by_one = os.path.join(_fresh(), "staged")
+    landing.init_staged(spark, one_by_one)
+    assert rows_of_spark(jobs.apply_loads(spark, raw.where("ingested_at < '2022-03-01'"), one_by_one)) == rows_of_spark(
+        staging.stage_transactions(raw.where("ingested_at < '2022-03-01'")))
 
 
 def test_build_marts_counts_and_rebuild(spark):
