@@ -29,19 +29,29 @@ def rebuild_staged(spark: SparkSession, landing_path: str, staged_root: str) ->
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, landing_path: str, staged_root: str,
-                 min_rows: int = MIN_BATCH_ROWS) -> DataFrame:
+                 min_rows: int = MIN_BATCH_ROWS, chunk_rows: int | None = None, warehouse: str | None = None,
+                 rules: DataFrame | None = None, as_of=None, run_ts=None) -> DataFrame:
     """Gate a raw batch, append it to the landing table and rebuild staged transactions.
 
     Fails before any write when the batch has fewer than ``min_rows`` rows.
     Replaying a batch doubles its landing rows but leaves the staged table
-    unchanged, since staging keeps one version per id.
+    unchanged, since staging keeps one version per id. With ``warehouse`` the
+    marts are rebuilt there too, and with ``rules`` the declared checks are
+    run and written beside them (``<warehouse>/quality_report``).
     """
     batch = landing.as_landing_rows(batch)
     rows_read = batch.count()
     if rows_read < min_rows:
         raise quality.RecordCountError(f"Record count validation FAILED: {rows_read} rows < minimum {min_rows}")
-    rows_loaded = landing.land_append(batch, landing_path)
+    rows_loaded = landing.land_append(batch, landing_path, chunk_rows)
     staged_rows = rebuild_staged(spark, landing_path, staged_root)
+    if warehouse is not None:
+        landed = landing.read_landing(spark, landing_path)
+        build_marts(spark, landed, warehouse, as_of, run_ts)
+        if rules is not None:
+            rels = {name: spark.table(name) for name in ("staged_txns", "customers", "default_risk", "churn_risk", "ltv_history")}
+            rels["raw_txns"] = landed
+            write_table(quality.quality_report(rules, rels), f"{warehouse}/quality_report")
     return spark.createDataFrame([(rows_read, rows_loaded, staged_rows)], RUN_SCHEMA)
 
 

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from ledgerline.schemas import RAW_COLUMNS, RAW_TXNS, STAGED_COLUMNS, STAGED_TXNS
 
 
-def _write_counted(df: DataFrame, path: str, mode: str) -> int:
+def _write_counted(df: DataFrame, path: str, mode: str, chunk_rows: int | None = None) -> int:
     obs = Observation("rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode)
+    if chunk_rows:
+        writer = writer.option("maxRecordsPerFile", chunk_rows)
+    writer.parquet(path)
     return int(obs.get["n"])
 
 
@@ -32,13 +35,45 @@ def land_overwrite(df: DataFrame, path: str) -> int:
     return _write_counted(as_landing_rows(df), path, "overwrite")
 
 
-def land_append(df: DataFrame, path: str) -> int:
+def land_append(df: DataFrame, path: str, chunk_rows: int | None = None) -> int:
     """Append rows to the landing folder unchanged; returns rows loaded.
 
     The write goes through Spark's job commit: a failed job raises and leaves
-    none of its files visible.
+    none of its files visible. ``chunk_rows`` caps the rows per written file.
     """
-    return _write_counted(as_landing_rows(df), path, "append")
+    return _write_counted(as_landing_rows(df), path, "append", chunk_rows)
+
+
+LANDING_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_TXNS.fields)
+
+
+def create_landing_table(spark: SparkSession, table: str, location: str | None = None) -> None:
+    """Create the landing table in the session catalog if it does not exist.
+
+    NOT NULL and key constraints are checked by the declared data checks, not
+    by the table.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LANDING_DDL}) USING parquet{where}")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
+    return rows[0].data_type
+
+
+def land_append_table(df: DataFrame, table: str, chunk_rows: int | None = None) -> int:
+    """Append rows to a catalog landing table (created first if absent); returns rows loaded.
+
+    The rows are appended at the table's location with the same all-or-nothing
+    job commit as ``land_append``, then the catalog's file listing is refreshed.
+    """
+    spark = df.sparkSession
+    create_landing_table(spark, table)
+    n = land_append(df, table_location(spark, table), chunk_rows)
+    spark.catalog.refreshTable(table)
+    return n
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:

@@ -146,3 +146,26 @@ def test_generated_batch_passes_the_gate(spark):
     batch = generator.generate_transactions(spark, 2000, seed=1)
     assert quality.row_count_gate(batch, 2000).count() == 2000
     assert quality.landing_constraint_violations(batch).count() == 0
+
+
+def test_catalog_landing_table_append(spark):
+    raw = _raw(spark).limit(50)
+    name = "landing_append_check"
+    loc = os.path.join(_fresh(), "tbl")
+    landing.create_landing_table(spark, name, loc)
+    assert landing.land_append_table(raw, name, chunk_rows=20) == 50
+    assert landing.land_append_table(raw, name) == 50
+    assert spark.table(name).count() == 100
+    files = [f for f in os.listdir(loc) if f.endswith(".parquet")]
+    assert len(files) >= 3
+
+
+def test_ingest_with_marts_and_checks(spark):
+    raw = _raw(spark)
+    work = _fresh()
+    out = jobs.ingest_batch(spark, raw, os.path.join(work, "landing"), os.path.join(work, "staged"), min_rows=1,
+                            warehouse=os.path.join(work, "wh"), rules=tables.dq_rules(spark, sf_dir("sf0.001")),
+                            as_of="2023-12-31", run_ts="2024-01-01 00:00:00").first()
+    report = spark.read.parquet(os.path.join(work, "wh", "quality_report"))
+    assert out.rows_loaded == raw.count()
+    assert report.count() == tables.dq_rules(spark, sf_dir("sf0.001")).count()
