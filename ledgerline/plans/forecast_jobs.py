@@ -121,3 +121,10 @@ def channel_backtest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 30 days of daily spend per channel from the ensemble."""
     return fc.ensemble_forecast(_channel_series(spark, data_dir), HORIZON)
+
+
+def merchant_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 30 days of daily spend per merchant category from the ensemble."""
+    stg = staging.stage_transactions(tables.raw_txns(spark, data_dir))
+    daily = checkpointed(ser.series_from_transactions(stg, key="merchant_category").select("series_id", "ds", "y"))
+    return fc.ensemble_forecast(daily, HORIZON)

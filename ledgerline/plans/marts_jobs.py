@@ -84,3 +84,9 @@ def risk_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_label_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.churn_label_by_segment(churn_risk(spark, data_dir))
+
+
+def customer_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the dimension columns and the trailing 90-day default counts at the close."""
+    return cust.customer_facts(staged(spark, data_dir), CLOSE_DATE).select(
+        *dict.fromkeys(cust.DIMENSION_COLUMNS + cust.RATE_COLUMNS))

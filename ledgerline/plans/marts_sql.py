@@ -186,3 +186,8 @@ SELECT churn_risk_label, current_ltv_segment, CAST(count(*) AS BIGINT) AS custom
        CAST(count(*) FILTER (WHERE ever_churned = 1) AS BIGINT) AS ever_churned_customers
 FROM ({CHURN_RISK_SQL}) GROUP BY churn_risk_label, current_ltv_segment
 """
+
+CUSTOMER_FACTS_SQL = f"""
+SELECT c.*, r.txns_last_90d, r.defaults_last_90d, r.most_recent_txn_date, r.rolling_90d_default_rate
+FROM ({CUSTOMER_DIMENSION_SQL}) c JOIN ({DEFAULT_RATES_SQL}) r USING (customer_id)
+"""

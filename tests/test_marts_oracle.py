@@ -21,6 +21,7 @@ CASES = [
     ("customer_risk_profile", sql.CUSTOMER_RISK_PROFILE_SQL),
     ("risk_bucket_summary", sql.RISK_BUCKET_SUMMARY_SQL),
     ("churn_label_by_segment", sql.CHURN_LABEL_BY_SEGMENT_SQL),
+    ("customer_facts", sql.CUSTOMER_FACTS_SQL),
 ]
 
 
