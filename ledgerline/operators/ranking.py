@@ -3,18 +3,17 @@
 An unpartitioned window (``ntile(5) over (order by x)``) moves every row into
 one task. Here the order is cut into ranges instead:
 
-1. Range boundaries are chosen once from a bounded sample of the sort key and
-   frozen as literals, so every evaluation assigns a row to the same range (a
-   binary search over a constant array, log2(ranges) steps).
+1. Rows are range-partitioned on the sort key (Spark samples the boundaries
+   and places rows by binary search) and sorted within each range. The result
+   is written once as a Parquet table, so each row's range and position are
+   frozen: a retried or repeated read sees the same numbering.
 2. Each range is totalled; a running sum over those few totals gives each
    range's offset.
-3. Rows are ranked or summed within their range, in parallel, and the offset
-   is added.
+3. Rows are ranked or summed within their range and the offset is added.
 
-Boundaries only affect balance, never results. Sort keys must be unique (add
-a tie-break column) so that ranks are well defined. Inputs are read several
-times (sample, totals, final pass), so callers pass a checkpointed or cheap
-frame.
+Inputs up to ``ROWS_PER_RANGE`` rows skip the split: one window task handles
+them. Sort keys must be unique (add a tie-break column) so that ranks are well
+defined.
 """
 
 from __future__ import annotations
@@ -27,79 +26,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import tile_of_rank
+from ledgerline.session import checkpointed
 
-SAMPLE_ROWS = 100_000
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 512
+_POSITION_BITS = 33
 _SEED = 20220101
 
 
-def _key_struct(cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
+def range_count(total: int, ranges: int | None = None) -> int:
+    if ranges is not None:
+        return max(1, ranges)
+    return max(1, min(MAX_RANGES, math.ceil(total / ROWS_PER_RANGE)))
 
 
-def _literal_key(values: Sequence, types: Sequence[T.DataType]) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, types))])
-
-
-def _range_index(key: Column, bounds: list[tuple], types: Sequence[T.DataType]) -> Column:
-    """Index of the range holding key: range i covers [bounds[i-1], bounds[i]).
-
-    A binary search, written as ``aggregate`` over log2(len + 1) steps on a
-    literal array of the boundaries, so the expression stays small whatever
-    the number of ranges (the array folds to one constant).
-    """
-    n = len(bounds)
-    arr = F.array(*[_literal_key(b, types) for b in bounds])
-    depth = max(1, math.ceil(math.log2(n + 1)))
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = ((lo + hi + F.lit(1)) / F.lit(2)).cast("int")
-        left = F.struct(lo.alias("lo"), (mid - F.lit(1)).alias("hi"))
-        right = F.struct(mid.alias("lo"), hi.alias("hi"))
-        return F.when(lo >= hi, acc).when(key < F.element_at(arr, mid), left).otherwise(right)
-
-    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), start, step)["lo"]
-
-
-def sample_sorted_keys(df: DataFrame, key_cols: Sequence[str], total: int, sample_rows: int = SAMPLE_ROWS) -> list[tuple]:
-    """A sorted sample of the key columns, at most 2 * sample_rows rows (sorted by Spark)."""
-    if total <= 0:
-        return []
-    fraction = min(1.0, 1.5 * sample_rows / total)
-    sample = df.select(*key_cols)
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=_SEED)
-    rows = sample.orderBy(*key_cols).limit(2 * sample_rows).collect()
-    return [tuple(r) for r in rows]
-
-
-def range_of(
-    df: DataFrame,
-    key_cols: Sequence[str],
-    total: int,
-    ranges: int | None = None,
-    sample_rows: int = SAMPLE_ROWS,
-    rows_per_range: int = ROWS_PER_RANGE,
-    max_ranges: int = MAX_RANGES,
-) -> tuple[Column, int]:
-    """A column giving each row's range (0-based) in the key order, and the range count."""
-    if ranges is None:
-        ranges = max(1, min(max_ranges, math.ceil(total / rows_per_range)))
-    if ranges <= 1 or total <= 1:
-        return F.lit(0), 1
-    keys = sample_sorted_keys(df, key_cols, total, sample_rows)
-    picks: list[tuple] = []
-    for i in range(1, ranges):
-        pos = (i * len(keys)) // ranges
-        if 0 < pos < len(keys) and (not picks or keys[pos] != picks[-1]):
-            picks.append(keys[pos])
-    if not picks:
-        return F.lit(0), 1
-    types = [df.schema[c].dataType for c in key_cols]
-    return _range_index(_key_struct(key_cols), picks, types).cast("int"), len(picks) + 1
+def split_into_ranges(df: DataFrame, key_cols: Sequence[str], ranges: int) -> DataFrame:
+    """Range-partition and sort rows by ``key_cols``, adding ``_range`` (0-based) and ``_pos``
+    (0-based position within the range), materialised so both are fixed."""
+    ordered = df.repartitionByRange(ranges, *key_cols).sortWithinPartitions(*key_cols)
+    tagged = ordered.withColumn("_id", F.monotonically_increasing_id())
+    frozen = checkpointed(tagged)
+    mask = (1 << _POSITION_BITS) - 1
+    return frozen.select(
+        *df.columns,
+        F.shiftright(F.col("_id"), _POSITION_BITS).cast("int").alias("_range"),
+        F.col("_id").bitwiseAND(F.lit(mask)).alias("_pos"),
+    )
 
 
 def global_rank(df: DataFrame, order_cols: Sequence[str], name: str = "rank", total: int | None = None, ranges: int | None = None) -> DataFrame:
@@ -110,18 +62,18 @@ def global_rank(df: DataFrame, order_cols: Sequence[str], name: str = "rank", to
     """
     if total is None:
         total = df.count()
-    rng, n_ranges = range_of(df, order_cols, total, ranges=ranges)
-    ranged = df.withColumn("_range", rng)
-    within = Window.partitionBy("_range").orderBy(*order_cols)
-    if n_ranges == 1:
-        return ranged.withColumn(name, F.row_number().over(within).cast("long")).drop("_range")
-    counts = dict(ranged.groupBy("_range").count().collect())
+    n_ranges = range_count(total, ranges)
+    if n_ranges == 1 or total <= 1:
+        # Bounded by ROWS_PER_RANGE rows unless the caller forces one range.
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
+    split = split_into_ranges(df, order_cols, n_ranges)
+    counts = dict(split.groupBy("_range").count().collect())
     offsets, acc = [], 0
-    for r in range(n_ranges):
+    for r in range(max(counts) + 1 if counts else 1):
         offsets.append(acc)
         acc += counts.get(r, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + F.lit(1))
-    return ranged.withColumn(name, F.row_number().over(within).cast("long") + offset).drop("_range")
+    return split.withColumn(name, offset + F.col("_pos") + F.lit(1)).drop("_range", "_pos")
 
 
 def exact_tiles(df: DataFrame, order_cols: Sequence[str], tiles: int, name: str, total: int | None = None, ranges: int | None = None) -> DataFrame:
@@ -151,20 +103,20 @@ def running_sums(
     partition_cols = list(partition_cols)
     if total is None:
         total = df.count()
-    rng, n_ranges = range_of(df, partition_cols + list(order_cols), total, ranges=ranges)
-    ranged = df.withColumn("_range", rng)
-    within = Window.partitionBy(*partition_cols, "_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = [F.coalesce(F.sum(v).over(within), F.lit(0)) for v in value_cols]
+    n_ranges = range_count(total, ranges)
     if n_ranges == 1:
-        return ranged.select(*df.columns, *[c.alias(f"{v}{suffix}") for c, v in zip(local, value_cols)])
-    totals = ranged.groupBy(*partition_cols, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+        within = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(*df.columns, *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"{v}{suffix}") for v in value_cols])
+    split = split_into_ranges(df, partition_cols + list(order_cols), n_ranges)
+    within = Window.partitionBy(*partition_cols, "_range").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    totals = split.groupBy(*partition_cols, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     earlier = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *partition_cols, "_range",
         *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
     )
-    out = ranged.select(*df.columns, "_range", *[c.alias(f"_l_{v}") for c, v in zip(local, value_cols)])
-    out = out.join(offsets, [*partition_cols, "_range"], "inner")
+    local = split.select(*df.columns, "_range", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_l_{v}") for v in value_cols])
+    out = local.join(offsets, [*partition_cols, "_range"], "inner")
     return out.select(*df.columns, *[(F.col(f"_l_{v}") + F.col(f"_o_{v}")).alias(f"{v}{suffix}") for v in value_cols])
 
 
@@ -178,29 +130,62 @@ def tile_starts(total: int, tiles: int) -> list[int]:
     return starts
 
 
+def _lex_less(cols: Sequence[str], values: Sequence, types: Sequence[T.DataType]) -> Column:
+    """Row key < literal key in ascending order with NULLs first, as scalar comparisons.
+
+    Plain comparisons keep the expression inside generated code, unlike a
+    struct comparison against a struct literal.
+    """
+    result = F.lit(False)
+    equal_prefix = F.lit(True)
+    for c, v, t in zip(cols, values, types):
+        col = F.col(c)
+        if v is None:
+            less, equal = F.lit(False), col.isNull()
+        else:
+            lit = F.lit(v).cast(t)
+            less = col.isNull() | (col < lit)
+            equal = col.isNotNull() & (col == lit)
+        result = result | (equal_prefix & less)
+        equal_prefix = equal_prefix & equal
+    return result
+
+
+def sample_sorted_keys(df: DataFrame, key_cols: Sequence[str], total: int, sample_rows: int) -> list[tuple]:
+    """A sorted uniform sample of the key columns, at most 2 * sample_rows rows (sorted by Spark)."""
+    if total <= 0:
+        return []
+    fraction = min(1.0, sample_rows / total)
+    sample = df.select(*key_cols)
+    if fraction < 1.0:
+        sample = sample.sample(fraction=fraction, seed=_SEED)
+    return [tuple(r) for r in sample.orderBy(*key_cols).limit(2 * sample_rows).collect()]
+
+
 def approx_tiles(
     df: DataFrame,
     order_cols: Sequence[str],
     tiles: int,
     name: str,
     total: int | None = None,
-    sample_rows: int = 400_000,
-    candidates_per_edge: int = 128,
+    sample_rows: int = 20_000,
+    candidates_per_edge: int = 8,
 ) -> DataFrame:
     """Tiles from edges chosen on a sample and placed by exact counts; rows are never shuffled.
 
     1. A bounded uniform sample of the sort key gives, for each tile start, a
        window of candidate keys (four standard errors either side of the
        sampled position, thinned to ``candidates_per_edge``).
-    2. One pass counts the rows below every candidate (a comparison tree and a
-       tiny aggregate), which gives each candidate's exact rank.
+    2. One aggregate pass counts the rows below every candidate, which gives
+       each candidate's exact rank.
     3. Each tile starts at the candidate whose exact rank is nearest its exact
        start, and a row's tile is 1 + the number of starts at or below its key.
 
-    Tiles never decrease along the order. A tile edge misses its exact rank by
-    about the rank gap between neighbouring candidates, roughly
-    8 n / (sqrt(m) * candidates_per_edge) for a sample of m keys: far below
-    half a percent of n for the defaults.
+    Tiles never decrease along the order. A tile edge misses its exact start by
+    at most half the rank gap between neighbouring candidates, about
+    2 n / (candidates_per_edge * sqrt(m)) for a sample of m keys: under 0.2% of
+    n for the defaults, and exact when the sample holds every row. The
+    candidates are few enough (about 36) for one generated-code pass.
     """
     if total is None:
         total = df.count()
@@ -212,31 +197,25 @@ def approx_tiles(
     starts = [s for s in tile_starts(total, tiles) if s <= total]
     if not starts:
         return df.withColumn(name, F.lit(1))
-    spread = max(2, math.ceil(4 * math.sqrt(m) / 2))
-    picks: set[int] = set()
-    for start in starts:
-        pos = min(m - 1, max(0, math.floor((start - 1) * m / total)))
-        lo, hi = max(0, pos - spread), min(m - 1, pos + spread)
-        step = max(1, (hi - lo) // candidates_per_edge)
-        picks.update(range(lo, hi + 1, step))
-        picks.add(pos)
-    cand = sorted(picks)
-    cand_keys = []
-    for i in cand:
-        if not cand_keys or keys[i] != cand_keys[-1]:
-            cand_keys.append(keys[i])
-    key = _key_struct(order_cols)
-    slot = _range_index(key, cand_keys, types).cast("int")
-    counts = dict(df.select(slot.alias("_slot")).groupBy("_slot").count().collect())
-    below, acc = [], 0
-    for j in range(len(cand_keys)):
-        acc += counts.get(j, 0)
-        below.append(acc)
-    edges = []
-    for start in starts:
-        best = min(range(len(cand_keys)), key=lambda j: (abs(below[j] + 1 - start), j))
-        edges.append(_literal_key(cand_keys[best], types))
+    if m >= total:
+        edges = [keys[s - 1] for s in starts]
+    else:
+        spread = max(2, math.ceil(2 * math.sqrt(m)))
+        picks: set[int] = set()
+        for start in starts:
+            pos = min(m - 1, max(0, math.floor((start - 1) * m / total)))
+            lo, hi = max(0, pos - spread), min(m - 1, pos + spread)
+            step = max(1, (hi - lo) // candidates_per_edge)
+            picks.update(range(lo, hi + 1, step))
+            picks.add(pos)
+        cand = [keys[i] for i in sorted(picks)]
+        row = df.agg(*[F.count_if(_lex_less(order_cols, c, types)).alias(f"b{j}") for j, c in enumerate(cand)]).first()
+        below = [row[f"b{j}"] for j in range(len(cand))]
+        edges = []
+        for start in starts:
+            best = min(range(len(cand)), key=lambda j: (abs(below[j] + 1 - start), j))
+            edges.append(cand[best])
     tile = F.lit(1)
     for edge in edges:
-        tile = tile + F.when(key >= edge, F.lit(1)).otherwise(F.lit(0))
+        tile = tile + F.when(~_lex_less(order_cols, edge, types), F.lit(1)).otherwise(F.lit(0))
     return df.withColumn(name, tile.cast("int"))

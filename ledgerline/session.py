@@ -32,13 +32,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder and cut its lineage.
+    """Materialise df as a Parquet table in the shared folder and read it back.
 
     Used before operators that read the same rows several times, so that the
-    upstream work runs once and a lost executor does not replay it.
+    upstream work runs once, a lost executor does not replay it, and later
+    reads are columnar (only the columns a step needs are read).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()
