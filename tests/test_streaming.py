@@ -80,3 +80,20 @@ def test_quality_stream_has_a_row_per_load_and_rule(spark, stream_input):
     assert got.count() == n_rules * n_loads
     nulls = got.join(rules.where("check_name = 'not_null' AND column_name = 'transaction_id'"), "rule_id")
     assert nulls.agg(F.sum("failures")).first()[0] == raw.where(F.col("transaction_id").isNull()).count()
+
+
+def test_gate_counts_a_load_split_over_micro_batches(spark):
+    raw = tables.raw_txns(spark, sf_dir("sf0.001"))
+    work = tempfile.mkdtemp(prefix="ledgerline-split-")
+    flat = os.path.join(work, "flat")
+    os.makedirs(flat)
+    half = F.pmod(F.xxhash64("transaction_id"), F.lit(2))
+    for i in (0, 1):
+        out = os.path.join(work, f"half{i}")
+        raw.where(half == i).coalesce(1).write.parquet(out)
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(out, f), os.path.join(flat, f"half{i}.parquet"))
+    got = ls.batch_gate_stream(spark, flat, f"{work}/t", f"{work}/cp", 5, max_files_per_trigger=1)
+    want = raw.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("row_count")).withColumn("passed", F.col("row_count") >= 5)
+    assert rows_of_spark(got) == rows_of_spark(want)
