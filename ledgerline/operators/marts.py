@@ -89,6 +89,11 @@ def rfm_scores(customers: DataFrame, as_of=None, documented: bool = False, appro
     Every order breaks ties by customer_id ascending. Tiles are computed range
     by range (``approximate=True``: from sampled edges, without a shuffle).
     """
+    return _scored(customers, as_of, documented, approximate, ranges)[0]
+
+
+def _scored(customers: DataFrame, as_of, documented: bool, approximate: bool, ranges: int | None) -> tuple[DataFrame, int]:
+    """RFM scores and the number of customers scored."""
     base = checkpointed(_rfm_base(customers, as_of))
     total = base.count()
 
@@ -108,19 +113,17 @@ def rfm_scores(customers: DataFrame, as_of=None, documented: bool = False, appro
         flip(F.col("_t_monetary")).alias("monetary_score"),
     ).withColumn(
         "rfm_composite_score", (F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")).cast("int")
-    )
+    ), total
 
 
 def churn_risk(customers: DataFrame, as_of=None, run_ts=None, documented: bool = False, approximate: bool = False, ranges: int | None = None) -> DataFrame:
     """Churn-risk mart: RFM scores, a quintile over the composite score
     (descending, ties by customer_id) and its VERY_LOW..VERY_HIGH label."""
-    scores = rfm_scores(customers, as_of, documented=documented, approximate=approximate, ranges=ranges)
+    scores, total = _scored(customers, as_of, documented, approximate, ranges)
     scores = scores.withColumn("_neg_composite", -F.col("rfm_composite_score"))
-    total = None
     if approximate:
-        out = approx_tiles(scores, ["_neg_composite", "customer_id"], 5, "churn_risk_quintile")
+        out = approx_tiles(scores, ["_neg_composite", "customer_id"], 5, "churn_risk_quintile", total=total)
     else:
-        scores = checkpointed(scores)
         out = exact_tiles(scores, ["_neg_composite", "customer_id"], 5, "churn_risk_quintile", total=total, ranges=ranges)
     labels = F.array(*[F.lit(x) for x in CHURN_LABELS])
     out = out.select(
