@@ -123,8 +123,17 @@ def channel_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.ensemble_forecast(_channel_series(spark, data_dir), HORIZON)
 
 
+def _merchant_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    stg = staging.stage_transactions(tables.raw_txns(spark, data_dir))
+    return checkpointed(ser.series_from_transactions(stg, key="merchant_category").select("series_id", "ds", "y"))
+
+
 def merchant_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 30 days of daily spend per merchant category from the ensemble."""
-    stg = staging.stage_transactions(tables.raw_txns(spark, data_dir))
-    daily = checkpointed(ser.series_from_transactions(stg, key="merchant_category").select("series_id", "ds", "y"))
-    return fc.ensemble_forecast(daily, HORIZON)
+    return fc.ensemble_forecast(_merchant_series(spark, data_dir), HORIZON)
+
+
+def merchant_backtest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest and gate ensemble forecasts of daily spend per merchant category."""
+    folds = checkpointed(fc.ensemble_backtest(_merchant_series(spark, data_dir), N_SPLITS, HORIZON))
+    return bt.mape_gate(folds, GATE_THRESHOLD)
