@@ -23,8 +23,9 @@ def test_check_matches_sql(spark, folder, name, statement):
     assert_same_rows(getattr(jobs, name)(spark, d), duck_tables(d), statement)
 
 
-def test_quality_report_has_every_rule(spark):
-    d = sf_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quality_report_has_every_rule(spark, folder):
+    d = sf_dir(folder)
     rep = {r.rule_id: r for r in jobs.quality_report(spark, d).collect()}
     rules = duck_tables(d).sql("SELECT rule_id, relation, check_name FROM dq_rules").fetchall()
     assert set(rep) == {r[0] for r in rules}
