@@ -167,3 +167,19 @@ STATEMENTS = [
 def test_series_jobs_match_sql(spark, folder, name, statement):
     d = sf_dir(folder)
     assert_same_rows(getattr(jobs, name)(spark, d), duck_tables(d), statement)
+
+
+@pytest.mark.parametrize("job", ["channel_backtest_gate", "merchant_backtest_gate"])
+def test_spend_gates_cover_series_with_folds(spark, job):
+    d = sf_dir("sf0.01")
+    gate = {r.series_id: r for r in getattr(jobs, job)(spark, d).collect()}
+    key = "channel" if job.startswith("channel") else "merchant_category"
+    from ledgerline.operators import staging
+    from ledgerline.sources import tables
+
+    daily = ser.series_from_transactions(staging.stage_transactions(tables.raw_txns(spark, d)), key=key)
+    with_folds = {r.series_id for r in bt.fold_plan(daily.select("series_id", "ds", "y"), 5, 30).where("status = 'ok'").collect()}
+    assert set(gate) == with_folds
+    for r in gate.values():
+        assert r.passed == (len(r.failing_folds) == 0)
+        assert r.failing_folds == sorted(r.failing_folds)
