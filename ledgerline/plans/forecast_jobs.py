@@ -22,6 +22,7 @@ GATE_THRESHOLD = 0.08
 
 
 def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's daily series, cleaned."""
     return ser.clean_series(tables.daily_series(spark, data_dir))
 
 
@@ -30,6 +31,7 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_from_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend per channel from staged transactions."""
     return ser.series_from_transactions(staging.stage_transactions(tables.raw_txns(spark, data_dir)))
 
 
@@ -38,60 +40,74 @@ def _channel_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 30 forecast dates per series."""
     return ser.future_calendar(clean_series(spark, data_dir), HORIZON)
 
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding-window folds per series (5 splits, horizon 30)."""
     return bt.backtest_folds(clean_series(spark, data_dir), N_SPLITS, HORIZON)
 
 
 def mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAPE of the previous-value forecast per series."""
     return bt.mape_previous_value(clean_series(spark, data_dir))
 
 
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold MAPEs of the last-value forecast."""
     return bt.naive_backtest(clean_series(spark, data_dir), N_SPLITS, HORIZON)
 
 
 def mape_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slope of fold MAPE per series."""
     return bt.mape_trend(naive_backtest(spark, data_dir))
 
 
 def mape_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8% accuracy gate per series on the last-value backtest."""
     return bt.mape_gate(naive_backtest(spark, data_dir), GATE_THRESHOLD)
 
 
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fold PASS/FAIL/UNDEFINED and mean MAPE."""
     return bt.backtest_summary(naive_backtest(spark, data_dir), GATE_THRESHOLD)
 
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest-AIC ARIMA order per series."""
     return fc.arima_order_search(_series(spark, data_dir))
 
 
 def arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ARIMA model row per series."""
     return fc.arima_fit(_series(spark, data_dir))
 
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day ARIMA forecasts per series."""
     s = _series(spark, data_dir)
     return fc.arima_forecast(checkpointed(fc.arima_fit(s)), s, HORIZON)
 
 
 def seasonal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trend-and-seasonality model row per series."""
     return fc.seasonal_fit(_series(spark, data_dir))
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day seasonal forecasts with 95% intervals per series."""
     s = _series(spark, data_dir)
     return fc.seasonal_forecast(checkpointed(fc.seasonal_fit(s)), s, HORIZON)
 
 
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day 0.6/0.4 ensemble forecasts per series."""
     return fc.ensemble_forecast(_series(spark, data_dir), HORIZON)
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble, seasonal and ARIMA MAPE on every fold of every series."""
     return fc.ensemble_backtest(_series(spark, data_dir), N_SPLITS, HORIZON)
 
 

@@ -16,59 +16,73 @@ from ledgerline.sources import tables
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transactions of the folder's landing rows."""
     return staging.stage_transactions(tables.raw_txns(spark, data_dir))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows normalised and typed, one row per row."""
     return staging.clean_transactions(tables.raw_txns(spark, data_dir))
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transactions: the latest version of every transaction id."""
     return staged(spark, data_dir)
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension over staged transactions."""
     return cust.customer_dimension(staged(spark, data_dir))
 
 
 def default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 90-day and lifetime defaults per customer at the close."""
     return cust.default_rates(staged(spark, data_dir), CLOSE_DATE)
 
 
 def default_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default-risk exposure mart at the close."""
     return marts.default_risk(staged(spark, data_dir), CLOSE_DATE, CLOSE_RUN_TS)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores at the close."""
     return marts.rfm_scores(customer_dimension(spark, data_dir), CLOSE_DATE).select(*marts.RFM_COLUMNS)
 
 
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn-risk mart with quintiles as computed (most active customers score 1)."""
     return marts.churn_risk(customer_dimension(spark, data_dir), CLOSE_DATE, CLOSE_RUN_TS)
 
 
 def churn_risk_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn-risk mart with the documented scoring (5 is best everywhere)."""
     return marts.churn_risk(customer_dimension(spark, data_dir), CLOSE_DATE, CLOSE_RUN_TS, documented=True)
 
 
 def approx_churn_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn-risk quintiles from sampled edges placed by exact counts."""
     out = marts.churn_risk(customer_dimension(spark, data_dir), CLOSE_DATE, CLOSE_RUN_TS, approximate=True)
     return out.drop("ever_churned", "current_ltv_segment", "mart_updated_at")
 
 
 def tenure_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One to four dated tenure epochs per customer."""
     return marts.tenure_epochs(customer_dimension(spark, data_dir)).drop("current_ltv_segment")
 
 
 def ltv_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 lifetime-value history."""
     return marts.ltv_scd2(customer_dimension(spark, data_dir), CLOSE_RUN_TS)
 
 
 def ltv_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's lifetime-value segment valid at mid-2023."""
     return marts.segment_as_of(ltv_scd2(spark, data_dir), MID_YEAR_DATE)
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk bucket, churn label and current segment per customer."""
     stg = staged(spark, data_dir)
     facts = checkpointed(cust.customer_facts(stg, CLOSE_DATE))
     dim = facts.select(*cust.DIMENSION_COLUMNS)
@@ -79,10 +93,12 @@ def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, spend and mean default rate per risk bucket and modal tier."""
     return marts.risk_bucket_summary(default_risk(spark, data_dir))
 
 
 def churn_label_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and ever-churned customers per churn label and segment."""
     return marts.churn_label_by_segment(churn_risk(spark, data_dir))
 
 

@@ -12,22 +12,27 @@ from ledgerline.sources import tables
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every landing column."""
     return quality.not_null_check(tables.raw_txns(spark, data_dir))
 
 
 def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing transaction ids, as stored, that occur more than once."""
     return quality.unique_check(tables.raw_txns(spark, data_dir), "transaction_id")
 
 
 def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing values outside the declared sets, per rule and value."""
     return quality.accepted_values_check(tables.raw_txns(spark, data_dir), tables.dq_rules(spark, data_dir))
 
 
 def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing amounts outside the declared inclusive range."""
     return quality.range_check(tables.raw_txns(spark, data_dir), tables.dq_rules(spark, data_dir))
 
 
 def landing_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows breaking the declared length and digit limits."""
     return quality.landing_constraint_violations(tables.raw_txns(spark, data_dir))
 
 
@@ -53,4 +58,5 @@ def checked_relations(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared check over landing rows and the built relations."""
     return quality.quality_report(tables.dq_rules(spark, data_dir), checked_relations(spark, data_dir))
