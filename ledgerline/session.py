@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; when the session names none, the
-    SparkContext's checkpoint folder, and failing that a folder under the
-    SQL warehouse, which is then registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir``, else the SparkContext's checkpoint
+    folder. A session that runs in one process may name neither and gets a new
+    temporary folder; on a cluster that is an error, since no local folder is
+    shared between machines.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        base = conf_dir
-    else:
-        base = spark.sparkContext.getCheckpointDir()
-        if not base:
-            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerline_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        if not re.match(r"local(\[[^\]]*\])?$", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        base = tempfile.mkdtemp(prefix="ledgerline-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
@@ -56,7 +58,6 @@ def ship_library(spark: SparkSession) -> None:
     ship the package (``--py-files``, an image) are unaffected.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
