@@ -79,20 +79,21 @@ def _rfm_base(customers: DataFrame, as_of) -> DataFrame:
     ).withColumns({"_neg_frequency": -F.col("frequency"), "_neg_monetary": -F.col("monetary")})
 
 
-def rfm_scores(customers: DataFrame, as_of=None, documented: bool = False, approximate: bool = False, ranges: int | None = None) -> DataFrame:
+def rfm_scores(customers: DataFrame, as_of=None, documented: bool = False, approximate: bool = False) -> DataFrame:
     """Recency, frequency and monetary quintile scores and their sum (3 to 15).
 
     recency_score = 6 - tile by days since last transaction ascending. By
     default frequency_score and monetary_score are the tile by the value
     descending, so the most frequent and highest-spending customers score 1;
     with ``documented=True`` both are flipped so that 5 is best everywhere.
-    Every order breaks ties by customer_id ascending. Tiles are computed range
-    by range (``approximate=True``: from sampled edges, without a shuffle).
+    Every order breaks ties by customer_id ascending. Tile edges are
+    found exactly by sampling and counting (``approximate=True``: near enough
+    in one counting pass).
     """
-    return _scored(customers, as_of, documented, approximate, ranges)[0]
+    return _scored(customers, as_of, documented, approximate)[0]
 
 
-def _scored(customers: DataFrame, as_of, documented: bool, approximate: bool, ranges: int | None) -> tuple[DataFrame, int]:
+def _scored(customers: DataFrame, as_of, documented: bool, approximate: bool) -> tuple[DataFrame, int]:
     """RFM scores and the number of customers scored."""
     base = checkpointed(_rfm_base(customers, as_of))
     total = base.count()
@@ -100,7 +101,7 @@ def _scored(customers: DataFrame, as_of, documented: bool, approximate: bool, ra
     def tiles(df, order, name):
         if approximate:
             return approx_tiles(df, order, 5, name, total=total)
-        return exact_tiles(df, order, 5, name, total=total, ranges=ranges)
+        return exact_tiles(df, order, 5, name, total=total)
 
     scored = tiles(base, ["days_since_last_txn", "customer_id"], "_t_recency")
     scored = tiles(scored, ["_neg_frequency", "customer_id"], "_t_frequency")
@@ -116,15 +117,15 @@ def _scored(customers: DataFrame, as_of, documented: bool, approximate: bool, ra
     ), total
 
 
-def churn_risk(customers: DataFrame, as_of=None, run_ts=None, documented: bool = False, approximate: bool = False, ranges: int | None = None) -> DataFrame:
+def churn_risk(customers: DataFrame, as_of=None, run_ts=None, documented: bool = False, approximate: bool = False) -> DataFrame:
     """Churn-risk mart: RFM scores, a quintile over the composite score
     (descending, ties by customer_id) and its VERY_LOW..VERY_HIGH label."""
-    scores, total = _scored(customers, as_of, documented, approximate, ranges)
+    scores, total = _scored(customers, as_of, documented, approximate)
     scores = scores.withColumn("_neg_composite", -F.col("rfm_composite_score"))
     if approximate:
         out = approx_tiles(scores, ["_neg_composite", "customer_id"], 5, "churn_risk_quintile", total=total)
     else:
-        out = exact_tiles(scores, ["_neg_composite", "customer_id"], 5, "churn_risk_quintile", total=total, ranges=ranges)
+        out = exact_tiles(scores, ["_neg_composite", "customer_id"], 5, "churn_risk_quintile", total=total)
     labels = F.array(*[F.lit(x) for x in CHURN_LABELS])
     out = out.select(
         "*",

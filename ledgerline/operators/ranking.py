@@ -1,51 +1,45 @@
-"""Exact global ranks, tiles and running sums without a single-partition window.
+"""Exact tiles, row numbers and running sums without a single-partition window.
 
 An unpartitioned window (``ntile(5) over (order by x)``) moves every row into
-one task. Here the order is cut into ranges instead:
+one task. Tiles need only the few keys at which they start, and those are found
+by sampling and counting, without a shuffle. Row numbers and running sums cut
+the order into ranges instead:
 
 1. Rows are range-partitioned on the sort key (Spark samples the boundaries
    and places rows by binary search) and sorted within each range. The result
    is written once as a Parquet table, so each row's range and position are
    frozen: a retried or repeated read sees the same numbering.
-2. Each range is totalled; a running sum over those few totals gives each
-   range's offset.
-3. Rows are ranked or summed within their range and the offset is added.
-
-Inputs up to ``ROWS_PER_RANGE`` rows skip the split: one window task handles
-them. Sort keys must be unique (add a tie-break column) so that ranks are well
-defined.
+2. Each range is totalled; a running sum over those totals gives each range's
+   offset.
+3. Rows are numbered or summed within their range and the offset is added.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.columns import tile_of_rank
 from ledgerline.session import checkpointed
 
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 512
+SAMPLE_ROWS = 20_000
 _POSITION_BITS = 33
 _SEED = 20220101
 
 
-def range_count(total: int, ranges: int | None = None) -> int:
-    if ranges is not None:
-        return max(1, ranges)
-    return max(1, min(MAX_RANGES, math.ceil(total / ROWS_PER_RANGE)))
-
-
-def split_into_ranges(df: DataFrame, key_cols: Sequence[str], ranges: int) -> DataFrame:
+def split_into_ranges(df: DataFrame, key_cols: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Range-partition and sort rows by ``key_cols``, adding ``_range`` (0-based) and ``_pos``
-    (0-based position within the range), materialised so both are fixed."""
-    ordered = df.repartitionByRange(ranges, *key_cols).sortWithinPartitions(*key_cols)
-    tagged = ordered.withColumn("_id", F.monotonically_increasing_id())
-    frozen = checkpointed(tagged)
+    (0-based position within the range), materialised so both are fixed.
+
+    Without ``ranges`` their number follows the session's shuffle partitions
+    and, with adaptive execution, the size of the data.
+    """
+    parts = df.repartitionByRange(ranges, *key_cols) if ranges else df.repartitionByRange(*key_cols)
+    frozen = checkpointed(parts.sortWithinPartitions(*key_cols).withColumn("_id", F.monotonically_increasing_id()))
     mask = (1 << _POSITION_BITS) - 1
     return frozen.select(
         *df.columns,
@@ -54,34 +48,26 @@ def split_into_ranges(df: DataFrame, key_cols: Sequence[str], ranges: int) -> Da
     )
 
 
-def global_rank(df: DataFrame, order_cols: Sequence[str], name: str = "rank", total: int | None = None, ranges: int | None = None) -> DataFrame:
-    """1-based row number over the whole frame by a unique ascending order.
+def _add_offsets(split: DataFrame, totals: DataFrame, group_cols: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Join ``_o_<name>``, the sum of ``_t_<name>`` over a group's earlier ranges. NULL keys form groups."""
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_range").alias("_r"),
+        *[c for c in totals.columns if c == "_first"],
+        *[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
+        *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in names],
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(group_cols)]
+    return split.join(offsets, reduce(lambda a, b: a & b, same, F.col("_range") == F.col("_r")))
 
-    Range offsets are collected (one count per range, at most MAX_RANGES) and
-    added back as a literal array, so no join is needed.
-    """
-    if total is None:
-        total = df.count()
-    n_ranges = range_count(total, ranges)
-    if n_ranges == 1 or total <= 1:
-        # Bounded by ROWS_PER_RANGE rows unless the caller forces one range.
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
-    split = split_into_ranges(df, order_cols, n_ranges)
-    counts = dict(split.groupBy("_range").count().collect())
-    offsets, acc = [], 0
-    for r in range(max(counts) + 1 if counts else 1):
-        offsets.append(acc)
-        acc += counts.get(r, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + F.lit(1))
-    return split.withColumn(name, offset + F.col("_pos") + F.lit(1)).drop("_range", "_pos")
-
-
-def exact_tiles(df: DataFrame, order_cols: Sequence[str], tiles: int, name: str, total: int | None = None, ranges: int | None = None) -> DataFrame:
-    """``ntile(tiles) over (order by order_cols)``, computed range by range."""
-    if total is None:
-        total = df.count()
-    ranked = global_rank(df, order_cols, name="_rank", total=total, ranges=ranges)
-    return ranked.withColumn(name, tile_of_rank(F.col("_rank"), total, tiles)).drop("_rank")
+
+def row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str, ranges: int | None = None) -> DataFrame:
+    """Add a gapless 0-based number within ``group_cols`` by ``order_cols``; rows with equal keys
+    are numbered in no set order, fixed once."""
+    split = split_into_ranges(df, [*group_cols, *order_cols], ranges)
+    totals = split.groupBy(*group_cols, "_range").agg(F.count("*").alias("_t_n"), F.min("_pos").alias("_first"))
+    placed = _add_offsets(split, totals, group_cols, ["n"])
+    return placed.select(*df.columns, (F.col("_pos") - F.col("_first") + F.col("_o_n")).alias(name))
 
 
 def running_sums(
@@ -89,7 +75,6 @@ def running_sums(
     order_cols: Sequence[str],
     value_cols: Sequence[str],
     partition_cols: Sequence[str],
-    total: int | None = None,
     ranges: int | None = None,
     suffix: str = "_before",
 ) -> DataFrame:
@@ -98,25 +83,13 @@ def running_sums(
 
     Ranges are cut on (partition_cols, order_cols), so one large partition is
     spread over many ranges and many small ones share a range. The order must
-    be unique within a partition.
+    be unique within a partition; rows with NULL keys form partitions too.
     """
-    partition_cols = list(partition_cols)
-    if total is None:
-        total = df.count()
-    n_ranges = range_count(total, ranges)
-    if n_ranges == 1:
-        within = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select(*df.columns, *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"{v}{suffix}") for v in value_cols])
-    split = split_into_ranges(df, partition_cols + list(order_cols), n_ranges)
+    split = split_into_ranges(df, [*partition_cols, *order_cols], ranges)
     within = Window.partitionBy(*partition_cols, "_range").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     totals = split.groupBy(*partition_cols, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    earlier = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *partition_cols, "_range",
-        *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
-    )
-    local = split.select(*df.columns, "_range", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_l_{v}") for v in value_cols])
-    out = local.join(offsets, [*partition_cols, "_range"], "inner")
+    local = split.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_l_{v}") for v in value_cols])
+    out = _add_offsets(local, totals, partition_cols, value_cols)
     return out.select(*df.columns, *[(F.col(f"_l_{v}") + F.col(f"_o_{v}")).alias(f"{v}{suffix}") for v in value_cols])
 
 
@@ -151,15 +124,71 @@ def _lex_less(cols: Sequence[str], values: Sequence, types: Sequence[T.DataType]
     return result
 
 
-def sample_sorted_keys(df: DataFrame, key_cols: Sequence[str], total: int, sample_rows: int) -> list[tuple]:
-    """A sorted uniform sample of the key columns, at most 2 * sample_rows rows (sorted by Spark)."""
-    if total <= 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
+def sample_sorted_keys(df: DataFrame, key_cols: Sequence[str], total: int, sample_rows: int, seed: int = _SEED) -> list[tuple]:
+    """A sorted uniform sample of the key columns, of about sample_rows rows."""
     sample = df.select(*key_cols)
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=_SEED)
-    return [tuple(r) for r in sample.orderBy(*key_cols).limit(2 * sample_rows).collect()]
+    if total > sample_rows:
+        sample = sample.sample(fraction=sample_rows / total, seed=seed)
+    return [tuple(r) for r in sample.orderBy(*key_cols).collect()]
+
+
+def keys_at_ranks(df: DataFrame, key_cols: Sequence[str], ranks: Sequence[int], total: int, sample_rows: int = SAMPLE_ROWS) -> list[tuple]:
+    """The keys at the given 1-based ranks in a unique ascending order, without a shuffle of the rows.
+
+    Each rank keeps a span of keys that holds it. A pass samples the wide spans
+    and counts the rows below a few sampled keys, which shrinks a span to about
+    1/50 of its rows; spans of at most ``sample_rows`` rows are read and sorted.
+    """
+    types = [df.schema[c].dataType for c in key_cols]
+    # Per rank: first key of the span, first key after it, rows below, rows inside.
+    spans: dict[int, tuple] = {r: (None, None, 0, total) for r in ranks}
+
+    def inside(span: tuple) -> Column:
+        low, high = span[:2]
+        above = F.lit(True) if low is None else ~_lex_less(key_cols, low, types)
+        return above if high is None else above & _lex_less(key_cols, high, types)
+
+    step = 0
+    while wide := {s for s in spans.values() if s[3] > sample_rows}:
+        step += 1
+        picks: dict[tuple, None] = {}
+        samples = {s: sample_sorted_keys(df.where(inside(s)), key_cols, s[3], sample_rows, _SEED + step) for s in wide}
+        for rank, span in spans.items():
+            if keys := samples.get(span):
+                at, reach = (rank - span[2]) * len(keys) // span[3], math.ceil(2 * math.sqrt(len(keys)))
+                picks |= dict.fromkeys(keys[min(max(i, 0), len(keys) - 1)] for i in (at - reach, at, at + reach))
+        if not picks:
+            continue
+        row = df.agg(*[F.count_if(_lex_less(key_cols, k, types)).alias(f"b{i}") for i, k in enumerate(picks)]).first()
+        below = sorted((row[i], k) for i, k in enumerate(picks))
+        for rank, (low, high, under, size) in spans.items():
+            over = under + size
+            for n, key in below:
+                if under < n < rank:
+                    low, under = key, n
+                if rank <= n < over:
+                    high, over = key, n
+            spans[rank] = (low, high, under, over - under)
+    found = {s: df.where(inside(s)).select(*key_cols).orderBy(*key_cols).collect() for s in set(spans.values())}
+    return [tuple(found[spans[r]][r - spans[r][2] - 1]) for r in ranks]
+
+
+def _tile_from(order_cols: Sequence[str], edges: Sequence[tuple], types: Sequence[T.DataType]) -> Column:
+    """1 + the number of tile starts at or below the row's key."""
+    tile = F.lit(1)
+    for edge in edges:
+        tile = tile + F.when(~_lex_less(order_cols, edge, types), F.lit(1)).otherwise(F.lit(0))
+    return tile.cast("int")
+
+
+def exact_tiles(df: DataFrame, order_cols: Sequence[str], tiles: int, name: str, total: int | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``ntile(tiles) over (order by order_cols)`` for a unique order: the keys at which tiles start are
+    found exactly, and every row is placed by comparing with them."""
+    if total is None:
+        total = df.count()
+    starts = [s for s in tile_starts(total, tiles) if s <= total]
+    edges = keys_at_ranks(df, order_cols, starts, total, sample_rows) if starts else []
+    return df.withColumn(name, _tile_from(order_cols, edges, [df.schema[c].dataType for c in order_cols]))
 
 
 def approx_tiles(
@@ -215,7 +244,4 @@ def approx_tiles(
         for start in starts:
             best = min(range(len(cand)), key=lambda j: (abs(below[j] + 1 - start), j))
             edges.append(cand[best])
-    tile = F.lit(1)
-    for edge in edges:
-        tile = tile + F.when(~_lex_less(order_cols, edge, types), F.lit(1)).otherwise(F.lit(0))
-    return df.withColumn(name, tile.cast("int"))
+    return df.withColumn(name, _tile_from(order_cols, edges, types))

@@ -107,15 +107,26 @@ def test_running_sums_do_not_depend_on_ranges(spark):
         assert [r[3] for r in a if r[0] == k and r[1] == o] == [want]
 
 
-def test_exact_tiles_match_ntile_across_ranges(spark):
+def test_exact_tiles_match_ntile_when_spans_are_narrowed(spark):
     rng = random.Random(5)
     rows = [(f"c{i:03d}", rng.randint(0, 6)) for i in range(103)]
     df = spark.createDataFrame(rows, "id string, x int")
-    got = {r.id: r.t for r in ranking.exact_tiles(df, ["x", "id"], 5, "t", ranges=6).collect()}
+    got = {r.id: r.t for r in ranking.exact_tiles(df, ["x", "id"], 5, "t", sample_rows=20).collect()}
     want = {r.id: r.t for r in df.select("id", F.expr("ntile(5) over (order by x, id)").alias("t")).collect()}
     assert got == want
 
 
+def test_numbers_and_sums_keep_rows_with_null_keys(spark):
+    rows = [(None if i % 2 else "a", i % 5 if i % 3 else None, 1) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, o int, w int").withColumn("id", F.monotonically_increasing_id())
+    sums = ranking.running_sums(df, ["o", "id"], ["w"], ["k"], ranges=6).collect()
+    numbers = ranking.row_numbers(df, ["k"], ["o"], "n", ranges=6).collect()
+    for found, name in ((sums, "w_before"), (numbers, "n")):
+        for key in (None, "a"):
+            assert sorted(r[name] for r in found if r.k == key) == list(range(20))
+    assert [r.o for r in sorted(numbers, key=lambda r: r.n) if r.k == "a"] == sorted((r[1] for r in rows if r[0] == "a"), key=lambda o: (o is not None, o))
+
+
 STATEMENTS = [
     ("contingency_table", sql.CONTINGENCY_TABLE_SQL),
     ("chi_square", sql.CHI_SQUARE_SQL),
@@ -138,10 +149,10 @@ def test_battery_rows(spark):
     assert by_month.groupBy("month").count().where("count != 5").count() == 0
 
 
-def test_exact_tiles_with_many_ranges(spark):
+def test_exact_tiles_with_small_samples(spark):
     rng = random.Random(11)
     rows = [(f"k{i:05d}", rng.randint(-50, 50), rng.random()) for i in range(3000)]
     df = spark.createDataFrame(rows, "id string, x int, m double")
-    got = {r.id: r.t for r in ranking.exact_tiles(df, ["x", "m", "id"], 5, "t", ranges=300).collect()}
+    got = {r.id: r.t for r in ranking.exact_tiles(df, ["x", "m", "id"], 5, "t", sample_rows=100).collect()}
     want = {r.id: r.t for r in df.select("id", F.expr("ntile(5) over (order by x, m, id)").alias("t")).collect()}
     assert got == want
