@@ -22,8 +22,8 @@ from ledgerline.llm.batches import filled, list_ends, map_text, slices
 from ledgerline.session import ship_library
 
 ORDER = 5
-TRAINING_TEXTS = 3_000
-TRAINING_CHARS = 20_000
+TRAINING_TEXTS = 800
+TRAINING_CHARS = 5_000
 CALIBRATION_QUANTILE = 0.999
 TOLERANCE = 1.75
 PRIOR_CHARS = 50
