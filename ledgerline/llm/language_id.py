@@ -27,6 +27,7 @@ TRAINING_CHARS = 5_000
 CALIBRATION_QUANTILE = 0.999
 TOLERANCE = 1.75
 PRIOR_CHARS = 50
+SCORED_WORDS = 30_000
 UNDETERMINED = "und"
 
 
@@ -104,7 +105,8 @@ class LanguageModel:
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text by language (nats), and the characters scored."""
         ends, index, words = _words_of(texts)
-        scores, chars = self.word_scores(words)
+        parts = [self.word_scores(words.slice(at, SCORED_WORDS)) for at in range(0, max(1, len(words)), SCORED_WORDS)]
+        scores, chars = (np.concatenate(x) for x in zip(*parts))
         scores[chars == 0] = 0
         owner = np.repeat(np.arange(len(texts)), np.diff(ends))
         n = np.bincount(owner, chars[index], len(texts))
