@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import filled, list_ends, slices
-from ledgerline.session import ship_library
+from ledgerline.session import checkpointed, ship_library
 
 WINDOW_WORDS = 5
 LITERAL_WORDS = 2
@@ -123,7 +123,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
         for part in slices(batches, text):
             yield _window_rows(part, text, key, shared.value)
 
-    found = documents.select(key, text).mapInArrow(of_documents, schema.format(kinds[0])).join(items, "hash")
+    found = checkpointed(documents.select(key, text).mapInArrow(of_documents, schema.format(kinds[0])).join(items, "hash"))
     sizes = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
     shares = found.groupBy("key", "item").agg(F.countDistinct("item_place").alias("n")).join(sizes, "item").where(F.col("n") >= min_share * F.col("windows"))
     shares = shares.select("key", "item", (F.col("n") / F.col("windows")).alias("share"))
