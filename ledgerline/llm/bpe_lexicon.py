@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import list_ends, map_text, slices
 from ledgerline.llm.word_pieces import byte_symbols, cut, encode_texts, token_bytes, vocabulary_json
-from ledgerline.session import ship_library
+from ledgerline.session import checkpointed, ship_library
 
-LEXICON_WORDS = 50_000
+MIN_SHARE = 1 / 500_000
 LONG_PIECE = 400
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -225,7 +225,7 @@ def _opened(name: str, definition: str) -> tuple[Lexicon, Merger, pa.BinaryArray
     return _OPENED[name]
 
 
-def encode_documents(documents: DataFrame, text: str = "text", key: str = "doc_id", lexicon_words: int = LEXICON_WORDS, vocabulary: str | None = None) -> DataFrame:
+def encode_documents(documents: DataFrame, text: str = "text", key: str = "doc_id", min_share: float = MIN_SHARE, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every whole text.
 
     Returns ``key``, ``ids`` (binary: unsigned 32-bit little-endian numbers) and
@@ -235,8 +235,10 @@ def encode_documents(documents: DataFrame, text: str = "text", key: str = "doc_i
     """
     spark = documents.sparkSession
     definition = vocabulary_json(vocabulary)
-    frequent = piece_counts(documents, text).orderBy(F.desc("n"), "piece").limit(lexicon_words)
-    words = [r.piece for r in frequent.select("piece").collect()]
+    counts = checkpointed(piece_counts(documents, text))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # At most 1 / min_share pieces can be this frequent, whatever the corpus.
+    words = [r.piece for r in counts.where(F.col("n") >= min_share * total).select("piece").collect()]
     ids = Merger(definition).encode(pa.array(words, pa.string())).to_pylist()
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="ledgerline-lexicon-"), name)

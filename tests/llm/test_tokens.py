@@ -22,7 +22,7 @@ def packed(ids):
 
 
 def test_encoding_matches_the_library_and_decodes_back(odd_documents, vocabulary):
-    found = bpe_lexicon.encode_documents(odd_documents, lexicon_words=5, vocabulary=vocabulary).collect()
+    found = bpe_lexicon.encode_documents(odd_documents, min_share=0.01, vocabulary=vocabulary).collect()
     library = Tokenizer.from_file(vocabulary)
     want = Counter((k, packed(ids), library.decode(ids, skip_special_tokens=False)) for k, ids in expected(vocabulary, odd_documents.collect()))
     assert Counter((r.doc_id, bytes(r.ids), r.decoded) for r in found) == want
