@@ -58,8 +58,8 @@ def fit(days: np.ndarray, y: np.ndarray, weekly="auto", yearly="auto", changepoi
     for _ in range(12):
         pen = np.zeros(x.shape[1])
         pen[kinds == 2] = sigma2 / seasonality_prior ** 2
-        # |d| / tau approximated by d^2 / (tau |d_prev|): the adaptive-ridge form of the Laplace prior.
-        pen[kinds == 1] = 2.0 * sigma2 / (changepoint_prior * np.maximum(np.abs(beta[kinds == 1]), 1e-6))
+        # |d| / tau approximated by d^2 / (2 tau |d_prev|): the adaptive-ridge form of the Laplace prior.
+        pen[kinds == 1] = sigma2 / (changepoint_prior * np.maximum(np.abs(beta[kinds == 1]), 1e-6))
         a = x.T @ x + np.diag(pen)
         beta = np.linalg.solve(a + 1e-10 * np.eye(len(pen)), x.T @ ys)
         resid = ys - x @ beta

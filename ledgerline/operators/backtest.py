@@ -123,14 +123,26 @@ def mape_gate(folds: DataFrame, threshold: float = 0.08, metric: str = "mape") -
     )
 
 
+def scored_gate(folds: DataFrame, threshold: float = 0.08, metric: str = "mape") -> DataFrame:
+    """``mape_gate`` for a backtest that names every series: one without any score does not pass, and
+    its status says 'insufficient_data'."""
+    gate = mape_gate(folds, threshold, metric)
+    scored = F.col("max_mape").isNotNull()
+    return gate.withColumns({"passed": F.col("passed") & scored, "status": F.when(scored, "ok").otherwise("insufficient_data")})
+
+
 def assert_mape_gate(gate: DataFrame | None, threshold: float = 0.08) -> None:
-    """Raise when a gated series failed; gating before a backtest exists raises too."""
+    """Raise when a gated series failed; gating before a backtest exists raises too.
+
+    The message counts all failing series and details the 20 worst.
+    """
     if gate is None:
         raise MapeGateError("MAPE GATE FAILED: no backtest has been run")
-    failed = gate.where(~F.col("passed")).limit(20).collect()
-    if failed:
-        detail = ", ".join(f"{r.series_id}: max {r.max_mape:.4f}, folds {list(r.failing_folds)}" for r in failed)
-        raise MapeGateError(f"MAPE GATE FAILED at threshold {threshold}: {detail}")
+    failing = gate.where(~F.col("passed"))
+    if n := failing.count():
+        worst = failing.orderBy(F.desc_nulls_last("max_mape"), "series_id").limit(20).collect()
+        detail = ", ".join(f"{r.series_id}: " + ("no score" if r.max_mape is None else f"max {r.max_mape:.4f}, folds {list(r.failing_folds)}") for r in worst)
+        raise MapeGateError(f"MAPE GATE FAILED at threshold {threshold} for {n} series: {detail}")
 
 
 def backtest_summary(folds: DataFrame, threshold: float = 0.08, metric: str = "mape") -> DataFrame:

@@ -133,7 +133,11 @@ def _arima_steps(model: dict, horizon: int) -> np.ndarray:
 
 
 def arima_forecast(models: DataFrame, series: DataFrame, horizon: int = 30) -> DataFrame:
-    """Point forecasts for steps 1..horizon from fitted models, dated by each series' calendar."""
+    """Point forecasts for steps 1..horizon from fitted models, dated by each series' calendar.
+
+    A series without a usable model keeps its rows, with a NULL forecast and
+    the model's status.
+    """
 
     def run(batches):
         for pdf in batches:
@@ -148,7 +152,8 @@ def arima_forecast(models: DataFrame, series: DataFrame, horizon: int = 30) -> D
     ship_library(models.sparkSession)
     steps = models.mapInPandas(run, STEP_SCHEMA)
     cal = future_calendar(series, horizon)
-    return cal.join(steps, ["series_id", "step"]).select("series_id", "step", "ds", F.col("yhat").alias("arima_forecast"))
+    out = cal.join(steps, ["series_id", "step"], "left").join(models.select("series_id", "status"), "series_id", "left")
+    return out.select("series_id", "step", "ds", F.col("yhat").alias("arima_forecast"), F.coalesce("status", F.lit("no_model")).alias("status"))
 
 
 def seasonal_fit(series: DataFrame, weekly="auto", yearly="auto", changepoint_prior: float = seasonal.CHANGEPOINT_PRIOR,
@@ -160,15 +165,19 @@ def seasonal_fit(series: DataFrame, weekly="auto", yearly="auto", changepoint_pr
         m = seasonal.fit(_days(pdf["ds"]), pdf["y"].to_numpy(dtype=float), weekly, yearly, changepoint_prior, seasonality_prior)
         sid = pdf["series_id"].iloc[0]
         if m is None:
-            return pd.DataFrame([{"series_id": sid, "n_obs": len(pdf), "status": "insufficient_data"}],
-                                columns=[f.name for f in SEASONAL_MODEL_SCHEMA.fields])
+            empty = dict.fromkeys(f.name for f in SEASONAL_MODEL_SCHEMA.fields)
+            return pd.DataFrame([empty | {"series_id": sid, "n_obs": len(pdf), "status": "insufficient_data"}])
         return pd.DataFrame([{"series_id": sid, **m, "status": "ok"}])
 
     return _spread(series.select("series_id", "ds", "y"), "series_id").groupBy("series_id").applyInPandas(fit, SEASONAL_MODEL_SCHEMA)
 
 
 def seasonal_forecast(models: DataFrame, series: DataFrame, horizon: int = 30, interval_width: float = 0.95) -> DataFrame:
-    """Forecasts with intervals at each series' future calendar dates."""
+    """Forecasts with intervals at each series' future calendar dates.
+
+    A series without a usable model keeps its rows, with NULL forecasts and
+    the model's status.
+    """
     cal = future_calendar(series, horizon)
     todo = cal.join(models.where(F.col("status") == "ok"), "series_id")
     schema = T.StructType([T.StructField("series_id", T.StringType()), T.StructField("step", T.IntegerType()),
@@ -182,7 +191,9 @@ def seasonal_forecast(models: DataFrame, series: DataFrame, horizon: int = 30, i
                              "yhat": yhat, "yhat_lower": lo, "yhat_upper": hi})
 
     ship_library(todo.sparkSession)
-    return todo.groupBy("series_id").applyInPandas(run, schema)
+    found = todo.groupBy("series_id").applyInPandas(run, schema).drop("ds")
+    out = cal.join(found, ["series_id", "step"], "left").join(models.select("series_id", "status"), "series_id", "left")
+    return out.select("series_id", "step", "ds", "yhat", "yhat_lower", "yhat_upper", F.coalesce("status", F.lit("no_model")).alias("status"))
 
 
 def _nan_free(c):
@@ -233,11 +244,14 @@ def ensemble_backtest(series: DataFrame, n_splits: int = 5, horizon: int = 30, s
     """Refit the ensemble on every fold of every series; MAPE of the ensemble and of each model.
 
     Training rows of each fold are generated by position and joined on
-    (series_id, row number), one group per (series, fold).
+    (series_id, row number), one group per (series, fold). A series too short
+    for any fold has one row without fold and scores, with status
+    'insufficient_data'.
     """
     check_weights(seasonal_weight, arima_weight)
     kw = dict(seasonal_kwargs or {})
-    plan = fold_plan(series, n_splits, horizon).where(F.col("status") == "ok")
+    all_folds = fold_plan(series, n_splits, horizon)
+    plan = all_folds.where(F.col("status") == "ok")
     num = numbered(series).select("series_id", "rn", "ds", "y")
     train = plan.select("series_id", "fold", F.explode(F.sequence(F.lit(1), F.col("train_size"))).alias("rn")).join(
         num, ["series_id", "rn"])
@@ -253,8 +267,11 @@ def ensemble_backtest(series: DataFrame, n_splits: int = 5, horizon: int = 30, s
     test = test.withColumn("rn", F.col("train_size") + F.col("step")).join(num, ["series_id", "rn"])
     scored = test.join(fc, ["series_id", "fold", "step"])
     blend = F.lit(seasonal_weight) * F.col("seasonal_yhat") + F.lit(arima_weight) * F.col("arima_yhat")
-    return scored.groupBy("series_id", "fold", "train_size", "test_size").agg(
+    out = scored.groupBy("series_id", "fold", "train_size", "test_size").agg(
         F.avg(_nan_free(ape(F.col("y"), blend))).alias("mape"),
         F.avg(_nan_free(ape(F.col("y"), F.col("seasonal_yhat")))).alias("seasonal_mape"),
         F.avg(_nan_free(ape(F.col("y"), F.col("arima_yhat")))).alias("arima_mape"),
-    ).select("series_id", F.col("fold").cast("int").alias("fold"), "train_size", "test_size", "mape", "seasonal_mape", "arima_mape")
+    ).select("series_id", F.col("fold").cast("int").alias("fold"), "train_size", "test_size", "mape", "seasonal_mape", "arima_mape",
+             F.lit("ok").alias("status"))
+    short = all_folds.where(F.col("status") != "ok").select("series_id", "fold", "train_size", "test_size", "status")
+    return out.unionByName(short, allowMissingColumns=True)

@@ -115,9 +115,11 @@ def gate_and_report(spark: SparkSession, folds: DataFrame, report_dir: str) -> D
     """Gate every series on its fold MAPEs and write the fold report as Parquet."""
     folds = checkpointed(folds)
     summary = bt.backtest_summary(folds, GATE_THRESHOLD)
-    gate = bt.mape_gate(folds, GATE_THRESHOLD).select("series_id", F.col("passed").alias("series_passed"), "max_mape", "failing_folds")
-    report = summary.join(gate, "series_id").join(
-        folds.select("series_id", "fold", "train_size", "test_size", "seasonal_mape", "arima_mape"), ["series_id", "fold"])
+    gate = bt.scored_gate(folds, GATE_THRESHOLD).select(
+        "series_id", F.col("passed").alias("series_passed"), "max_mape", "failing_folds", F.col("status").alias("series_status"))
+    sizes = folds.select(F.col("series_id").alias("_s"), F.col("fold").alias("_f"), "train_size", "test_size", "seasonal_mape", "arima_mape")
+    same = (F.col("series_id") == F.col("_s")) & F.col("fold").eqNullSafe(F.col("_f"))
+    report = summary.join(gate, "series_id").join(sizes, same).drop("_s", "_f")
     report.write.mode("overwrite").parquet(report_dir)
     return spark.read.parquet(report_dir)
 
@@ -131,7 +133,7 @@ def backtest_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_backtest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest and gate ensemble forecasts of daily spend per channel."""
     folds = checkpointed(fc.ensemble_backtest(_channel_series(spark, data_dir), N_SPLITS, HORIZON))
-    return bt.mape_gate(folds, GATE_THRESHOLD)
+    return bt.scored_gate(folds, GATE_THRESHOLD)
 
 
 def channel_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,4 +154,4 @@ def merchant_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_backtest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest and gate ensemble forecasts of daily spend per merchant category."""
     folds = checkpointed(fc.ensemble_backtest(_merchant_series(spark, data_dir), N_SPLITS, HORIZON))
-    return bt.mape_gate(folds, GATE_THRESHOLD)
+    return bt.scored_gate(folds, GATE_THRESHOLD)

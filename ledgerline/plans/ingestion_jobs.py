@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import customers as cust
 from ledgerline.operators import marts, quality, staging
-from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MIN_BATCH_ROWS
+from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MIN_BATCH_ROWS, MIN_FOLDER_ROWS
 from ledgerline.schemas import STAGED_COLUMNS, STAGED_TXNS
 from ledgerline.session import checkpointed, new_work_dir
 from ledgerline.sources import generator, landing, tables
@@ -55,12 +55,11 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, landing_path: str, stage
     return spark.createDataFrame([(rows_read, rows_loaded, staged_rows)], RUN_SCHEMA)
 
 
-def ingestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily load of raw_txns into a fresh landing table, at the standard minimum batch size."""
+def ingestion_job(spark: SparkSession, data_dir: str, min_rows: int = MIN_FOLDER_ROWS) -> DataFrame:
+    """The daily load of raw_txns into a fresh landing table; nothing is written below ``min_rows``."""
     work = new_work_dir(spark, "ingestion")
-    landing.init_staged(spark, f"{work}/staged")
     batch = tables.read_raw_txns(spark, tables.table_path(data_dir, "raw_txns"))
-    return ingest_batch(spark, batch, f"{work}/landing", f"{work}/staged", MIN_BATCH_ROWS)
+    return ingest_batch(spark, batch, f"{work}/landing", f"{work}/staged", min_rows)
 
 
 def land_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +99,16 @@ def merge_batch_into_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_staged(spark, root)
 
 
-def load_keys(raw: DataFrame) -> list:
-    """The loads of a raw table in order: one per ingestion date, the unstamped rows last."""
-    days = [r.d for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().collect()]
-    dated = sorted(d for d in days if d is not None)
-    return dated + ([None] if any(d is None for d in days) else [])
+def load_keys(raw: DataFrame) -> dict[str, object]:
+    """The loads of a raw table in order, by key: one per ingestion date, the unstamped rows last.
+
+    A key names the date and sums up the load's rows, so rows that arrive
+    later for a date, or without one, make a new key.
+    """
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    rows = raw.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count(F.lit(1)).alias("n"), content.alias("content")).collect()
+    rows.sort(key=lambda r: (r.day is None, r.day or 0))
+    return {f"{r.day or 'unstamped'}/{r.n}/{r.content}": r.day for r in rows}
 
 
 def apply_loads(spark: SparkSession, raw: DataFrame, log_root: str, loads_per_commit: int = 1,
@@ -112,29 +116,32 @@ def apply_loads(spark: SparkSession, raw: DataFrame, log_root: str, loads_per_co
     """Apply raw loads in order to a staged table kept as a committed load log; resume after a stop.
 
     Each commit appends the cleaned rows of the next ``loads_per_commit``
-    loads and is atomic (rows first, then the commit record). A restart reads
-    how many loads are committed and skips them; a commit stopped half way is
-    invisible and is redone. The staged table is the latest version of every
+    loads and is atomic (rows first, then the commit record with the keys of
+    its loads). A restart, or a later run over more loads, applies exactly the
+    loads whose keys are in no record; a commit stopped half way is invisible
+    and is redone. The staged table is the latest version of every
     id over the committed loads, the same maximum a merge computes, so
     applying the loads one at a time or together gives the same rows.
     ``stop_after_commits`` and ``before_commit`` let a caller stop the run
     between commits or inside one.
     """
-    keys = load_keys(raw)
+    applied = landing.applied_loads(spark, log_root)
+    days = load_keys(raw)
+    keys = [k for k in days if k not in applied]
     rec = landing.last_commit(spark, log_root)
-    done = 0 if rec is None else int(rec.loads_applied)
     version = 0 if rec is None else int(rec.version)
-    commits = 0
+    done = commits = 0
     day = F.to_date("ingested_at")
     while done < len(keys):
-        group = keys[done: done + loads_per_commit]
+        names = keys[done: done + loads_per_commit]
+        group = [days[k] for k in names]
         dated = [k for k in group if k is not None]
         cond = day.isin(dated) if dated else F.lit(False)
         if None in group:
             cond = cond | F.col("ingested_at").isNull()
         version += 1
-        landing.commit_load(spark, log_root, staging.clean_transactions(raw.where(cond)), version, done + len(group),
-                            before_commit)
+        landing.commit_load(spark, log_root, staging.clean_transactions(raw.where(cond)), version, len(applied) + done + len(group),
+                            before_commit, names)
         done += len(group)
         commits += 1
         if stop_after_commits is not None and commits >= stop_after_commits and done < len(keys):
@@ -170,8 +177,17 @@ def write_table(df: DataFrame, path: str) -> int:
     return int(obs.get["n"])
 
 
+def publish_table(df: DataFrame, name: str, path: str) -> int:
+    """Replace a catalog table, kept under ``path``, in full; returns its row count."""
+    spark = df.sparkSession
+    obs = Observation("rows")
+    spark.catalog.dropTempView(name)
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").option("path", path).saveAsTable(name)
+    return int(obs.get["n"])
+
+
 def build_marts(spark: SparkSession, raw: DataFrame, warehouse: str, as_of=None, run_ts=None) -> DataFrame:
-    """Publish staged_txns and customers as views and write the three marts as tables.
+    """Publish staged_txns and customers as views and write the three marts as catalog tables.
 
     Staged rows and customer facts are materialised once and shared by every
     mart. Returns one row per relation with its row count.
@@ -188,9 +204,7 @@ def build_marts(spark: SparkSession, raw: DataFrame, warehouse: str, as_of=None,
         "ltv_history": marts.ltv_scd2(dim, run_ts),
     }
     for name, df in outputs.items():
-        path = f"{warehouse}/{name}"
-        counts.append((name, write_table(df, path)))
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        counts.append((name, publish_table(df, name, f"{warehouse}/{name}")))
     return spark.createDataFrame(counts, "relation string, row_count bigint")
 
 
@@ -208,5 +222,4 @@ def generated_ingestion_run(spark: SparkSession, data_dir: str, seed: int = 42)
     n = max(MIN_BATCH_ROWS, tables.raw_txns(spark, data_dir).count())
     batch = generator.generate_transactions(spark, n, seed, ingested_at=CLOSE_RUN_TS)
     work = new_work_dir(spark, "generated_run")
-    landing.init_staged(spark, f"{work}/staged")
     return ingest_batch(spark, batch, f"{work}/landing", f"{work}/staged", MIN_BATCH_ROWS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import customers as cust
 from ledgerline.operators import marts, quality, staging
-from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MIN_BATCH_ROWS
+from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MIN_FOLDER_ROWS
 from ledgerline.session import checkpointed
 from ledgerline.sources import tables
 
@@ -36,9 +36,9 @@ def landing_constraint_violations(spark: SparkSession, data_dir: str) -> DataFra
     return quality.landing_constraint_violations(tables.raw_txns(spark, data_dir))
 
 
-def row_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily-load gate at its standard minimum of 500,000 rows."""
-    return quality.row_count_gate(tables.raw_txns(spark, data_dir), MIN_BATCH_ROWS)
+def row_count_gate(spark: SparkSession, data_dir: str, min_rows: int = MIN_FOLDER_ROWS) -> DataFrame:
+    """The folder's landing rows unchanged, or an error when there are fewer than ``min_rows``."""
+    return quality.row_count_gate(tables.raw_txns(spark, data_dir), min_rows)
 
 
 def checked_relations(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -11,5 +11,7 @@ CLOSE_DATE = dt.date(2023, 12, 31)
 CLOSE_RUN_TS = dt.datetime(2024, 1, 1, 0, 0, 0)
 # Mid-year date for point-in-time lookups of the lifetime-value history.
 MID_YEAR_DATE = dt.date(2023, 6, 30)
-# Minimum rows a daily load must have before it may land.
+# Minimum rows a daily load must have before it may land, unless the caller sets another.
 MIN_BATCH_ROWS = 500_000
+# Minimum for a single folder of tables, which may hold a sample of a day.
+MIN_FOLDER_ROWS = 1_000

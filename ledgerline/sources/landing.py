@@ -10,6 +10,8 @@ how many loads the version holds, which lets a restarted run skip them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,24 +78,41 @@ def land_append_table(df: DataFrame, table: str, chunk_rows: int | None = None)
     return n
 
 
+def read_if_present(spark: SparkSession, path: str, schema, **options: str) -> DataFrame:
+    """A Parquet folder, or no rows where the path does not exist; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Landing rows; an absent folder reads as an empty table."""
-    try:
-        return spark.read.schema(RAW_TXNS).parquet(path).select(*RAW_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], RAW_TXNS)
+    return read_if_present(spark, path, RAW_TXNS).select(*RAW_COLUMNS)
 
 
-COMMIT_SCHEMA = "version long, loads_applied long, rows long"
+COMMIT_SCHEMA = "version long, loads_applied long, rows long, loads array<string>"
 
 
-def _write_record(spark: SparkSession, root: str, version: int, loads_applied: int, rows: int) -> None:
+def _write_record(spark: SparkSession, root: str, version: int, loads_applied: int, rows: int, loads: Sequence[str] = ()) -> None:
     record = spark.range(1, numPartitions=1).select(
         F.lit(version).cast("long").alias("version"), F.lit(loads_applied).cast("long").alias("loads_applied"),
-        F.lit(rows).cast("long").alias("rows"))
+        F.lit(rows).cast("long").alias("rows"), F.array(*[F.lit(k) for k in loads]).cast("array<string>").alias("loads"))
     record.write.mode("overwrite").parquet(f"{root}/commits/v{version:010d}")
 
 
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """All commit records; none where the table does not exist yet."""
+    return read_if_present(spark, f"{root}/commits", COMMIT_SCHEMA, recursiveFileLookup="true")
+
+
+def applied_loads(spark: SparkSession, root: str) -> set[str]:
+    """Keys of all loads that committed versions hold."""
+    return {r.key for r in _commits(spark, root).select(F.explode("loads").alias("key")).collect()}
+
+
 def init_staged(spark: SparkSession, root: str) -> None:
     """Start an empty staged table at a new root (no version committed yet)."""
     spark.createDataFrame([], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/v{0:010d}")
@@ -101,11 +120,7 @@ def init_staged(spark: SparkSession, root: str) -> None:
 
 def last_commit(spark: SparkSession, root: str):
     """The highest committed version's record (version, loads_applied, rows), or None."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/commits")
-    except AnalysisException:
-        return None
-    return commits.orderBy(F.col("version").desc()).limit(1).first()
+    return _commits(spark, root).orderBy(F.col("version").desc()).limit(1).first()
 
 
 def read_committed(spark: SparkSession, root: str, schema, version: int | None = None) -> DataFrame:
@@ -144,7 +159,7 @@ def commit_staged(spark: SparkSession, root: str, df: DataFrame, version: int, l
 
 
 def commit_load(spark: SparkSession, root: str, rows: DataFrame, version: int, loads_applied: int,
-                before_commit=None) -> int:
+                before_commit=None, loads: Sequence[str] = ()) -> int:
     """Append one commit of load rows to a load log: the rows, then their commit record.
 
     The log lives beside the versions, ``<root>/loads/v<N>``; a folder without
@@ -153,17 +168,13 @@ def commit_load(spark: SparkSession, root: str, rows: DataFrame, version: int, l
     n = _write_counted(rows, f"{root}/loads/v{version:010d}", "overwrite")
     if before_commit is not None:
         before_commit(version)
-    _write_record(spark, root, version, loads_applied, n)
+    _write_record(spark, root, version, loads_applied, n, loads)
     return n
 
 
 def read_load_log(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed rows of a load log."""
-    try:
-        recs = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/commits")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    versions = sorted(r.version for r in recs.select("version").collect())
+    versions = sorted(r.version for r in _commits(spark, root).where("version > 0").select("version").collect())
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{root}/loads/v{v:010d}" for v in versions])

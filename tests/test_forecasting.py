@@ -170,7 +170,7 @@ def test_series_jobs_match_sql(spark, folder, name, statement):
 
 
 @pytest.mark.parametrize("job", ["channel_backtest_gate", "merchant_backtest_gate"])
-def test_spend_gates_cover_series_with_folds(spark, job):
+def test_spend_gates_cover_every_series(spark, job):
     d = sf_dir("sf0.01")
     gate = {r.series_id: r for r in getattr(jobs, job)(spark, d).collect()}
     key = "channel" if job.startswith("channel") else "merchant_category"
@@ -178,8 +178,50 @@ def test_spend_gates_cover_series_with_folds(spark, job):
     from ledgerline.sources import tables
 
     daily = ser.series_from_transactions(staging.stage_transactions(tables.raw_txns(spark, d)), key=key)
-    with_folds = {r.series_id for r in bt.fold_plan(daily.select("series_id", "ds", "y"), 5, 30).where("status = 'ok'").collect()}
-    assert set(gate) == with_folds
+    plan = bt.fold_plan(daily.select("series_id", "ds", "y"), 5, 30).select("series_id", "status").distinct().collect()
+    assert {k: r.status for k, r in gate.items()} == {r.series_id: r.status for r in plan}
     for r in gate.values():
-        assert r.passed == (len(r.failing_folds) == 0)
+        assert r.passed == (r.status == "ok" and not r.failing_folds)
         assert r.failing_folds == sorted(r.failing_folds)
+
+
+def _known_series(spark):
+    """Series with known structure: a trend with a weekly season, an AR(1) wander, and two that are too short."""
+    rng = np.random.default_rng(5)
+    day = dt.date(2023, 1, 1)
+    wander = [0.0]
+    for e in rng.normal(0, 1, 399):
+        wander.append(0.8 * wander[-1] + e)
+    values = {
+        "season": [200 + 0.5 * t + 15 * np.sin(2 * np.pi * t / 7) for t in range(200)],
+        "ar": [50 + w for w in wander], "one": [3.0], "three": [1.0, 2.0, 3.0],
+    }
+    rows = [(k, day + dt.timedelta(days=t), float(v)) for k, ys in values.items() for t, v in enumerate(ys)]
+    return spark.createDataFrame(rows, "series_id string, ds date, y double"), values
+
+
+def test_models_recover_known_series_and_name_every_series(spark):
+    series, values = _known_series(spark)
+    arima = fc.arima_fit(series, (1, 0, 0)).cache()
+    models = {r.series_id: r for r in arima.collect()}
+    assert models["ar"].ar[0] == pytest.approx(0.8, abs=0.1) and models["one"].status == "insufficient_data"
+    seasonal_models = fc.seasonal_fit(series).cache()
+    for found, column in ((fc.arima_forecast(arima, series, 7), "arima_forecast"), (fc.seasonal_forecast(seasonal_models, series, 7), "yhat")):
+        rows = found.collect()
+        assert len(rows) == 7 * len(values)
+        assert all((r[column] is None) == (r.status != "ok") for r in rows)
+        assert all(r.status == "insufficient_data" for r in rows if r.series_id == "one")
+    for r in rows:
+        if r.series_id == "season":
+            t = 199 + r.step
+            assert r.yhat == pytest.approx(200 + 0.5 * t + 15 * np.sin(2 * np.pi * t / 7), rel=0.02)
+
+
+def test_backtest_and_report_name_short_series(spark, tmp_path):
+    series, values = _known_series(spark)
+    folds = fc.ensemble_backtest(series.where("series_id != 'ar'"), 2, 14, arima_order=(1, 0, 0))
+    report = jobs.gate_and_report(spark, folds, str(tmp_path / "report")).collect()
+    assert {r.series_id for r in report} == {"season", "one", "three"}
+    assert all(r.series_passed == (r.series_id == "season") for r in report)
+    with pytest.raises(bt.MapeGateError, match="for 2 series"):
+        bt.assert_mape_gate(bt.scored_gate(folds))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of_spark, sf_dir
 from ledgerline.operators import quality, staging
 from ledgerline.plans import ingestion_jobs as jobs
+from ledgerline.plans import marts_jobs
 from ledgerline.schemas import RAW_TXNS
 from ledgerline.sources import generator, landing, tables
 
@@ -110,6 +111,28 @@ def test_resume_after_stop_equals_one_run(spark):
         staging.stage_transactions(raw.where("ingested_at < '2022-03-01'")))
 
 
+def test_later_and_late_loads_are_applied_after_a_finished_run(spark):
+    raw = _raw(spark).where("ingested_at < '2022-06-01' or ingested_at is null")
+    root = os.path.join(_fresh(), "staged")
+    day = F.to_date("ingested_at")
+    first = raw.where(day.isNull() | ((day < "2022-05-01") & (day != "2022-03-10")))
+    jobs.apply_loads(spark, first, root, loads_per_commit=50)
+    version = landing.last_commit(spark, root).version
+    jobs.apply_loads(spark, first, root, loads_per_commit=50)
+    assert landing.last_commit(spark, root).version == version
+    # Now with a later load, one with an earlier date, and one more row without a date.
+    unstamped = raw.limit(1).withColumns({"transaction_id": F.lit("new"), "ingested_at": F.lit(None).cast("timestamp_ntz")})
+    full = raw.union(unstamped)
+    assert rows_of_spark(jobs.apply_loads(spark, full, root, loads_per_commit=50)) == rows_of_spark(staging.stage_transactions(full))
+
+
+def test_a_refused_batch_writes_nothing(spark):
+    work = _fresh()
+    with pytest.raises(quality.RecordCountError, match="Record count validation FAILED"):
+        jobs.ingest_batch(spark, _raw(spark), os.path.join(work, "landing"), os.path.join(work, "staged"))
+    assert not os.listdir(work)
+
+
 def test_build_marts_counts_and_rebuild(spark):
     wh = os.path.join(_fresh(), "warehouse")
     first = {r.relation: r.row_count for r in jobs.build_marts(spark, _raw(spark), wh, "2023-12-31", "2024-01-01 00:00:00").collect()}
@@ -117,7 +140,10 @@ def test_build_marts_counts_and_rebuild(spark):
     assert first["default_risk"] == first["churn_risk"] == first["customers"]
     again = {r.relation: r.row_count for r in jobs.build_marts(spark, _raw(spark), wh, "2023-12-31", "2024-01-01 00:00:00").collect()}
     assert first == again
-    assert spark.table("ltv_history").count() == first["ltv_history"]
+    kept = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
+    assert {"default_risk", "churn_risk", "ltv_history"} <= kept
+    want = marts_jobs.churn_risk(spark, sf_dir("sf0.001"))
+    assert rows_of_spark(spark.table("churn_risk")) == rows_of_spark(want.select(*spark.table("churn_risk").columns))
 
 
 def test_generator_invariants(spark):
