@@ -18,30 +18,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import list_ends, map_text, slices
-from ledgerline.llm.word_pieces import byte_symbols, cut, encode_texts, token_bytes, vocabulary_json
+from ledgerline.llm.word_pieces import PieceEncoder, byte_symbols, cut, encode_texts, token_bytes, vocabulary_json
 from ledgerline.session import checkpointed, ship_library
 
 MIN_SHARE = 1 / 500_000
-LONG_PIECE = 400
-PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-class Merger:
-    """Merges pieces by rank. Every step merges the lowest-ranked pair of each piece still open."""
+class Merger(PieceEncoder):
+    """Merges words by rank. Every step merges the lowest-ranked pair of each word still open."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
+        super().__init__(definition)
         parsed = json.loads(definition)
         vocab = parsed["model"]["vocab"]
-        self.special = [t["content"] for t in parsed["added_tokens"]]
-        self.library = Tokenizer.from_str(definition)
         self.of_byte = np.zeros(256, np.int64)
         for char, byte in byte_symbols().items():
             self.of_byte[byte] = vocab[char]
@@ -87,23 +81,6 @@ class Merger:
         counts = np.bincount(owner, minlength=len(words))
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(symbols[order].astype(np.uint32)))
 
-    def encode(self, pieces: pa.StringArray) -> pa.ListArray:
-        """Ids of each piece: pre-tokenized, distinct parts merged, put together again."""
-        by_library = pc.greater(pc.binary_length(pieces), LONG_PIECE)
-        for token in self.special:
-            by_library = pc.or_(by_library, pc.match_substring(pieces, token))
-        by_library = by_library.to_numpy(zero_copy_only=False)
-        parts = pa.array([[] if lib else PRETOKEN.findall(p) for p, lib in zip(pieces.to_pylist(), by_library)], pa.list_(pa.string()))
-        words = parts.flatten().dictionary_encode()
-        ids = self.merge(words.dictionary.cast(pa.binary())).take(words.indices)
-        found = pa.ListArray.from_arrays(pa.array(list_ends(ids)[list_ends(parts)].astype(np.int32)), ids.flatten())
-        if by_library.any():  # special tokens, and pieces too long to merge step by step
-            rest = self.library.encode_batch_fast(pieces.filter(pa.array(by_library)).to_pylist(), add_special_tokens=False)
-            order = np.arange(len(pieces))
-            order[by_library] = len(pieces) + np.arange(len(rest))
-            found = pa.concat_arrays([found, pa.array([e.ids for e in rest], pa.list_(pa.uint32()))]).take(pa.array(order))
-        return found
-
 
 def _first(words: pa.Array) -> int:
     return int(np.frombuffer(words.buffers()[1], np.int32)[words.offset])

@@ -10,6 +10,7 @@ one block be decoded at many places at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +20,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import slices
-from ledgerline.llm.word_pieces import encode_texts, vocabulary_json
+from ledgerline.llm.word_pieces import PieceEncoder, byte_symbols, encode_texts, vocabulary_json
 from ledgerline.session import new_work_dir, ship_library
 
 MAX_BITS = 18
 CHECKPOINT_IDS = 1024
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 1_000_000
+BLOCK_BYTES = 2 << 20
 
 
-class LibraryEncoder:
-    """The tokenizers library over distinct pieces; the first ``KNOWN_PIECES`` are remembered."""
+class LibraryEncoder(PieceEncoder):
+    """The tokenizers library's BPE model over distinct words; the first ``KNOWN_PIECES`` pieces are remembered."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        super().__init__(definition)
+        self.symbol = {byte: char for char, byte in byte_symbols().items()}
         self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def __call__(self, distinct: pa.StringArray) -> pa.ListArray:
-        place = pc.fill_null(pc.index_in(distinct, self.pieces), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+    def merge(self, words: pa.BinaryArray) -> pa.ListArray:
+        tokenize, symbol = self.library.model.tokenize, self.symbol
+        found = [[t.id for t in tokenize(word.decode("latin-1").translate(symbol))] for word in words.to_pylist()]
+        return pa.array(found, pa.list_(pa.uint32()))
+
+    def encode(self, pieces: pa.StringArray) -> pa.ListArray:
+        place = pc.fill_null(pc.index_in(pieces, self.pieces), -1).to_numpy(zero_copy_only=False).astype(np.int64)
         unseen = place < 0
-        new = distinct.filter(pa.array(unseen))
-        encoded = self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)
-        ids = pa.array([e.ids for e in encoded], pa.list_(pa.uint32()))
+        new = pieces.filter(pa.array(unseen))
+        ids = super().encode(new)
         place[unseen] = len(self.ids) + np.arange(len(new))
         found = pa.concat_arrays([self.ids, ids]).take(pa.array(place))
         if room := max(0, KNOWN_PIECES - len(self.pieces)):
@@ -50,6 +55,12 @@ class LibraryEncoder:
         return found
 
 
+@lru_cache(1)
+def _encoder(definition: str) -> LibraryEncoder:
+    """The worker's encoder, kept from task to task."""
+    return LibraryEncoder(definition)
+
+
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
     """Optimal prefix-code lengths of at most ``limit`` bits for positive counts (package-merge)."""
     n = len(counts)
@@ -127,9 +138,9 @@ def write_archive(documents: DataFrame, path: str, text: str = "text", key: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
-        library, before = LibraryEncoder(definition.value), 0
-        for part in slices(batches, text):
-            ids, ends = encode_texts(part.column(text), library)
+        before = 0
+        for part in slices(batches, text, BLOCK_BYTES):
+            ids, ends = encode_texts(part.column(text), _encoder(definition.value).encode)
             ids = np.insert(ids, ends[1:], end_id)
             ends = ends + np.arange(len(ends))
             lists = [pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), x) for x in (part.column(key), pa.array(np.diff(ends)))]

@@ -15,10 +15,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from ledgerline.llm.batches import filled, list_ends
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+LONG_PIECE = 400
+PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _MARK = "\x1f"
 _UNUSUAL = r"\x1f|[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -69,3 +72,34 @@ def token_bytes(definition: str) -> pa.BinaryArray:
     tokens = {i: bytes(symbols[c] for c in word) for word, i in parsed["model"]["vocab"].items()}
     tokens |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
     return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
+
+
+class PieceEncoder:
+    """Encodes distinct pieces: splits them into words as the pre-tokenizer does and merges each distinct word once."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(definition)
+        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
+
+    def merge(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Ids of each word that the pre-tokenizer keeps whole."""
+        raise NotImplementedError
+
+    def encode(self, pieces: pa.StringArray) -> pa.ListArray:
+        """Ids of each piece: pre-tokenized, distinct parts merged, put together again."""
+        by_library = pc.greater(pc.binary_length(pieces), LONG_PIECE)
+        for token in self.special:
+            by_library = pc.or_(by_library, pc.match_substring(pieces, token))
+        by_library = by_library.to_numpy(zero_copy_only=False)
+        parts = pa.array([[] if lib else PRETOKEN.findall(p) for p, lib in zip(pieces.to_pylist(), by_library)], pa.list_(pa.string()))
+        words = parts.flatten().dictionary_encode()
+        ids = self.merge(words.dictionary.cast(pa.binary())).take(words.indices)
+        found = pa.ListArray.from_arrays(pa.array(list_ends(ids)[list_ends(parts)].astype(np.int32)), ids.flatten())
+        if by_library.any():  # special tokens, and pieces too long to merge step by step
+            rest = self.library.encode_batch_fast(pieces.filter(pa.array(by_library)).to_pylist(), add_special_tokens=False)
+            order = np.arange(len(pieces))
+            order[by_library] = len(pieces) + np.arange(len(rest))
+            found = pa.concat_arrays([found, pa.array([e.ids for e in rest], pa.list_(pa.uint32()))]).take(pa.array(order))
+        return found
