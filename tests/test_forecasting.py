@@ -194,7 +194,7 @@ def _known_series(spark):
         wander.append(0.8 * wander[-1] + e)
     values = {
         "season": [200 + 0.5 * t + 15 * np.sin(2 * np.pi * t / 7) for t in range(200)],
-        "ar": [50 + w for w in wander], "one": [3.0], "three": [1.0, 2.0, 3.0],
+        "ar": wander, "one": [3.0], "three": [1.0, 2.0, 3.0],
     }
     rows = [(k, day + dt.timedelta(days=t), float(v)) for k, ys in values.items() for t, v in enumerate(ys)]
     return spark.createDataFrame(rows, "series_id string, ds date, y double"), values
