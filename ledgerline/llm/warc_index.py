@@ -44,16 +44,28 @@ def capture_key(url: Column, identity: Column) -> Column:
     return F.concat(surt, F.lit(" "), F.lpad(F.coalesce(identity.cast("string"), F.lit("")), 20, "0"))
 
 
-def record(kind: str, url: str, identity: object, payload: bytes, size: int, digest: str, refers_to: object, date: str) -> bytes:
+def record(kind: str, url: str, identity: object, payload: bytes, digest: str, refers_to: object, date: str) -> bytes:
     """One WARC record; a revisit has the size and digest of its payload but not the payload."""
     body = HTTP_HEAD + (payload if kind == "response" else b"")
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:capture:{identity}>", f"WARC-Date: {date}", f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {size}"]
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:capture:{identity}>", f"WARC-Date: {date}", f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}"]
     if kind == "revisit":
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:capture:{refers_to}>"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
+def _with_origins(rows: Iterator[dict]) -> Iterator[dict]:
+    """Pages in order; those that follow the mark of a revisit get its origin."""
+    mark: dict = {}
+    for row in rows:
+        if row["place"] == 0:
+            mark = row
+        elif mark and (mark["key"], mark["sha"]) == (row["key"], row["sha"]):
+            yield row | {"origin": mark["origin"]}
+        else:
+            yield row
+
+
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """Headers and payload of one uncompressed record."""
     head, _, rest = data.partition(b"\r\n\r\n")
@@ -69,17 +81,20 @@ def write_archives(pages: DataFrame, path: str, payload: str = "html", url: str
     listed in the directory and so never read.
     """
     ship_library(pages.sparkSession)
-    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(payload, F.lit("")).alias("payload"))
-    rows = rows.withColumn("sha", F.sha1("payload"))
-    repeated = rows.groupBy("sha").agg(F.max("id").alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = rows.join(repeated, "sha", "left").select(
-        capture_key(F.col("url"), F.col("id")).alias("key"), "id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7f]", "%20").alias("url"),
-        F.when(F.coalesce(F.col("id") == F.col("origin"), F.lit(True)), F.col("payload")).alias("payload"), F.octet_length("payload").alias("size"), "sha", "origin",
+    clean_url = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\x00-\x20\x7f]", "%20")
+    content = F.coalesce(F.col(payload), F.lit(""))
+    rows = pages.select(
+        capture_key(F.col(url), F.col(key)).alias("key"), F.sha1(content).alias("sha"), F.lit(1).alias("place"),
+        F.col(key).alias("id"), clean_url.alias("url"), content.alias("payload"), F.lit(None).cast(pages.schema[key].dataType).alias("origin"),
     )
+    # Revisits are found on narrow rows, then sorted in just before their page, so payloads are shuffled once.
+    narrow = rows.select("key", "sha", "id")
+    origins = narrow.groupBy("sha").agg(F.max("id").alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = narrow.join(origins, "sha").where("id != origin").select("key", "sha", F.lit(0).alias("place"), "origin").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path)
-        rows = (row for part in slices(batches, "payload") for row in part.to_pylist())
+        rows = _with_origins(row for part in slices(batches, "payload") for row in part.to_pylist())
         row = next(rows, None)
         if row is None:
             return
@@ -91,8 +106,8 @@ def write_archives(pages: DataFrame, path: str, payload: str = "html", url: str
         with store.open_output_stream(f"{folder}/{name}.warc.gz", compression=None) as archive, store.open_output_stream(f"{folder}/{name}.index", compression=None) as index:
             while row is not None:
                 digest = base64.b32encode(bytes.fromhex(row["sha"])).decode()
-                kind = "revisit" if row["payload"] is None else "response"
-                data = gzip.compress(record(kind, row["url"], row["id"], (row["payload"] or "").encode(), row["size"], digest, row["origin"], date), GZIP_LEVEL, mtime=0)
+                kind = "response" if row["origin"] is None else "revisit"
+                data = gzip.compress(record(kind, row["url"], row["id"], row["payload"].encode(), digest, row["origin"], date), GZIP_LEVEL, mtime=0)
                 archive.write(data)
                 lines.append(f"{row['key']}\t{archive_at}\t{len(data)}")
                 archive_at += len(data)
@@ -107,7 +122,7 @@ def write_archives(pages: DataFrame, path: str, payload: str = "html", url: str
             out.write(zlib.compress(json.dumps(directory).encode()))
         yield pa.RecordBatch.from_pylist([{"file": name, "first": first}])
 
-    ordered = marked.repartitionByRange("key").sortWithinPartitions("key")
+    ordered = rows.unionByName(revisits, allowMissingColumns=True).repartitionByRange("key").sortWithinPartitions("key", "sha", "place")
     ordered.mapInArrow(write, "file string, first string").write.parquet(f"{path}/parts")
 
 
