@@ -113,6 +113,11 @@ def applied_loads(spark: SparkSession, root: str) -> set[str]:
     return {r.key for r in _commits(spark, root).select(F.explode("loads").alias("key")).collect()}
 
 
+def version_of_load(spark: SparkSession, root: str, key: str) -> int | None:
+    """The committed version that first held a load, if any."""
+    return _commits(spark, root).where(F.array_contains("loads", key)).agg(F.min("version")).first()[0]
+
+
 def init_staged(spark: SparkSession, root: str) -> None:
     """Start an empty staged table at a new root (no version committed yet)."""
     spark.createDataFrame([], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/v{0:010d}")
@@ -139,7 +144,7 @@ def read_staged(spark: SparkSession, root: str, version: int | None = None) -> D
 
 
 def commit_table(spark: SparkSession, root: str, df: DataFrame, version: int, loads_applied: int,
-                 before_commit=None) -> int:
+                 before_commit=None, loads: Sequence[str] = ()) -> int:
     """Write a version's data, then its commit record; returns the version's rows.
 
     ``before_commit`` is called between the two steps (used to check that a stop
@@ -148,14 +153,14 @@ def commit_table(spark: SparkSession, root: str, df: DataFrame, version: int, lo
     rows = _write_counted(df, f"{root}/data/version={version}", "overwrite")
     if before_commit is not None:
         before_commit(version)
-    _write_record(spark, root, version, loads_applied, rows)
+    _write_record(spark, root, version, loads_applied, rows, loads)
     return rows
 
 
 def commit_staged(spark: SparkSession, root: str, df: DataFrame, version: int, loads_applied: int,
-                  before_commit=None) -> int:
+                  before_commit=None, loads: Sequence[str] = ()) -> int:
     """Commit a version of the staged transactions table."""
-    return commit_table(spark, root, df.select(*STAGED_COLUMNS), version, loads_applied, before_commit)
+    return commit_table(spark, root, df.select(*STAGED_COLUMNS), version, loads_applied, before_commit, loads)
 
 
 def commit_load(spark: SparkSession, root: str, rows: DataFrame, version: int, loads_applied: int,

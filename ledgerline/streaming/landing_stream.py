@@ -2,11 +2,12 @@
 windows and daily series kept current per micro-batch; per-load gates and checks.
 
 Upserting jobs use ``foreachBatch``: each micro-batch merges into the staged
-table and writes version ``batch_id + 1`` of every maintained table, each
-published by a commit record (see ``ledgerline.sources.landing``). A batch
-replayed after a restart rewrites the same versions, and the merge is
-idempotent, so nothing is lost or counted twice; the stream's checkpoint
-records which input files have been consumed.
+table and writes the next version of every maintained table, each published
+by a commit record that names the stream and its batch (see
+``ledgerline.sources.landing``). A batch replayed after a restart finds its own
+record and is not applied again; one from a new stream never does, so nothing
+is lost or counted twice. The stream's checkpoint records which input files
+have been consumed.
 
 Derived tables are recomputed only for what a batch touched: the customers
 (or channel-days) of the batch's winning versions and of the versions they
@@ -74,42 +75,51 @@ class StagingUpsert:
         self.series_root = series_root
         self.as_of = as_of
         self.fail_on_batch = fail_on_batch
+        self.stream = ""
+
+    def _commit_derived(self, root: str, df: DataFrame, load: str) -> None:
+        version = _committed_version(df.sparkSession, root) + 1
+        landing.commit_table(df.sparkSession, root, df, version, version, loads=[load])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
+        load = f"{self.stream}#{batch_id}"
         if self.fail_on_batch is not None and batch_id == self.fail_on_batch:
             self.fail_on_batch = None
             raise RuntimeError(f"stopped inside micro-batch {batch_id}")
-        done = _committed_version(spark, self.staged_root)
-        previous = min(done, version - 1)
-        before = landing.read_staged(spark, self.staged_root, previous or None)
+        held = landing.version_of_load(spark, self.staged_root, load)
+        version = held or _committed_version(spark, self.staged_root) + 1
+        before = landing.read_staged(spark, self.staged_root, version - 1)
         cleaned = staging.clean_transactions(batch)
-        if done < version:
+        if held is None:
             merged = staging.latest_versions(before.unionByName(cleaned))
-            landing.commit_staged(spark, self.staged_root, merged, version, version)
+            landing.commit_staged(spark, self.staged_root, merged, version, version, loads=[load])
         after = landing.read_staged(spark, self.staged_root, version)
         ids = cleaned.select("transaction_id").distinct()
         replaced = before.join(ids, "transaction_id", "left_semi")
         winners = after.join(ids, "transaction_id", "left_semi")
         changed = replaced.unionByName(winners)
-        if self.facts_root is not None and _committed_version(spark, self.facts_root) < version:
+        if self.facts_root is not None and landing.version_of_load(spark, self.facts_root, load) is None:
             touched = changed.select("customer_id").distinct()
             fresh = cust.customer_facts(after.join(touched, "customer_id", "left_semi"), self.as_of).select(*FACT_COLUMNS)
             old = landing.read_committed(spark, self.facts_root, fresh.schema, _committed_version(spark, self.facts_root) or None)
-            landing.commit_table(spark, self.facts_root, _swap(old, fresh, touched, ["customer_id"]), version, version)
-        if self.series_root is not None and _committed_version(spark, self.series_root) < version:
+            self._commit_derived(self.facts_root, _swap(old, fresh, touched, ["customer_id"]), load)
+        if self.series_root is not None and landing.version_of_load(spark, self.series_root, load) is None:
             touched = changed.where(F.col("channel").isNotNull()).select(
                 F.col("channel").alias("series_id"), F.col("txn_date").alias("ds")).distinct()
             days = after.join(touched.withColumnsRenamed({"series_id": "channel", "ds": "txn_date"}), ["channel", "txn_date"], "left_semi")
             fresh = series.series_from_transactions(days)
             old = landing.read_committed(spark, self.series_root, fresh.schema, _committed_version(spark, self.series_root) or None)
-            landing.commit_table(spark, self.series_root, _swap(old, fresh, touched, ["series_id", "ds"]), version, version)
+            self._commit_derived(self.series_root, _swap(old, fresh, touched, ["series_id", "ds"]), load)
 
 
 def start_staging_stream(spark: SparkSession, source: str, checkpoint: str, handler: StagingUpsert,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Run the upserting stream over all available input and return the (finished) query."""
+    """Run the upserting stream over all available input and return the (finished) query.
+
+    The checkpoint folder is the stream's identity in the commit records.
+    """
+    handler.stream = checkpoint
     q = (read_landing_stream(spark, source, max_files_per_trigger).writeStream
          .foreachBatch(handler)
          .option("checkpointLocation", checkpoint)

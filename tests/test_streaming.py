@@ -97,3 +97,14 @@ def test_gate_counts_a_load_split_over_micro_batches(spark):
     got = ls.batch_gate_stream(spark, flat, f"{work}/t", f"{work}/cp", 5, max_files_per_trigger=1)
     want = raw.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("row_count")).withColumn("passed", F.col("row_count") >= 5)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_new_stream_over_an_existing_table_loses_nothing(spark):
+    raw = tables.raw_txns(spark, sf_dir("odd")).limit(300)
+    work = tempfile.mkdtemp(prefix="ledgerline-stream-")
+    first, second = raw.where(F.pmod(F.xxhash64("transaction_id"), F.lit(2)) == 0), raw.where(F.pmod(F.xxhash64("transaction_id"), F.lit(2)) == 1)
+    for name, rows in (("first", first), ("second", second)):
+        rows.coalesce(1).write.parquet(f"{work}/{name}")
+        handler = ls.StagingUpsert(f"{work}/staged")
+        ls.start_staging_stream(spark, f"{work}/{name}", f"{work}/checkpoint-{name}", handler)
+    assert rows_of_spark(landing.read_staged(spark, f"{work}/staged")) == rows_of_spark(staging.stage_transactions(first.union(second)))
