@@ -82,9 +82,9 @@ Rule = Callable[[pa.StringArray, dict[str, np.ndarray]], np.ndarray]
 RULES: dict[str, Rule] = {
     "symbols": lambda texts, m: m["n_symbols"] > 0.1 * m["n_words"],
     "word_length": lambda texts, m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 12 * m["n_words"]),
-    "repeated_lines": lambda texts, m: m["n_dup_lines"] > 0.3 * (pc.count_substring(texts, "\n").to_numpy() + 1),
+    "repeated_lines": lambda texts, m: m["n_dup_lines"] > 0.5 * (pc.count_substring(texts, "\n").to_numpy() + 1),
     "capitals": lambda texts, m: _share(texts, r"\p{Lu}") > 0.3,
-    "few_letters": lambda texts, m: _share(texts, r"[\p{L}\p{M}\s]") < 0.7,
+    "few_letters": lambda texts, m: _share(texts, r"[\p{L}\p{M}\s]") < 0.5,
 }
 
 
