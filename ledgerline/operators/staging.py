@@ -11,6 +11,8 @@ are split into loads, or loads being replayed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +48,8 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(cleaned: DataFrame) -> DataFrame:
-    """Keep the winning version of each cleaned transaction id.
+def latest_versions(cleaned: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Keep the winning version of each cleaned transaction id, or of each id within the columns ``within``.
 
     Top-1 per id by (ingested_at, other columns) descending, NULLs last, which
     is a total order on distinct rows, so the winner is unique up to exact
@@ -55,8 +57,8 @@ def latest_versions(cleaned: DataFrame) -> DataFrame:
     shuffle on transaction_id and a final one after it.
     """
     order = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
-    w = Window.partitionBy("transaction_id").orderBy(*order)
-    return cleaned.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*STAGED_COLUMNS)
+    w = Window.partitionBy(*within, "transaction_id").orderBy(*order)
+    return cleaned.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*within, *STAGED_COLUMNS)
 
 
 def stage_transactions(raw: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ledgerline.operators import customers as cust
 from ledgerline.operators import marts, quality, staging
 from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MIN_BATCH_ROWS, MIN_FOLDER_ROWS
-from ledgerline.schemas import STAGED_COLUMNS, STAGED_TXNS
+from ledgerline.schemas import STAGED_TXNS
 from ledgerline.session import checkpointed, new_work_dir
-from ledgerline.sources import generator, landing, tables
+from ledgerline.sources import landing, tables
 
 RUN_SCHEMA = "rows_read bigint, rows_loaded bigint, staged_rows bigint"
 
@@ -79,12 +79,15 @@ def land_batch_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_staged(spark: SparkSession, staged_root: str, raw_batch: DataFrame, loads: int = 1) -> int:
-    """Upsert a raw batch into the staged table as its next committed version."""
+    """Upsert a raw batch into the staged table as its next committed version.
+
+    Only the batch's own rows are written, but for the occasional compaction.
+    """
     rec = landing.last_commit(spark, staged_root)
     version = 1 if rec is None else rec.version + 1
     applied = loads if rec is None else rec.loads_applied + loads
-    merged = staging.merge_batch(landing.read_staged(spark, staged_root), raw_batch)
-    landing.commit_staged(spark, staged_root, merged, version, applied)
+    landing.commit_load(spark, staged_root, staging.stage_transactions(raw_batch), version, applied)
+    landing.compact_staged(spark, staged_root)
     return version
 
 
@@ -146,12 +149,7 @@ def apply_loads(spark: SparkSession, raw: DataFrame, log_root: str, loads_per_co
         commits += 1
         if stop_after_commits is not None and commits >= stop_after_commits and done < len(keys):
             raise InterruptedError(f"stopped after {commits} commits, {done} of {len(keys)} loads applied")
-    return staged_from_log(spark, log_root)
-
-
-def staged_from_log(spark: SparkSession, log_root: str) -> DataFrame:
-    """The staged table over every committed load of a load log."""
-    return staging.latest_versions(landing.read_load_log(spark, log_root, STAGED_TXNS).select(*STAGED_COLUMNS))
+    return landing.read_staged(spark, log_root)
 
 
 def resume_ingestion_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,18 +206,38 @@ def build_marts(spark: SparkSession, raw: DataFrame, warehouse: str, as_of=None,
     return spark.createDataFrame(counts, "relation string, row_count bigint")
 
 
-def build_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full model build over raw_txns at the book's close."""
-    return build_marts(spark, tables.raw_txns(spark, data_dir), new_work_dir(spark, "warehouse"), CLOSE_DATE, CLOSE_RUN_TS)
+def publish_checked(spark: SparkSession, built: dict[str, DataFrame], rules: DataFrame, warehouse: str) -> DataFrame:
+    """Replace the catalog table of each relation whose declared checks all pass.
 
+    A relation with a failing check is refused: its table, if there is one,
+    stays as it was. Returns one row per relation with its row count, the
+    failed rules and whether it was published.
+    """
+    built = {name: checkpointed(df) for name, df in built.items()}
+    report = quality.quality_report(rules.where(F.col("relation").isin(list(built))), built)
+    failed: dict[str, list[int]] = {name: [] for name in built}
+    for r in report.where(~F.col("passed")).orderBy("rule_id").collect():  # no more rows than declared rules
+        failed[r.relation].append(r.rule_id)
+    rows = []
+    for name, df in built.items():
+        n = df.count() if failed[name] else publish_table(df, name, f"{warehouse}/{name}")
+        rows.append((name, n, failed[name], not failed[name]))
+    return spark.createDataFrame(rows, "relation string, row_count bigint, failed_rules array<bigint>, published boolean")
+
+
+def publish_checked_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the three marts at the close and publish those that pass their declared checks."""
+    staged = checkpointed(staging.stage_transactions(tables.raw_txns(spark, data_dir)))
+    facts = checkpointed(cust.customer_facts(staged, CLOSE_DATE))
+    dim = facts.select(*cust.DIMENSION_COLUMNS)
+    built = {
+        "default_risk": marts.default_risk_from_facts(facts, CLOSE_RUN_TS),
+        "churn_risk": marts.churn_risk(dim, CLOSE_DATE, CLOSE_RUN_TS),
+        "ltv_history": marts.ltv_scd2(dim, CLOSE_RUN_TS),
+    }
+    return publish_checked(spark, built, tables.dq_rules(spark, data_dir), new_work_dir(spark, "warehouse"))
 
-def generated_ingestion_run(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """The scheduled daily run: generate a seeded batch, gate it, land it and build staging.
 
-    The batch is a full daily load: at least the gate's minimum, and as many
-    rows as the given landing table holds when that is more.
-    """
-    n = max(MIN_BATCH_ROWS, tables.raw_txns(spark, data_dir).count())
-    batch = generator.generate_transactions(spark, n, seed, ingested_at=CLOSE_RUN_TS)
-    work = new_work_dir(spark, "generated_run")
-    return ingest_batch(spark, batch, f"{work}/landing", f"{work}/staged", MIN_BATCH_ROWS)
+def build_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full model build over raw_txns at the book's close."""
+    return build_marts(spark, tables.raw_txns(spark, data_dir), new_work_dir(spark, "warehouse"), CLOSE_DATE, CLOSE_RUN_TS)

@@ -1,11 +1,15 @@
 """The landing table and the staged transactions table as Parquet folders.
 
 Landing rows are appended or replaced as given. The staged table is kept as
-numbered versions, ``<root>/data/version=N``, each published by a one-row
-commit record under ``<root>/commits/v<N>`` written only after the version's data
-is complete. Readers take the highest committed version, so a write that
-stops half way is never visible and is simply redone; each record also notes
-how many loads the version holds, which lets a restarted run skip them.
+numbered versions. A version is either whole, ``<root>/data/version=N``, or adds
+the rows of some loads to the one before, ``<root>/loads/v<N>``. Each is published
+by a one-row commit record under ``<root>/commits/v<N>`` written only after its
+data is complete, so a write that stops half way is never visible and is simply
+redone. Readers take the last whole version and what was added since, and keep
+the latest version of every id. Once the added rows outnumber the whole
+version's, a new whole one is written, so each row is rewritten few times
+however many loads arrive. Records also name the loads they hold, which lets a
+restarted run skip them.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.staging import latest_versions
 from ledgerline.schemas import RAW_COLUMNS, RAW_TXNS, STAGED_COLUMNS, STAGED_TXNS
 
 
@@ -93,13 +98,13 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return read_if_present(spark, path, RAW_TXNS).select(*RAW_COLUMNS)
 
 
-COMMIT_SCHEMA = "version long, loads_applied long, rows long, loads array<string>"
+COMMIT_SCHEMA = "version long, loads_applied long, rows long, loads array<string>, whole boolean"
 
 
-def _write_record(spark: SparkSession, root: str, version: int, loads_applied: int, rows: int, loads: Sequence[str] = ()) -> None:
+def _write_record(spark: SparkSession, root: str, version: int, loads_applied: int, rows: int, loads: Sequence[str], whole: bool) -> None:
     record = spark.range(1, numPartitions=1).select(
         F.lit(version).cast("long").alias("version"), F.lit(loads_applied).cast("long").alias("loads_applied"),
-        F.lit(rows).cast("long").alias("rows"), F.array(*[F.lit(k) for k in loads]).cast("array<string>").alias("loads"))
+        F.lit(rows).cast("long").alias("rows"), F.array(*[F.lit(k) for k in loads]).cast("array<string>").alias("loads"), F.lit(whole).alias("whole"))
     record.write.mode("overwrite").parquet(f"{root}/commits/v{version:010d}")
 
 
@@ -138,9 +143,40 @@ def read_committed(spark: SparkSession, root: str, schema, version: int | None =
     return spark.read.schema(schema).parquet(f"{root}/data/version={version}")
 
 
+def _since_whole(spark: SparkSession, root: str, version: int | None = None):
+    """The last whole version's record (or None) and the records after it, up to ``version``."""
+    records = _commits(spark, root).where("version > 0")
+    if version is not None:
+        records = records.where(F.col("version") <= version)
+    whole = records.where("whole").orderBy(F.col("version").desc()).limit(1).first()
+    after = records.where(F.col("version") > (whole.version if whole else 0)).select("version", "rows").collect()
+    return whole, sorted(after)
+
+
 def read_staged(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The staged transactions of the latest (or a given) committed version."""
-    return read_committed(spark, root, STAGED_TXNS, version).select(*STAGED_COLUMNS)
+    whole, added = _since_whole(spark, root, version)
+    paths = [f"{root}/data/version={whole.version}"] if whole else []
+    paths += [f"{root}/loads/v{r.version:010d}" for r in added]
+    if not paths:
+        return spark.createDataFrame([], STAGED_TXNS)
+    rows = spark.read.schema(STAGED_TXNS).parquet(*paths).select(*STAGED_COLUMNS)
+    return latest_versions(rows) if added else rows
+
+
+def read_load(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The rows that one version added."""
+    return spark.read.schema(STAGED_TXNS).parquet(f"{root}/loads/v{version:010d}")
+
+
+def compact_staged(spark: SparkSession, root: str) -> bool:
+    """Write a whole version if the rows added since the last one outnumber it; returns whether it did."""
+    whole, added = _since_whole(spark, root)
+    if not added or (whole and sum(r.rows for r in added) <= whole.rows):
+        return False
+    last = last_commit(spark, root)
+    commit_staged(spark, root, read_staged(spark, root), last.version + 1, last.loads_applied)
+    return True
 
 
 def commit_table(spark: SparkSession, root: str, df: DataFrame, version: int, loads_applied: int,
@@ -153,7 +189,7 @@ def commit_table(spark: SparkSession, root: str, df: DataFrame, version: int, lo
     rows = _write_counted(df, f"{root}/data/version={version}", "overwrite")
     if before_commit is not None:
         before_commit(version)
-    _write_record(spark, root, version, loads_applied, rows, loads)
+    _write_record(spark, root, version, loads_applied, rows, loads, whole=True)
     return rows
 
 
@@ -165,21 +201,13 @@ def commit_staged(spark: SparkSession, root: str, df: DataFrame, version: int, l
 
 def commit_load(spark: SparkSession, root: str, rows: DataFrame, version: int, loads_applied: int,
                 before_commit=None, loads: Sequence[str] = ()) -> int:
-    """Append one commit of load rows to a load log: the rows, then their commit record.
+    """Add cleaned load rows to the staged table as a version: the rows, then their commit record.
 
-    The log lives beside the versions, ``<root>/loads/v<N>``; a folder without
-    a commit record is ignored by readers and overwritten when retried.
+    A folder without a commit record is ignored by readers and overwritten when
+    retried.
     """
     n = _write_counted(rows, f"{root}/loads/v{version:010d}", "overwrite")
     if before_commit is not None:
         before_commit(version)
-    _write_record(spark, root, version, loads_applied, n, loads)
+    _write_record(spark, root, version, loads_applied, n, loads, whole=False)
     return n
-
-
-def read_load_log(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed rows of a load log."""
-    versions = sorted(r.version for r in _commits(spark, root).where("version > 0").select("version").collect())
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/loads/v{v:010d}" for v in versions])

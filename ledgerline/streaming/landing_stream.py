@@ -1,8 +1,8 @@
 """Landing rows as a stream: staged transactions, the customer dimension, default
 windows and daily series kept current per micro-batch; per-load gates and checks.
 
-Upserting jobs use ``foreachBatch``: each micro-batch merges into the staged
-table and writes the next version of every maintained table, each published
+Upserting jobs use ``foreachBatch``: each micro-batch adds its own rows to the
+staged table and writes the next version of every maintained table, each published
 by a commit record that names the stream and its batch (see
 ``ledgerline.sources.landing``). A batch replayed after a restart finds its own
 record and is not applied again; one from a new stream never does, so nothing
@@ -11,7 +11,8 @@ have been consumed.
 
 Derived tables are recomputed only for what a batch touched: the customers
 (or channel-days) of the batch's winning versions and of the versions they
-replaced, read from the new staged table and swapped into the old table.
+replaced, read from the new staged table and swapped into the old table. Only
+the churn mart is ranked anew, as every quintile depends on all customers.
 Per-load counts are stateful streaming aggregations keyed by ingested_at.
 """
 
@@ -20,15 +21,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerline.operators import customers as cust
-from ledgerline.operators import quality, series, staging
-from ledgerline.schemas import RAW_TXNS
+from ledgerline.operators import marts, quality, series, staging
+from ledgerline.schemas import RAW_TXNS, STAGED_TXNS
 from ledgerline.sources import landing
 
 FACT_COLUMNS = list(dict.fromkeys(cust.DIMENSION_COLUMNS + cust.RATE_COLUMNS))
 
 
+def fact_schema(spark: SparkSession, as_of=None) -> StructType:
+    """Columns of the maintained customer facts."""
+    return cust.customer_facts(spark.createDataFrame([], STAGED_TXNS), as_of).select(*FACT_COLUMNS).schema
+
+
 def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landing rows arriving as Parquet files in the folder ``path``, with the landing schema.
 
@@ -65,15 +72,20 @@ class StagingUpsert:
 
     ``customer_facts_root`` maintains the customer dimension with the
     trailing-window default counts at ``as_of``; ``series_root`` the daily
-    spend per channel. Either may be None.
+    spend per channel; ``churn_root`` the churn-risk mart, which needs the
+    customer facts. Any may be None.
     """
 
     def __init__(self, staged_root: str, customer_facts_root: str | None = None, series_root: str | None = None,
-                 as_of=None, fail_on_batch: int | None = None):
+                 as_of=None, fail_on_batch: int | None = None, churn_root: str | None = None, run_ts=None):
+        if churn_root is not None and customer_facts_root is None:
+            raise ValueError("the churn mart is ranked from the customer facts: name a folder for them too")
         self.staged_root = staged_root
         self.facts_root = customer_facts_root
         self.series_root = series_root
+        self.churn_root = churn_root
         self.as_of = as_of
+        self.run_ts = run_ts
         self.fail_on_batch = fail_on_batch
         self.stream = ""
 
@@ -89,13 +101,18 @@ class StagingUpsert:
             raise RuntimeError(f"stopped inside micro-batch {batch_id}")
         held = landing.version_of_load(spark, self.staged_root, load)
         version = held or _committed_version(spark, self.staged_root) + 1
-        before = landing.read_staged(spark, self.staged_root, version - 1)
-        cleaned = staging.clean_transactions(batch)
         if held is None:
-            merged = staging.latest_versions(before.unionByName(cleaned))
-            landing.commit_staged(spark, self.staged_root, merged, version, version, loads=[load])
+            landing.commit_load(spark, self.staged_root, staging.stage_transactions(batch), version, version, loads=[load])
+        self._refresh(spark, version, load)
+        landing.compact_staged(spark, self.staged_root)
+
+    def _refresh(self, spark: SparkSession, version: int, load: str) -> None:
+        """Bring the derived tables to a staged version that added ``load``."""
+        if self.facts_root is None and self.series_root is None:
+            return
+        before = landing.read_staged(spark, self.staged_root, version - 1)
         after = landing.read_staged(spark, self.staged_root, version)
-        ids = cleaned.select("transaction_id").distinct()
+        ids = landing.read_load(spark, self.staged_root, version).select("transaction_id")
         replaced = before.join(ids, "transaction_id", "left_semi")
         winners = after.join(ids, "transaction_id", "left_semi")
         changed = replaced.unionByName(winners)
@@ -111,6 +128,9 @@ class StagingUpsert:
             fresh = series.series_from_transactions(days)
             old = landing.read_committed(spark, self.series_root, fresh.schema, _committed_version(spark, self.series_root) or None)
             self._commit_derived(self.series_root, _swap(old, fresh, touched, ["series_id", "ds"]), load)
+        if self.churn_root is not None and landing.version_of_load(spark, self.churn_root, load) is None:
+            facts = landing.read_committed(spark, self.facts_root, fact_schema(spark, self.as_of))
+            self._commit_derived(self.churn_root, marts.churn_risk(facts, self.as_of, self.run_ts), load)
 
 
 def start_staging_stream(spark: SparkSession, source: str, checkpoint: str, handler: StagingUpsert,

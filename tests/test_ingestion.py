@@ -100,7 +100,7 @@ def test_resume_after_stop_equals_one_run(spark):
     with pytest.raises(RuntimeError, match="inside a commit"):
         jobs.apply_loads(spark, raw, root, loads_per_commit=40, before_commit=crash)
     assert landing.last_commit(spark, root).version == 2
-    assert rows_of_spark(jobs.staged_from_log(spark, root)) != want
+    assert rows_of_spark(landing.read_staged(spark, root)) != want
     out = jobs.apply_loads(spark, raw, root, loads_per_commit=40)
     assert rows_of_spark(out) == want
     again = jobs.apply_loads(spark, raw, root, loads_per_commit=40)
@@ -195,3 +195,35 @@ def test_ingest_with_marts_and_checks(spark):
     report = spark.read.parquet(os.path.join(work, "wh", "quality_report"))
     assert out.rows_loaded == raw.count()
     assert report.count() == tables.dq_rules(spark, sf_dir("sf0.001")).count()
+
+
+def test_merges_write_their_own_rows_until_they_outnumber_the_table(spark):
+    raw = _raw(spark).where("ingested_at is not null")
+    root = os.path.join(_fresh(), "staged")
+    part = F.pmod(F.xxhash64("transaction_id", "amount"), F.lit(8))
+    landing.commit_staged(spark, root, staging.stage_transactions(raw.where(part < 4)), 1, 1)
+    for i in range(4, 8):
+        jobs.merge_into_staged(spark, root, raw.where(part == i))
+        assert rows_of_spark(landing.read_staged(spark, root)) == rows_of_spark(staging.stage_transactions(raw.where(part <= i)))
+    assert os.listdir(os.path.join(root, "data")) == ["version=1"]
+    jobs.merge_into_staged(spark, root, raw)
+    assert len(os.listdir(os.path.join(root, "data"))) == 2
+    assert rows_of_spark(landing.read_staged(spark, root)) == rows_of_spark(staging.stage_transactions(raw))
+    assert rows_of_spark(landing.read_staged(spark, root, 1)) == rows_of_spark(staging.stage_transactions(raw.where(part < 4)))
+
+
+def test_a_refused_relation_keeps_its_published_table(spark):
+    rules = spark.createDataFrame(
+        [(1, "checked_a", "v", "not_null"), (2, "checked_b", "v", "not_null"), (3, "checked_b", "v", "unique")],
+        "rule_id long, relation string, column_name string, check_name string",
+    ).selectExpr("*", "cast(null as array<string>) allowed_values", "cast(null as double) min_value", "cast(null as double) max_value")
+    table = lambda *values: spark.createDataFrame([(v,) for v in values], "v int")
+    publish = lambda a, b: {r.relation: r for r in jobs.publish_checked(spark, {"checked_a": a, "checked_b": b}, rules, _fresh()).collect()}
+    first = publish(table(1, 2), table(None, 5, 5))
+    assert first["checked_a"].published and first["checked_a"].row_count == 2
+    assert not first["checked_b"].published and first["checked_b"].failed_rules == [2, 3] and first["checked_b"].row_count == 3
+    assert not spark.catalog.tableExists("checked_b")
+    second = publish(table(None), table(7))
+    assert second["checked_a"].failed_rules == [1] and second["checked_b"].published
+    assert sorted(r.v for r in spark.table("checked_a").collect()) == [1, 2]
+    assert [r.v for r in spark.table("checked_b").collect()] == [7]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark, sf_dir
 from ledgerline.operators import customers as cust
-from ledgerline.operators import series, staging
-from ledgerline.plans.settings import CLOSE_DATE
+from ledgerline.operators import marts, series, staging
+from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS
 from ledgerline.sources import landing, tables
 from ledgerline.streaming import landing_stream as ls
 
@@ -48,7 +48,8 @@ def stream_input(spark):
 def test_upsert_stream_survives_a_stop(spark, stream_input):
     raw, flat, work = stream_input
     root = os.path.join(work, "run1")
-    h = ls.StagingUpsert(f"{root}/staged", f"{root}/facts", f"{root}/series", as_of=CLOSE_DATE, fail_on_batch=2)
+    h = ls.StagingUpsert(f"{root}/staged", f"{root}/facts", f"{root}/series", as_of=CLOSE_DATE, fail_on_batch=2,
+                        churn_root=f"{root}/churn", run_ts=CLOSE_RUN_TS)
     with pytest.raises(Exception):
         ls.start_staging_stream(spark, flat, f"{root}/checkpoint", h, max_files_per_trigger=2)
     ls.start_staging_stream(spark, flat, f"{root}/checkpoint", h, max_files_per_trigger=2)
@@ -58,6 +59,8 @@ def test_upsert_stream_survives_a_stop(spark, stream_input):
     facts = landing.read_committed(spark, h.facts_root, facts_schema)
     assert rows_of_spark(facts.select(*cust.DIMENSION_COLUMNS)) == rows_of_spark(cust.customer_dimension(staged))
     assert rows_of_spark(facts.select(*cust.RATE_COLUMNS)) == rows_of_spark(cust.default_rates(staged, CLOSE_DATE))
+    churn = marts.churn_risk(cust.customer_dimension(staged), CLOSE_DATE, CLOSE_RUN_TS)
+    assert rows_of_spark(landing.read_committed(spark, h.churn_root, churn.schema)) == rows_of_spark(churn)
     daily = landing.read_committed(spark, h.series_root, "series_id string, ds date, y double, n_txns bigint")
     assert rows_of_spark(daily) == rows_of_spark(series.series_from_transactions(staged))
 
