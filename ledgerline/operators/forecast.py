@@ -132,7 +132,7 @@ def _arima_steps(model: dict, horizon: int) -> np.ndarray:
     return arima.forecast(fit, horizon)
 
 
-def arima_forecast(models: DataFrame, series: DataFrame, horizon: int = 30) -> DataFrame:
+def arima_forecast(models: DataFrame, series: DataFrame, horizon: int = 30, freq: int | str | None = None) -> DataFrame:
     """Point forecasts for steps 1..horizon from fitted models, dated by each series' calendar.
 
     A series without a usable model keeps its rows, with a NULL forecast and
@@ -151,7 +151,7 @@ def arima_forecast(models: DataFrame, series: DataFrame, horizon: int = 30) -> D
 
     ship_library(models.sparkSession)
     steps = models.mapInPandas(run, STEP_SCHEMA)
-    cal = future_calendar(series, horizon)
+    cal = future_calendar(series, horizon, freq)
     out = cal.join(steps, ["series_id", "step"], "left").join(models.select("series_id", "status"), "series_id", "left")
     return out.select("series_id", "step", "ds", F.col("yhat").alias("arima_forecast"), F.coalesce("status", F.lit("no_model")).alias("status"))
 
@@ -172,13 +172,14 @@ def seasonal_fit(series: DataFrame, weekly="auto", yearly="auto", changepoint_pr
     return _spread(series.select("series_id", "ds", "y"), "series_id").groupBy("series_id").applyInPandas(fit, SEASONAL_MODEL_SCHEMA)
 
 
-def seasonal_forecast(models: DataFrame, series: DataFrame, horizon: int = 30, interval_width: float = 0.95) -> DataFrame:
+def seasonal_forecast(models: DataFrame, series: DataFrame, horizon: int = 30, interval_width: float = 0.95,
+                      freq: int | str | None = None) -> DataFrame:
     """Forecasts with intervals at each series' future calendar dates.
 
     A series without a usable model keeps its rows, with NULL forecasts and
     the model's status.
     """
-    cal = future_calendar(series, horizon)
+    cal = future_calendar(series, horizon, freq)
     todo = cal.join(models.where(F.col("status") == "ok"), "series_id")
     schema = T.StructType([T.StructField("series_id", T.StringType()), T.StructField("step", T.IntegerType()),
                            T.StructField("ds", T.DateType()), T.StructField("yhat", T.DoubleType()),
@@ -205,13 +206,21 @@ def check_weights(seasonal_weight: float, arima_weight: float) -> None:
         raise ValueError(f"ensemble weights must sum to 1, got {seasonal_weight} + {arima_weight}")
 
 
-def _fit_both(pdf: pd.DataFrame, horizon: int, order, seasonal_kwargs) -> tuple[np.ndarray, np.ndarray]:
+def _future_days(days: np.ndarray, horizon: int, freq: int | str | None) -> np.ndarray:
+    """Day numbers of steps 1..horizon, as ``future_calendar`` dates them."""
+    steps = np.arange(1, horizon + 1)
+    if freq == "month":
+        last = np.datetime64(int(days.max()), "D").astype("datetime64[M]")
+        return (last + steps).astype("datetime64[D]").astype(float)
+    return days.max() + (freq or _freq_days(days)) * steps
+
+
+def _fit_both(pdf: pd.DataFrame, horizon: int, order, seasonal_kwargs, freq: int | str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Seasonal and ARIMA forecasts for steps 1..horizon from one training frame."""
     pdf = pdf.sort_values("ds")
     days = _days(pdf["ds"])
     y = pdf["y"].to_numpy(dtype=float)
-    freq = _freq_days(days)
-    future = days.max() + freq * np.arange(1, horizon + 1)
+    future = _future_days(days, horizon, freq)
     m = seasonal.fit(days, y, **seasonal_kwargs)
     s_hat = seasonal.predict(m, future)[0] if m is not None else np.full(horizon, np.nan)
     row = _arima_row(None, y, order)
@@ -220,20 +229,23 @@ def _fit_both(pdf: pd.DataFrame, horizon: int, order, seasonal_kwargs) -> tuple[
 
 
 def ensemble_forecast(series: DataFrame, horizon: int = 30, seasonal_weight: float = 0.6, arima_weight: float = 0.4,
-                      arima_order=None, seasonal_kwargs: dict | None = None) -> DataFrame:
-    """Weighted blend of the seasonal and ARIMA forecasts per series and step (intervals dropped)."""
+                      arima_order=None, seasonal_kwargs: dict | None = None, freq: int | str | None = None) -> DataFrame:
+    """Weighted blend of the seasonal and ARIMA forecasts per series and step (intervals dropped).
+
+    ``freq`` is that of ``future_calendar``.
+    """
     check_weights(seasonal_weight, arima_weight)
     kw = dict(seasonal_kwargs or {})
     schema = T.StructType([T.StructField("series_id", T.StringType()), T.StructField("step", T.IntegerType()),
                            T.StructField("seasonal_yhat", T.DoubleType()), T.StructField("arima_yhat", T.DoubleType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        s_hat, a_hat = _fit_both(pdf, horizon, arima_order, kw)
+        s_hat, a_hat = _fit_both(pdf, horizon, arima_order, kw, freq)
         return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "step": np.arange(1, horizon + 1, dtype="int32"),
                              "seasonal_yhat": s_hat, "arima_yhat": a_hat})
 
     steps = _spread(series.select("series_id", "ds", "y"), "series_id").groupBy("series_id").applyInPandas(run, schema)
-    cal = future_calendar(series, horizon)
+    cal = future_calendar(series, horizon, freq)
     blend = F.lit(seasonal_weight) * F.col("seasonal_yhat") + F.lit(arima_weight) * F.col("arima_yhat")
     return cal.join(steps, ["series_id", "step"]).select("series_id", "step", "ds", "seasonal_yhat", "arima_yhat",
                                                          blend.alias("ensemble_yhat"))

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import logistic
 from ledgerline.operators.customers import as_date, as_timestamp, customer_facts
 from ledgerline.operators.ranking import approx_tiles, exact_tiles
 from ledgerline.session import checkpointed
@@ -230,3 +231,28 @@ def churn_label_by_segment(churn: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("ever_churned") == 1).alias("ever_churned_customers"),
     )
+
+
+SCORE_COLUMNS = ["recency_score", "frequency_score", "monetary_score"]
+
+
+def churn_probability(staged: DataFrame, as_of, silent_days: int = 90) -> DataFrame:
+    """Probability of churn per customer, from a logistic model on the RFM scores.
+
+    The model learns from the scores ``silent_days`` before ``as_of`` who had no
+    transaction since. Scores take few values, so it is fitted on a count per
+    combination, at most 125 rows, whatever the number of customers.
+    """
+    rows = checkpointed(staged)
+    end, cutoff = as_date(as_of), F.date_sub(as_date(as_of), silent_days)
+    day = F.col("txn_date")
+
+    def scores(until) -> DataFrame:
+        return rfm_scores(customer_facts(rows.where(day <= until), until), until).select("customer_id", *SCORE_COLUMNS)
+
+    active = rows.where((day > cutoff) & (day <= end)).select("customer_id", F.lit(0).alias("silent")).distinct()
+    labelled = scores(cutoff).join(active, "customer_id", "left")
+    cells = labelled.groupBy(*SCORE_COLUMNS).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("silent").isNull()).alias("silent")).toPandas()
+    intercept, *weights = logistic.fit(cells[SCORE_COLUMNS].to_numpy(float), cells["n"].to_numpy(float), cells["silent"].to_numpy(float)).tolist()
+    log_odds = sum((F.lit(w) * F.col(c) for w, c in zip(weights, SCORE_COLUMNS)), F.lit(intercept))
+    return scores(end).select("*", (1 / (1 + F.exp(-log_odds))).alias("churn_probability"))

@@ -51,18 +51,31 @@ def numbered(series: DataFrame) -> DataFrame:
     return series.withColumn("rn", F.row_number().over(w))
 
 
-def future_calendar(series: DataFrame, horizon: int = 30) -> DataFrame:
+def rate_by_month(staged: DataFrame, key: str = "credit_tier") -> DataFrame:
+    """Defaults per transaction of each month with rows, one series per non-NULL key value."""
+    return (
+        staged.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("series_id"), F.trunc("txn_date", "month").alias("ds"))
+        .agg((F.sum("default_flag") / F.count(F.lit(1))).alias("y"))
+    )
+
+
+def future_calendar(series: DataFrame, horizon: int = 30, freq: int | str | None = None) -> DataFrame:
     """Future dates per series: last date + step * frequency, steps 1..horizon.
 
-    The frequency is g days when every gap between consecutive dates is g,
-    else 1 day (irregular gaps or a single row).
+    ``freq`` is a number of days or ``"month"`` (first days of months). By
+    default it is g days when every gap between consecutive dates is g, else 1
+    day (irregular gaps or a single row).
     """
     w = Window.partitionBy("series_id").orderBy("ds")
     gaps = series.select("series_id", "ds", F.datediff("ds", F.lag("ds").over(w)).alias("gap"))
     per = gaps.groupBy("series_id").agg(
         F.max("ds").alias("last_ds"), F.min("gap").alias("gmin"), F.max("gap").alias("gmax")
     )
-    freq = F.when(F.col("gmin").isNotNull() & (F.col("gmin") == F.col("gmax")), F.col("gmin")).otherwise(F.lit(1))
-    return per.select("series_id", "last_ds", freq.alias("freq_days")).select(
-        "series_id", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "last_ds", "freq_days"
-    ).select("series_id", F.col("step").cast("int").alias("step"), F.date_add("last_ds", F.col("step") * F.col("freq_days")).alias("ds"))
+    days = F.when(F.col("gmin").isNotNull() & (F.col("gmin") == F.col("gmax")), F.col("gmin")).otherwise(F.lit(1))
+    if freq == "month":
+        ds = F.add_months(F.trunc("last_ds", "month"), F.col("step"))
+    else:
+        ds = F.date_add("last_ds", F.col("step") * (days if freq is None else F.lit(freq)))
+    steps = per.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    return steps.select("series_id", F.col("step").cast("int").alias("step"), ds.alias("ds"))

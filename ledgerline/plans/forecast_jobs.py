@@ -155,3 +155,18 @@ def merchant_backtest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest and gate ensemble forecasts of daily spend per merchant category."""
     folds = checkpointed(fc.ensemble_backtest(_merchant_series(spark, data_dir), N_SPLITS, HORIZON))
     return bt.scored_gate(folds, GATE_THRESHOLD)
+
+
+def monthly_default_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate of every credit tier in its next 12 months, from the ensemble over its months.
+
+    A tier that a model cannot be fitted to keeps its rows, without the blend
+    and with status 'insufficient_data'.
+    """
+    months = checkpointed(ser.rate_by_month(staging.stage_transactions(tables.raw_txns(spark, data_dir))))
+    found = fc.ensemble_forecast(months, 12, freq="month").withColumnRenamed("series_id", "credit_tier")
+    sizes = months.groupBy(F.col("series_id").alias("credit_tier")).agg(F.count(F.lit(1)).cast("int").alias("n_months"))
+    finite = {c: F.when(F.abs(c) < float("inf"), F.col(c)) for c in ("seasonal_yhat", "arima_yhat", "ensemble_yhat")}
+    status = F.when(F.col("ensemble_yhat").isNull(), "insufficient_data").otherwise("ok")
+    return found.withColumns(finite).join(sizes, "credit_tier").select(
+        "credit_tier", "step", "n_months", "ds", "seasonal_yhat", "arima_yhat", "ensemble_yhat", status.alias("status"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import customers as cust
-from ledgerline.operators import marts, staging
+from ledgerline.operators import marts, monthly, staging
 from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MID_YEAR_DATE
 from ledgerline.session import checkpointed
 from ledgerline.sources import tables
@@ -106,3 +106,23 @@ def customer_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, the dimension columns and the trailing 90-day default counts at the close."""
     return cust.customer_facts(staged(spark, data_dir), CLOSE_DATE).select(
         *dict.fromkeys(cust.DIMENSION_COLUMNS + cust.RATE_COLUMNS))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative spend and active customers per cohort and month since the first transaction."""
+    return monthly.cohort_lifetime_value(staged(spark, data_dir))
+
+
+def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between default-risk buckets from one month end to the next."""
+    return monthly.risk_migration(staged(spark, data_dir))
+
+
+def ltv_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's lifetime-value segments as they changed from load to load."""
+    return monthly.segment_history(tables.raw_txns(spark, data_dir))
+
+
+def churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability per customer at the close, learned from who fell silent in the last 90 days."""
+    return marts.churn_probability(staged(spark, data_dir), CLOSE_DATE)

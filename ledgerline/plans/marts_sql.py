@@ -191,3 +191,87 @@ CUSTOMER_FACTS_SQL = f"""
 SELECT c.*, r.txns_last_90d, r.defaults_last_90d, r.most_recent_txn_date, r.rolling_90d_default_rate
 FROM ({CUSTOMER_DIMENSION_SQL}) c JOIN ({DEFAULT_RATES_SQL}) r USING (customer_id)
 """
+
+COHORT_LIFETIME_VALUE_SQL = f"""
+WITH staged AS ({STAGED_TRANSACTIONS_SQL}),
+first AS (SELECT customer_id, date_trunc('month', min(txn_date)) AS cohort FROM staged GROUP BY customer_id),
+size AS (SELECT cohort, count(*) AS customers FROM first GROUP BY cohort),
+months AS (
+  SELECT cohort, customers, unnest(generate_series(cohort, (SELECT max(txn_date) FROM staged), INTERVAL 1 MONTH)) AS month FROM size
+),
+spent AS (
+  SELECT cohort, date_trunc('month', txn_date) AS month, count(DISTINCT customer_id) AS active, sum(amount) AS spend
+  FROM staged JOIN first USING (customer_id) GROUP BY ALL
+),
+run AS (
+  SELECT m.cohort, m.month, customers, coalesce(active, 0) AS active, coalesce(spend, 0) AS spend,
+         CAST(sum(coalesce(spend, 0)) OVER (PARTITION BY m.cohort ORDER BY m.month) AS DECIMAL(38,2)) AS total
+  FROM months m LEFT JOIN spent s ON s.cohort = m.cohort AND s.month = m.month
+)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, month) AS INTEGER) AS month_number, customers,
+       active AS active_customers, spend, total AS cumulative_spend,
+       sign(total) * ((2 * CAST(abs(total) * 100 AS HUGEINT) + customers) // (2 * customers)) / 100.0 AS avg_lifetime_value
+FROM run
+"""
+
+RISK_MIGRATION_SQL = f"""
+WITH staged AS ({STAGED_TRANSACTIONS_SQL}),
+ends AS (
+  SELECT last_day(CAST(m AS DATE)) AS month_end
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(txn_date)), max(txn_date), INTERVAL 1 MONTH)) AS m FROM staged)
+),
+seen AS (SELECT month_end, s.* FROM ends JOIN staged s ON txn_date <= month_end),
+counts AS (
+  SELECT month_end, customer_id, count(*) FILTER (WHERE txn_date >= month_end - 90) AS n,
+         coalesce(sum(default_flag) FILTER (WHERE txn_date >= month_end - 90), 0) AS d, sum(default_flag) AS lifetime
+  FROM seen GROUP BY ALL
+),
+tiers AS (
+  SELECT month_end, customer_id, credit_tier,
+         row_number() OVER (PARTITION BY month_end, customer_id ORDER BY count(*) DESC, credit_tier) AS rn
+  FROM seen WHERE credit_tier IS NOT NULL GROUP BY month_end, customer_id, credit_tier
+),
+rates AS (
+  SELECT c.*, credit_tier,
+         CASE WHEN n = 0 THEN 0 ELSE sign(d) * ((2 * abs(d) * 10000 + n) // (2 * n)) / 10000.0 END AS rate
+  FROM counts c LEFT JOIN (FROM tiers WHERE rn = 1) t USING (month_end, customer_id)
+),
+buckets AS (
+  SELECT month_end, customer_id,
+         CASE WHEN rate >= 0.15 OR lifetime >= 5 THEN 'CRITICAL'
+              WHEN rate >= 0.08 OR credit_tier IN ('SUBPRIME', 'DEEP_SUBPRIME') THEN 'HIGH'
+              WHEN rate >= 0.03 THEN 'MEDIUM' ELSE 'LOW' END AS to_bucket
+  FROM rates
+),
+moves AS (SELECT *, lag(to_bucket) OVER (PARTITION BY customer_id ORDER BY month_end) AS from_bucket FROM buckets)
+SELECT month_end, from_bucket, to_bucket, count(*) AS customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY month_end, from_bucket) AS share
+FROM moves GROUP BY month_end, from_bucket, to_bucket
+"""
+
+LTV_SEGMENT_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT *, CAST(ingested_at AS DATE) AS load, row_number() OVER (
+    PARTITION BY CAST(ingested_at AS DATE), transaction_id
+    ORDER BY ingested_at DESC, customer_id DESC NULLS LAST, txn_date DESC NULLS LAST, amount DESC NULLS LAST,
+             merchant_category DESC NULLS LAST, channel DESC NULLS LAST, credit_tier DESC NULLS LAST, default_flag DESC,
+             churn_flag DESC, ltv_segment DESC NULLS LAST) AS rn
+  FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE ingested_at IS NOT NULL
+),
+latest AS (
+  SELECT customer_id, load, ltv_segment, row_number() OVER (
+    PARTITION BY customer_id, load ORDER BY ingested_at DESC, txn_date DESC, transaction_id DESC) AS newest
+  FROM versions WHERE rn = 1
+),
+steps AS (
+  SELECT customer_id, load, ltv_segment, lag(ltv_segment) OVER w AS before, row_number() OVER w AS place
+  FROM latest WHERE newest = 1 WINDOW w AS (PARTITION BY customer_id ORDER BY load)
+),
+opened AS (
+  SELECT *, lead(load) OVER (PARTITION BY customer_id ORDER BY load) AS following
+  FROM steps WHERE place = 1 OR ltv_segment IS DISTINCT FROM before
+)
+SELECT md5(customer_id || '|' || strftime(load, '%Y-%m-%d')) AS surrogate_key, customer_id, ltv_segment, load AS effective_date,
+       coalesce(following, DATE '9999-12-31') AS expiry_date, following IS NULL AS is_current
+FROM opened
+"""

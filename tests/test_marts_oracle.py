@@ -22,6 +22,9 @@ CASES = [
     ("risk_bucket_summary", sql.RISK_BUCKET_SUMMARY_SQL),
     ("churn_label_by_segment", sql.CHURN_LABEL_BY_SEGMENT_SQL),
     ("customer_facts", sql.CUSTOMER_FACTS_SQL),
+    ("cohort_lifetime_value", sql.COHORT_LIFETIME_VALUE_SQL),
+    ("risk_migration", sql.RISK_MIGRATION_SQL),
+    ("ltv_segment_history", sql.LTV_SEGMENT_HISTORY_SQL),
 ]
 
 
