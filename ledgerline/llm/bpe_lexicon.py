@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import list_ends, map_text, slices
-from ledgerline.llm.word_pieces import PieceEncoder, byte_symbols, cut, encode_texts, token_bytes, vocabulary_json
+from ledgerline.llm.word_pieces import LONG_PIECE, PieceEncoder, byte_symbols, cut, encode_texts, token_bytes, vocabulary_json
 from ledgerline.session import checkpointed, ship_library
 
 MIN_SHARE = 1 / 500_000
@@ -214,8 +214,8 @@ def encode_documents(documents: DataFrame, text: str = "text", key: str = "doc_i
     definition = vocabulary_json(vocabulary)
     counts = checkpointed(piece_counts(documents, text))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    # At most 1 / min_share pieces can be this frequent, whatever the corpus.
-    words = [r.piece for r in counts.where(F.col("n") >= min_share * total).select("piece").collect()]
+    # At most 1 / min_share pieces can be this frequent, whatever the corpus, and none is long.
+    words = [r.piece for r in counts.where((F.col("n") >= min_share * total) & (F.octet_length("piece") <= LONG_PIECE)).select("piece").collect()]
     ids = Merger(definition).encode(pa.array(words, pa.string())).to_pylist()
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="ledgerline-lexicon-"), name)

@@ -163,7 +163,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", texts_pe
     """Fit and calibrate on a bounded sample: about ``texts_per_language`` texts of each label, chosen
     by a hash of the text, and their first ``TRAINING_CHARS`` characters.
 
-    Rows without text or label are left out. One text in eight is kept out of
+    Rows without text or label are left out, and copies of a text count once, so
+    that the sample stays bounded whatever repeats. One text in eight is kept out of
     the counts and sets the rejection threshold of its language.
     """
     spark = labelled.sparkSession
@@ -175,7 +176,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", texts_pe
         raise ValueError("no labelled texts to learn languages from")
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1_000_000.0)
-    chosen = rows.where(draw < share[F.col("label")]).select(F.substring("text", 1, TRAINING_CHARS).alias("text"), "label", (F.pmod(F.crc32("text"), F.lit(8)) == 0).alias("kept_out"))
+    chosen = rows.where(draw < share[F.col("label")]).select(F.substring("text", 1, TRAINING_CHARS).alias("text"), "label", (F.pmod(F.crc32("text"), F.lit(8)) == 0).alias("kept_out")).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
