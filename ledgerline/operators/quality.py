@@ -1,7 +1,7 @@
 """Declared data checks as distributed aggregates.
 
 Row-level checks (not_null, accepted_values, between) of one relation run as
-one scan and one global aggregate; each uniqueness check is one grouped count.
+one scan and one global aggregate; each uniqueness check is one count grouped by its column.
 Failures are counted in rows. Rules come from the declared checks table, a
 small fixed table, so it is read into the driver to build the expressions.
 """
@@ -128,43 +128,27 @@ def landing_constraint_violations(raw: DataFrame) -> DataFrame:
     return raw.select("transaction_id", F.explode(found).alias("v")).select("transaction_id", "v.rule", "v.value")
 
 
-def _relation_counts(df: DataFrame, rules: list) -> DataFrame | None:
-    """Failure counts of one relation's rules, as (rule_id, failures) rows.
+def _relation_counts(df: DataFrame, rules: list) -> list[DataFrame]:
+    """Failure counts of one relation's rules, as tables of (rule_id, failures).
 
-    Row-level rules are counted while the rows are grouped on the column of
-    the relation's uniqueness rule (if any), so one shuffle, with map-side
-    partial counts, serves every rule of the relation.
+    All row-level rules share one global aggregate. A uniqueness rule shuffles
+    its own column and nothing else.
     """
-    row_level = [r for r in rules if r.check_name in ("not_null", "accepted_values", "between") and r.column_name in df.columns]
-    unique = [r for r in rules if r.check_name == "unique" and r.column_name in df.columns]
-    fails = {f"f{r.rule_id}": failing(r.check_name, F.col(r.column_name), r.allowed_values, r.min_value, r.max_value) for r in row_level}
-    items = []
-    if unique:
-        first, *others = unique
-        key = F.col(first.column_name)
-        grouped = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(n) for n, c in fails.items()])
-        dup = F.col("_key").isNotNull() & (F.col("_n") > 1)
-        totals = grouped.agg(
-            F.coalesce(F.sum(F.when(dup, F.col("_n"))), F.lit(0)).alias(f"f{first.rule_id}"),
-            *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in fails],
-        )
-        items.append(first)
-        for r in others:
-            extra = (
-                df.where(F.col(r.column_name).isNotNull()).groupBy(r.column_name).agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias(f"f{r.rule_id}"))
-            )
-            totals = totals.unionByName(extra, allowMissingColumns=True)
-            items.append(r)
-        if others:
-            totals = totals.agg(*[F.max(c).alias(c) for c in totals.columns])
-    elif fails:
-        totals = df.agg(*[F.count_if(c).alias(n) for n, c in fails.items()])
-    else:
-        return None
-    items += row_level
-    cells = [F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"), F.col(f"f{r.rule_id}").cast("long").alias("failures")) for r in items]
-    return totals.select(F.explode(F.array(*cells)).alias("e")).select("e.*")
+    known = [r for r in rules if r.column_name in df.columns]
+    row_level = [r for r in known if r.check_name != "unique"]
+    parts = []
+    if row_level:
+        totals = df.agg(*[
+            F.count_if(failing(r.check_name, F.col(r.column_name), r.allowed_values, r.min_value, r.max_value)).alias(f"f{r.rule_id}")
+            for r in row_level
+        ])
+        cells = [F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"), F.col(f"f{r.rule_id}").alias("failures")) for r in row_level]
+        parts.append(totals.select(F.explode(F.array(*cells)).alias("e")).select("e.*"))
+    for r in known:
+        if r.check_name == "unique":
+            repeated = F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")
+            parts.append(unique_check(df, r.column_name).agg(repeated).select(F.lit(r.rule_id).cast("long").alias("rule_id"), "failures"))
+    return parts
 
 
 def quality_report(rules: DataFrame, relations: dict[str, DataFrame]) -> DataFrame:
@@ -179,9 +163,7 @@ def quality_report(rules: DataFrame, relations: dict[str, DataFrame]) -> DataFra
         df = relations.get(relation)
         if df is None:
             continue
-        counted = _relation_counts(df, [r for r in all_rules if r.relation == relation])
-        if counted is not None:
-            parts.append(counted)
+        parts += _relation_counts(df, [r for r in all_rules if r.relation == relation])
     if parts:
         counts = parts[0]
         for p in parts[1:]:

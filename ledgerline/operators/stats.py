@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.distributions import chi2_sf, exact_u_p, normal_two_sided
 from ledgerline.operators.ranking import running_sums
-from ledgerline.session import ship_library
+from ledgerline.session import checkpointed, ship_library
 
 EXACT_U_MAX_GROUP = 8
 
@@ -36,9 +36,15 @@ def _valid(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c.cast("double"))
 
 
-def _cells(df: DataFrame, a: str, b: str, by: list[str]) -> DataFrame:
+def _rows(weight: str | None, counted: Column | None = None) -> Column:
+    """Number of rows (that ``counted`` holds for); with ``weight`` a row stands for so many."""
+    one = F.lit(1) if weight is None else F.col(weight)
+    return F.sum(one if counted is None else F.when(counted, one).otherwise(0))
+
+
+def _cells(df: DataFrame, a: str, b: str, by: list[str], weight: str | None = None) -> DataFrame:
     kept = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    cells = kept.groupBy(*by, F.col(a).alias("row_value"), F.col(b).alias("col_value")).agg(F.count(F.lit(1)).alias("observed"))
+    cells = kept.groupBy(*by, F.col(a).alias("row_value"), F.col(b).alias("col_value")).agg(_rows(weight).alias("observed"))
     rows = cells.groupBy(*by, "row_value").agg(F.sum("observed").alias("row_total"))
     cols = cells.groupBy(*by, "col_value").agg(F.sum("observed").alias("col_total"))
     n = cells.groupBy(*by).agg(F.sum("observed").alias("n"))
@@ -65,15 +71,18 @@ def contingency(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFr
     return _cells(keyed, a, b, keys).drop(_ALL)
 
 
-def chi_square_table(df: DataFrame, a: str, b: str, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
+def chi_square_table(
+    df: DataFrame, a: str, b: str, by: Sequence[str] = (), alpha: float = 0.05, weight: str | None = None
+) -> DataFrame:
     """Chi-square test of independence of a and b per key, with Cramer's V.
 
     dof = (r - 1)(k - 1); for dof 1 Yates' correction replaces |O - E| by
     max(|O - E| - 0.5, 0). dof 0 gives statistic 0, p 1 and V NULL. Values are
-    unrounded; see ``round_chi_square``.
+    unrounded; see ``round_chi_square``. ``weight`` names a column that says how
+    many rows each row stands for.
     """
     by, df = _with_key(df, by)
-    cells = _cells(df, a, b, by)
+    cells = _cells(df, a, b, by, weight)
     dims = cells.groupBy(*by).agg(
         F.count_distinct("row_value").alias("r"),
         F.count_distinct("col_value").alias("k"),
@@ -118,17 +127,18 @@ def chi_square(df: DataFrame, col_categorical: str, col_binary: str, alpha: floa
     )
 
 
-def _value_counts(df: DataFrame, value: str, group: str, groups: Sequence[int], by: Sequence[str]) -> DataFrame:
+def _value_counts(df: DataFrame, value: str, group: str, groups: Sequence[int], by: Sequence[str], weight: str | None = None) -> DataFrame:
     g0, g1 = groups
     kept = df.where(_valid(F.col(value)) & F.col(group).isin([g0, g1]))
     return kept.groupBy(*by, F.col(value).cast("double").alias("v")).agg(
-        F.count_if(F.col(group) == g0).alias("c0"),
-        F.count_if(F.col(group) == g1).alias("c1"),
+        _rows(weight, F.col(group) == g0).alias("c0"),
+        _rows(weight, F.col(group) == g1).alias("c1"),
     )
 
 
 def mann_whitney_table(
-    df: DataFrame, value: str, group: str, groups: Sequence[int] = (0, 1), by: Sequence[str] = (), alpha: float = 0.05
+    df: DataFrame, value: str, group: str, groups: Sequence[int] = (0, 1), by: Sequence[str] = (), alpha: float = 0.05,
+    weight: str | None = None,
 ) -> DataFrame:
     """Two-sided Mann-Whitney U of ``value`` between two groups, per key.
 
@@ -137,10 +147,11 @@ def mann_whitney_table(
     mid-ranks. p is exact without ties when a group has at most 8 rows, else
     the tie-corrected normal approximation with continuity correction.
     status is 'empty' (and the test values NULL) when a group has no rows.
+    ``weight`` names a column that says how many rows each row stands for.
     """
     by = list(by)
     ship_library(df.sparkSession)
-    vc = _value_counts(df, value, group, groups, by)
+    vc = _value_counts(df, value, group, groups, by, weight)
     ranked = running_sums(vc, ["v"], ["c1"], by)
     per = ranked.groupBy(*by).agg(
         F.sum("c0").cast("long").alias("n0"),
@@ -255,34 +266,39 @@ BATTERY_COLUMNS = ["test_id", "statistic", "p_value", "effect", "dof", "is_signi
 def statistics_battery(df: DataFrame, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
     """Run the five standard tests, per key; a test that cannot run is 'failed'.
 
-    The three column pairs of the chi-square tests are unpivoted into one long
-    table and tested in one keyed job, and likewise the two U tests, so the
-    input is aggregated twice rather than five times. Keys are those present
+    Rows are first reduced to a count per combination of the columns tested.
+    These counts are unpivoted into one long table for the three chi-square
+    tests and one for the two U tests, each tested in one keyed job, so no row
+    of the input is ever copied. Keys are those present
     in the input; a (key, test) pair without a result (no usable rows, an
     empty group) gets status 'failed' and NULL values.
     """
     by = list(by)
     keys = [*by, "test_id"]
-    chi_long = df.select(*by, F.explode(F.array(*[
+    columns = {c: None for pair in BATTERY_CHI_SQUARE for c in pair}
+    combinations = checkpointed(df.groupBy(*by, *columns).agg(F.count(F.lit(1)).alias("n_rows")))
+    columns = {c: None for pair in BATTERY_MANN_WHITNEY for c in pair}
+    values = df.groupBy(*by, *columns).agg(F.count(F.lit(1)).alias("n_rows"))
+    chi_long = combinations.select(*by, "n_rows", F.explode(F.array(*[
         F.struct(F.lit(f"chi_square:{a}:{b}").alias("test_id"), F.col(a).cast("string").alias("a"), F.col(b).cast("long").alias("b"))
         for a, b in BATTERY_CHI_SQUARE
-    ])).alias("t")).select(*by, "t.*")
-    chi = round_chi_square(chi_square_table(chi_long, "a", "b", keys, alpha)).select(
+    ])).alias("t")).select(*by, "n_rows", "t.*")
+    chi = round_chi_square(chi_square_table(chi_long, "a", "b", keys, alpha, "n_rows")).select(
         *keys, F.col("chi2_stat").alias("statistic"), "p_value", F.col("cramers_v").alias("effect"), "dof",
         "is_significant", F.when(F.col("n") > 0, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
     )
-    mw_long = df.select(*by, F.explode(F.array(*[
+    mw_long = values.select(*by, "n_rows", F.explode(F.array(*[
         F.struct(F.lit(f"mann_whitney:{v}:{g}").alias("test_id"), F.col(v).cast("double").alias("v"), F.col(g).cast("long").alias("g"))
         for v, g in BATTERY_MANN_WHITNEY
-    ])).alias("t")).select(*by, "t.*")
-    mw = round_mann_whitney(mann_whitney_table(mw_long, "v", "g", (0, 1), keys, alpha)).where(F.col("status") == "ok").select(
+    ])).alias("t")).select(*by, "n_rows", "t.*")
+    mw = round_mann_whitney(mann_whitney_table(mw_long, "v", "g", (0, 1), keys, alpha, "n_rows")).where(F.col("status") == "ok").select(
         *keys, F.col("U_statistic").alias("statistic"), "p_value", F.col("rank_biserial_r").alias("effect"),
         F.lit(None).cast("int").alias("dof"), "is_significant", F.lit("ok").alias("status"),
     )
     results = chi.unionByName(mw)
     ids = [f"chi_square:{a}:{b}" for a, b in BATTERY_CHI_SQUARE] + [f"mann_whitney:{v}:{g}" for v, g in BATTERY_MANN_WHITNEY]
     tests = F.explode(F.array(*[F.lit(i) for i in ids])).alias("test_id")
-    grid = df.select(*by).distinct().select(*by, tests) if by else df.sparkSession.range(1).select(tests)
+    grid = combinations.select(*by).distinct().select(*by, tests) if by else df.sparkSession.range(1).select(tests)
     out = grid.join(results, keys, "left")
     return out.select(
         *by, "test_id", "statistic", "p_value", "effect", "dof", "is_significant",

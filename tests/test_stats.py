@@ -156,3 +156,19 @@ def test_exact_tiles_with_small_samples(spark):
     got = {r.id: r.t for r in ranking.exact_tiles(df, ["x", "m", "id"], 5, "t", sample_rows=100).collect()}
     want = {r.id: r.t for r in df.select("id", F.expr("ntile(5) over (order by x, m, id)").alias("t")).collect()}
     assert got == want
+
+
+def test_battery_statistics_worked_out_by_hand(spark):
+    # Made-up rows. Tables of 10, 20, 20 and 10 rows: each cell is 5 off its expected 15, so with Yates' correction
+    # chi-square is 4 * 4.5^2 / 15 = 5.4 and V is sqrt(5.4 / 60) = 0.3. Every amount of flag 0 is below those of flag 1.
+    rows = [(c, "web", c, flag, flag, 1.0 + flag) for c, flag, n in (("a", 0, 10), ("a", 1, 20), ("b", 0, 20), ("b", 1, 10)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "merchant_category string, channel string, ltv_segment string, default_flag int, churn_flag int, amount double")
+    got = {r.test_id: r for r in stats.statistics_battery(df).collect()}
+    for name in ("chi_square:merchant_category:default_flag", "chi_square:ltv_segment:default_flag"):
+        r = got[name]
+        assert (r.statistic, r.p_value, r.effect, r.dof, r.is_significant, r.status) == (5.4, 0.020137, 0.3, 1, True, "ok")
+    r = got["chi_square:channel:churn_flag"]
+    assert (r.statistic, r.p_value, r.effect, r.dof, r.is_significant) == (0.0, 1.0, None, 0, False)
+    for name in ("mann_whitney:amount:default_flag", "mann_whitney:amount:churn_flag"):
+        r = got[name]
+        assert (r.statistic, r.effect, r.dof, r.is_significant, r.status) == (0.0, 1.0, None, True, "ok")
