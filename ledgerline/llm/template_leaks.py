@@ -4,6 +4,8 @@ Words become a template: numbers, units and names turn into typed placeholders.
 Windows of five template words are joined by hash between documents and
 benchmark items. A document that has most of an item's windows holds the item,
 provided that each value of the item was replaced by one and the same value.
+Windows of the plain words in lower case are joined as well, since a copy in
+other case has other names.
 """
 
 from __future__ import annotations
@@ -34,11 +36,11 @@ UNITS = (
 ).split()
 
 
-def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.StringArray, np.ndarray]:
+def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.StringArray, np.ndarray]:
     """The template words of all texts in a row.
 
-    Returns each text's bounds, a code per word, whether it is a placeholder,
-    the distinct words, and the distinct word at each place. A capital makes a
+    Returns each text's bounds, a code per template word and per plain word,
+    whether it is a placeholder, the distinct words, and the distinct word at each place. A capital makes a
     word a name unless a sentence begins there. Words of punctuation alone are
     left out.
     """
@@ -52,45 +54,56 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.St
     capital = flag(pc.match_substring_regex(core, r"^\p{Lu}")) & ~unit & ~number
     ends_sentence = flag(pc.match_substring_regex(raw, r"[.!?:][^\p{L}\p{N}]*$"))
     code = np.fromiter((xxhash.xxh64_intdigest(w) for w in lower.to_pylist()), np.uint64, len(lower))
-    code = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), code))
+    typed = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), code))
     ends = list_ends(lists)
     begins = np.append(True, ends_sentence[index[:-1]])[: len(index)]
     begins[ends[:-1][np.diff(ends) > 0]] = True
     name = capital[index] & ~begins
     keep = flag(pc.greater(pc.binary_length(core), 0))[index]
-    codes = np.where(name, np.uint64(3), code[index])[keep]
-    return np.append(0, np.cumsum(keep))[ends], codes, name[keep] | (number | unit)[index[keep]], lower, index[keep]
+    codes = np.where(name, np.uint64(3), typed[index])[keep]
+    return np.append(0, np.cumsum(keep))[ends], codes, code[index][keep], name[keep] | (number | unit)[index[keep]], lower, index[keep]
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """Text, place and hash of every window with enough literal words, in arrays that run in parallel."""
-    ends, codes, slot, words, index = template(texts)
-    n = max(0, len(codes) - WINDOW_WORDS + 1)
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends))
-    mixed, slots = np.zeros(n, np.uint64), np.zeros(n, np.int64)
+def _mixed(codes: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """Hash of the window that begins at each of the first ``n`` words."""
+    mixed = np.full(n, seed, np.uint64)
     for k in range(WINDOW_WORDS if n else 0):
         mixed = (mixed ^ codes[k : n + k]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-        slots += slot[k : n + k]
-    whole = (owner[:n] == owner[WINDOW_WORDS - 1 :][:n]) & (WINDOW_WORDS - slots >= LITERAL_WORDS)
-    at = np.flatnonzero(whole)
-    return owner[at], at - ends[owner[at]], mixed[at], at, (slot, words, index)
+    return mixed
+
+
+def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple]:
+    """Text, place, hash and kind of every window, in arrays that run in parallel.
+
+    Windows of template words, which need enough literal ones, come before those of plain words.
+    """
+    ends, codes, plain, slot, words, index = template(texts)
+    n = max(0, len(codes) - WINDOW_WORDS + 1)
+    owner = np.repeat(np.arange(len(texts)), np.diff(ends))
+    whole = owner[:n] == owner[WINDOW_WORDS - 1 :][:n]
+    slots = np.append(0, np.cumsum(slot))
+    literal = WINDOW_WORDS - (slots[WINDOW_WORDS:][:n] - slots[:n]) >= LITERAL_WORDS
+    typed, every = np.flatnonzero(whole & literal), np.flatnonzero(whole)
+    at = np.append(typed, every)
+    mixed = np.append(_mixed(codes, n, 0)[typed], _mixed(plain, n, 1)[every])
+    return owner[at], at - ends[owner[at]], mixed, at, np.arange(len(at)) >= len(typed), (slot, words, index)
 
 
 def _window_rows(part: pa.RecordBatch, text: str, key: str, wanted: np.ndarray | None) -> pa.RecordBatch:
-    owner, place, mixed, at, (slot, words, index) = windows(part.column(text))
+    owner, place, mixed, at, plain, (slot, words, index) = windows(part.column(text))
     if wanted is not None:
         bit = (mixed % np.uint64(FILTER_BITS)).astype(np.int64)
         ok = (wanted[bit >> 3] >> (bit & 7)) & 1 == 1
-        owner, place, mixed, at = owner[ok], place[ok], mixed[ok], at[ok]
+        owner, place, mixed, at, plain = owner[ok], place[ok], mixed[ok], at[ok], plain[ok]
     names = words.to_pylist() if len(at) else []
-    values = [[names[index[i]] for i in range(a, a + WINDOW_WORDS) if slot[i]] for a in at.tolist()]
-    columns = [part.column(key).take(pa.array(owner)), pa.array(place), pa.array(mixed.view(np.int64)), pa.array(values, pa.list_(pa.string()))]
-    return pa.RecordBatch.from_arrays(columns, ["key", "place", "hash", "slots"])
+    values = [[] if same else [names[index[i]] for i in range(a, a + WINDOW_WORDS) if slot[i]] for a, same in zip(at.tolist(), plain.tolist())]
+    columns = [part.column(key).take(pa.array(owner)), pa.array(place), pa.array(mixed.view(np.int64)), pa.array(plain), pa.array(values, pa.list_(pa.string()))]
+    return pa.RecordBatch.from_arrays(columns, ["key", "place", "hash", "plain", "slots"])
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id", item: str = "item_id", item_text: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
-    """Documents that hold a benchmark item, also with other numbers, units or names.
+    """Documents that hold a benchmark item, in any case or with other numbers, units or names.
 
     One row per ``key`` and ``item`` with ``share``, the part of the item's
     windows found, and ``consistency``, the part of the item's values that were
@@ -104,14 +117,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
     """
     ship_library(documents.sparkSession)
     kinds = [frame.schema[name].dataType.simpleString() for frame, name in ((documents, key), (benchmark, item))]
-    schema = "key {}, place long, hash long, slots array<string>"
+    schema = "key {}, place long, hash long, plain boolean, slots array<string>"
 
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, item_text):
             yield _window_rows(part, item_text, item, None)
 
     items = benchmark.select(item, item_text).mapInArrow(of_items, schema.format(kinds[1]))
-    items = items.select(F.col("key").alias("item"), F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"))
+    items = items.select(F.col("key").alias("item"), F.col("place").alias("item_place"), "hash", "plain", F.col("slots").alias("item_slots"))
     # Hashes are unsigned: pmod of the signed value is the same, as the filter's size divides 2^64.
     bits = items.select(F.pmod("hash", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()
     wanted = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -123,13 +136,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
         for part in slices(batches, text):
             yield _window_rows(part, text, key, shared.value)
 
-    found = checkpointed(documents.select(key, text).mapInArrow(of_documents, schema.format(kinds[0])).join(items, "hash"))
-    sizes = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
-    shares = found.groupBy("key", "item").agg(F.countDistinct("item_place").alias("n")).join(sizes, "item").where(F.col("n") >= min_share * F.col("windows"))
-    shares = shares.select("key", "item", (F.col("n") / F.col("windows")).alias("share"))
-    pairs = found.select("key", "item", F.explode(F.arrays_zip("item_slots", "slots")).alias("pair")).groupBy("key", "item", "pair").agg(F.count("*").alias("n"))
-    values = pairs.groupBy("key", "item", "pair.item_slots").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
-    consistent = values.groupBy("key", "item").agg((F.sum("most") / F.sum("all")).alias("consistency"))
-    same = shares["key"].eqNullSafe(consistent["key"]) & shares["item"].eqNullSafe(consistent["item"])
-    judged = shares.join(consistent, same, "left").select(shares["key"].alias(key), shares["item"].alias(item), "share", F.coalesce("consistency", F.lit(1.0)).alias("consistency"))
-    return judged.where(F.col("consistency") >= min_share)
+    found = checkpointed(documents.select(key, text).mapInArrow(of_documents, schema.format(kinds[0])).join(items, ["hash", "plain"]))
+    sizes = items.groupBy("item", "plain").agg(F.countDistinct("item_place").alias("windows"))
+    # Structs are equal also where their fields are null.
+    found = found.withColumn("spot", F.struct("key", "item", "plain"))
+    shares = found.groupBy("spot", "item", "plain").agg(F.countDistinct("item_place").alias("n")).join(sizes, ["item", "plain"]).where(F.col("n") >= min_share * F.col("windows"))
+    pairs = found.select("spot", F.explode(F.arrays_zip("item_slots", "slots")).alias("pair")).groupBy("spot", "pair").agg(F.count("*").alias("n"))
+    values = pairs.groupBy("spot", "pair.item_slots").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
+    consistent = values.groupBy("spot").agg((F.sum("most") / F.sum("all")).alias("consistency"))
+    judged = shares.join(consistent, "spot", "left").select("spot", (F.col("n") / F.col("windows")).alias("share"), F.coalesce("consistency", F.lit(1.0)).alias("consistency"))
+    best = judged.where(F.col("consistency") >= min_share).groupBy("spot.key", "spot.item").agg(F.max(F.struct("share", "consistency")).alias("best"))
+    return best.select(F.col("key").alias(key), F.col("item").alias(item), "best.share", "best.consistency")

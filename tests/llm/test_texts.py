@@ -152,7 +152,7 @@ def test_leaks_with_exchanged_values(spark, odd_documents):
     ]
     benchmark = spark.createDataFrame([(1, question), (2, other), (3, None), (4, "too short")], "item_id long, text string")
     found = template_leaks.find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found if r.doc_id != 3} == {(1, 1), (2, 1), (6, 2)}
+    assert {(r.doc_id, r.item_id) for r in found if r.doc_id != 3} == {(1, 1), (2, 1), (5, 2), (6, 2)}
     assert template_leaks.find_leaks(odd_documents, benchmark).count() == 0
     assert template_leaks.find_leaks(odd_documents, benchmark.where("false")).count() == 0
 
