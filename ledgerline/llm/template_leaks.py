@@ -2,8 +2,9 @@
 
 Words become a template: numbers, units and names turn into typed placeholders.
 Windows of five template words are joined by hash between documents and
-benchmark items. A document that has most of an item's windows holds the item,
-provided that each value of the item was replaced by one and the same value.
+benchmark items. A document that has most of an item's windows in one place
+holds the item, provided that each value of the item was replaced there by one
+and the same value.
 Windows of the plain words in lower case are joined as well, since a copy in
 other case has other names.
 """
@@ -98,8 +99,8 @@ def _window_rows(part: pa.RecordBatch, text: str, key: str, wanted: np.ndarray |
         owner, place, mixed, at, plain = owner[ok], place[ok], mixed[ok], at[ok], plain[ok]
     names = words.to_pylist() if len(at) else []
     values = [[] if same else [names[index[i]] for i in range(a, a + WINDOW_WORDS) if slot[i]] for a, same in zip(at.tolist(), plain.tolist())]
-    columns = [part.column(key).take(pa.array(owner)), pa.array(place), pa.array(mixed.view(np.int64)), pa.array(plain), pa.array(values, pa.list_(pa.string()))]
-    return pa.RecordBatch.from_arrays(columns, ["key", "place", "hash", "plain", "slots"])
+    columns = [part.column(key).take(pa.array(owner)), part.column("row").take(pa.array(owner)), pa.array(place), pa.array(mixed.view(np.int64)), pa.array(plain), pa.array(values, pa.list_(pa.string()))]
+    return pa.RecordBatch.from_arrays(columns, ["key", "row", "place", "hash", "plain", "slots"])
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id", item: str = "item_id", item_text: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
@@ -108,6 +109,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
     One row per ``key`` and ``item`` with ``share``, the part of the item's
     windows found, and ``consistency``, the part of the item's values that were
     replaced consistently (1 without any); both are at least ``min_share``.
+    Each occurrence is judged by itself, so other versions of the item nearby do
+    not matter; an item cut up by other text is judged by all its pieces together.
     Null texts hold nothing. Items with fewer than five words have no window
     and are never found. Rows equal in key count as one document.
 
@@ -117,13 +120,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
     """
     ship_library(documents.sparkSession)
     kinds = [frame.schema[name].dataType.simpleString() for frame, name in ((documents, key), (benchmark, item))]
-    schema = "key {}, place long, hash long, plain boolean, slots array<string>"
+    schema = "key {}, row long, place long, hash long, plain boolean, slots array<string>"
 
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, item_text):
             yield _window_rows(part, item_text, item, None)
 
-    items = benchmark.select(item, item_text).mapInArrow(of_items, schema.format(kinds[1]))
+    row = F.monotonically_increasing_id().alias("row")
+    items = benchmark.select(item, item_text, row).mapInArrow(of_items, schema.format(kinds[1]))
     items = items.select(F.col("key").alias("item"), F.col("place").alias("item_place"), "hash", "plain", F.col("slots").alias("item_slots"))
     # Hashes are unsigned: pmod of the signed value is the same, as the filter's size divides 2^64.
     bits = items.select(F.pmod("hash", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()
@@ -136,11 +140,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
         for part in slices(batches, text):
             yield _window_rows(part, text, key, shared.value)
 
-    found = checkpointed(documents.select(key, text).mapInArrow(of_documents, schema.format(kinds[0])).join(items, ["hash", "plain"]))
-    sizes = items.groupBy("item", "plain").agg(F.countDistinct("item_place").alias("windows"))
+    found = checkpointed(documents.select(key, text, row).mapInArrow(of_documents, schema.format(kinds[0])).join(items, ["hash", "plain"]))
+    sizes = items.groupBy("item", "plain").agg(F.countDistinct("item_place").alias("windows"), F.max("item_place").alias("last"))
+    # An occurrence begins where the item would. Added or missing words shift its windows, by up to a
+    # quarter of the item within one spot; spots overlap by half. The spot without a row is the whole document.
     # Structs are equal also where their fields are null.
-    found = found.withColumn("spot", F.struct("key", "item", "plain"))
-    shares = found.groupBy("spot", "item", "plain").agg(F.countDistinct("item_place").alias("n")).join(sizes, ["item", "plain"]).where(F.col("n") >= min_share * F.col("windows"))
+    step = F.floor((F.col("last") + WINDOW_WORDS) / 4)
+    begin = F.floor((F.col("place") - F.col("item_place")) / step)
+    spot = lambda row, begin: F.struct("key", "item", "plain", row.cast("long").alias("row"), begin.cast("long").alias("begin"))
+    spots = F.array(spot(F.col("row"), begin), spot(F.col("row"), begin - 1), spot(F.lit(None), F.lit(None)))
+    found = found.join(sizes.select("item", "plain", "last"), ["item", "plain"]).withColumn("spot", F.explode(spots))
+    shares = found.groupBy("spot", "item", "plain").agg(F.countDistinct("item_place").alias("n")).join(sizes.drop("last"), ["item", "plain"]).where(F.col("n") >= min_share * F.col("windows"))
     pairs = found.select("spot", F.explode(F.arrays_zip("item_slots", "slots")).alias("pair")).groupBy("spot", "pair").agg(F.count("*").alias("n"))
     values = pairs.groupBy("spot", "pair.item_slots").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
     consistent = values.groupBy("spot").agg((F.sum("most") / F.sum("all")).alias("consistency"))

@@ -157,6 +157,18 @@ def test_leaks_with_exchanged_values(spark, odd_documents):
     assert template_leaks.find_leaks(odd_documents, benchmark.where("false")).count() == 0
 
 
+def test_leaks_beside_other_versions_of_the_item(spark):
+    question = "A train leaves the station at 9 and travels 60 km to reach Paris before 11 while Anna waits 14 minutes there."
+    versions = [question]
+    for i in range(3):  # made-up worksheet: the same question with other values
+        versions.append(question.replace("9", f"{i}1").replace("60", f"7{i}").replace("Paris", ["Rome", "Oslo", "Bonn"][i]).replace("14", f"3{i}").replace("Anna", ["Tom", "Eve", "Ida"][i]))
+    words = question.split()
+    cut = " ".join([*words[:11], *["other"] * 30, *words[6:]])
+    documents = spark.createDataFrame([(1, " ".join(versions)), (2, " ".join(versions[::-1])), (3, cut), (4, " ".join(versions[1:])), (None, question), (None, versions[1])], "doc_id long, text string")
+    found = template_leaks.find_leaks(documents, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.share, r.consistency) for r in found) == [(i, 1.0, 1.0) for i in range(5)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(edges.union(spark.createDataFrame([(100, 101)], "a long, b long")))
