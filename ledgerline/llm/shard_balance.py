@@ -1,8 +1,9 @@
 """Sharding by balanced label propagation.
 
-Documents start in hashed shards and move, round by round, towards the shard
-where most of their linked documents are, as far as shard quotas allow. A last
-step makes the shards equal to within one row: unlinked documents move first.
+Large groups of linked documents are placed first, whole if a shard has room.
+The other documents start in hashed shards and move, round by round, towards the
+shard where most of their linked documents are, as far as shard quotas allow. A
+last step makes the shards equal to within one row: unlinked documents move first.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from ledgerline.session import checkpointed
 SHARDS = 40
 SLACK = 0.25
 MAX_ROUNDS = 8
+# Groups placed one by one; any further one is smaller than this part of all documents.
+PLACED_FIRST = 10_000
 
 
 def _loads(placed: DataFrame, shards: int, column: str = "shard") -> list[int]:
@@ -29,20 +32,59 @@ def _by_shard(column: str, values: list) -> F.Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), F.col(column) + 1)
 
 
+def _quotas(rows: int, shards: int) -> list[int]:
+    least, more = divmod(rows, shards)
+    return [least + (s < more) for s in range(shards)]
+
+
+def _pack(groups: list[tuple[int, int]], rooms: list[int]) -> list[tuple[int, int, int, int]]:
+    """Hub, first and end member, and shard of each group's parts; ``rooms`` keeps what is left.
+
+    A group goes to the fullest shard that can hold it; one that fits nowhere fills the emptiest shards.
+    """
+    places = []
+    for hub, size in groups:
+        at = 0
+        while at < size:
+            fits = [s for s, room in enumerate(rooms) if room >= size - at]
+            shard = min(fits, key=rooms.__getitem__) if fits else max(range(len(rooms)), key=rooms.__getitem__)
+            n = min(rooms[shard], size - at)
+            places.append((hub, at, at + n, shard))
+            rooms[shard] -= n
+            at += n
+    return places
+
+
 def propagate(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Add ``shard`` and ``tied`` (a linked document is in the same shard) to ``nodes``.
+    """Add ``shard``, ``tied`` (a linked document is in the same shard) and ``fixed`` (its group was placed first) to ``nodes``.
 
     ``nodes`` has a unique ``node``; ``links`` has ``node`` and ``hub``, and
-    documents with a hub in common are linked. A hub too large for one shard is
-    cut into parts that fit. Votes are counts by hub and shard, so neither
-    pairs nor whole groups are ever formed.
+    documents with a hub in common are linked. The largest groups without links
+    to others are placed first, whole wherever a shard has room. The others
+    start where room is left and move by votes, which are counts by hub and
+    shard, so neither pairs nor whole groups are ever formed. Of these, a hub
+    too large for one shard is cut into as few parts as fit.
     """
-    quota = -(-nodes.count() // shards)
-    part = max(1, quota // 4)
+    rooms = _quotas(nodes.count(), shards)
+    quota = max(1, *rooms)
     sizes = links.groupBy("hub").agg(F.count("*").alias("size")).where("size > 1")
-    links = links.join(sizes, "hub").select("node", F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / part))).alias("hub"))
-    links = checkpointed(links)
-    placed = checkpointed(nodes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")))
+    links = checkpointed(links.join(sizes, "hub").select("node", F.xxhash64("hub").alias("hub"), "size"))
+    linked = links.groupBy("node").agg(F.min("hub").alias("hub"), (F.min("hub") != F.max("hub")).alias("several"))
+    entangled = links.join(linked.where("several").select("node"), "node", "left_semi").select("hub").distinct()
+    groups = links.join(entangled, "hub", "left_anti").select("node", "hub").distinct()
+    largest = groups.groupBy("hub").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "hub").limit(PLACED_FIRST).collect()
+    places = nodes.sparkSession.createDataFrame(_pack([(r["hub"], r["size"]) for r in largest], rooms), "hub long, start long, stop long, goal int")
+    cut = places.where("start > 0").select("hub").distinct()
+    whole = groups.join(places.join(cut, "hub", "left_anti"), "hub").select("node", "hub", "goal")
+    parts = row_numbers(groups.join(cut, "hub", "left_semi").select("node", "hub"), ["hub"], ["node"], "_n").join(places, "hub").where("_n >= start and _n < stop")
+    first = whole.unionByName(parts.select("node", "hub", "goal")).withColumnRenamed("hub", "fixed")
+    # Linked documents start together, in a shard drawn by the room that is left.
+    draw = F.pmod(F.xxhash64(F.coalesce("_group", "node")), F.lit(max(1, sum(rooms))))
+    start = F.least(sum((F.when(draw >= end, 1).otherwise(0) for end in accumulate(rooms)), F.lit(0)), F.lit(shards - 1))
+    placed = nodes.join(linked.select("node", F.col("hub").alias("_group")), "node", "left").join(first, "node", "left")
+    placed = checkpointed(placed.select(*nodes.columns, "fixed", F.coalesce("goal", start).cast("int").alias("shard")))
+    links = links.join(places.select("hub").distinct(), "hub", "left_anti")
+    links = checkpointed(links.select("node", F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / quota))).alias("hub")))
     for step in range(rounds):
         votes = links.join(placed.select("node", "shard"), "node").groupBy("hub", "shard").agg(F.count("*").alias("n"))
         best = votes.groupBy("hub").agg(F.max(F.struct("n", F.xxhash64("hub", "shard").alias("tie"), "shard")).alias("best"))
@@ -56,19 +98,17 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds:
         chance = [min(1.0, max(0.0, (1 + SLACK) * quota - load) / a) if a else 0.0 for a, load in zip(arrivals, loads)]
         draw = F.pmod(F.xxhash64("wish.hub", F.lit(step)), F.lit(1_000_000)) / F.lit(1_000_000.0)
         moved = F.when(draw < _by_shard("goal", chance), F.col("goal")).otherwise(F.col("shard"))
-        placed = checkpointed(wanted.select(*nodes.columns, moved.alias("shard")))
+        placed = checkpointed(wanted.select(*nodes.columns, "fixed", moved.alias("shard")))
     together = links.join(placed.select("node", "shard"), "node").groupBy("hub", "shard").agg(F.count("*").alias("n")).where("n > 1")
     tied = links.join(placed.select("node", "shard"), "node").join(together, ["hub", "shard"]).groupBy("node").agg(F.max("hub").alias("tied"))
-    return placed.join(tied, "node", "left")
+    return placed.join(tied, "node", "left").withColumn("tied", F.coalesce("fixed", "tied"))
 
 
 def settle(placed: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Give every row a ``shard`` and a ``slot`` so that counts differ by one at most; ``tied`` rows stay if they can."""
-    numbered = checkpointed(row_numbers(placed.withColumn("_loose", F.col("tied").isNull()), ["shard"], ["_loose", "tied", "node"], "slot"))
+    """Give every row a ``shard`` and a ``slot`` so that counts differ by one at most; ``fixed`` rows stay, ``tied`` ones if they can."""
+    numbered = checkpointed(row_numbers(placed.withColumn("_loose", F.when(F.col("fixed").isNotNull(), 0).when(F.col("tied").isNotNull(), 1).otherwise(2)), ["shard"], ["_loose", "tied", "node"], "slot"))
     loads = _loads(numbered, shards)
-    least, more = divmod(sum(loads), shards)
-    fullest = sorted(range(shards), key=lambda s: (-loads[s], s))[:more]
-    quotas = [least + (s in fullest) for s in range(shards)]
+    quotas = _quotas(sum(loads), shards)
     kept = numbered.where(F.col("slot") < _by_shard("shard", quotas))
     over = row_numbers(numbered.where(F.col("slot") >= _by_shard("shard", quotas)), [], ["tied", "node"], "_n")
     # Free places are numbered shard by shard; the n-th surplus row takes the n-th.
@@ -77,7 +117,7 @@ def settle(placed: DataFrame, shards: int = SHARDS) -> DataFrame:
     goal = sum((F.when(F.col("_n") >= end, 1).otherwise(0) for end in ends), F.lit(0))
     over = over.withColumn("shard", goal.cast("int"))
     over = over.withColumn("slot", F.col("_n") - _by_shard("shard", [e - f for e, f in zip(ends, free)]) + _by_shard("shard", loads)).drop("_n")
-    return kept.unionByName(over).drop("_loose", "tied")
+    return kept.unionByName(over).drop("_loose", "tied", "fixed")
 
 
 def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:
