@@ -161,22 +161,23 @@ def fit(words: pa.StringArray, counts: np.ndarray, languages: list[str], order:
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit and calibrate on a bounded sample: about ``texts_per_language`` texts of each label, chosen
-    by a hash of the text, and their first ``TRAINING_CHARS`` characters.
+    by a hash of their first ``TRAINING_CHARS`` characters, which are all that is read of them.
 
-    Rows without text or label are left out, and copies of a text count once, so
-    that the sample stays bounded whatever repeats. One text in eight is kept out of
+    Rows without text or label are left out. Copies of a text count once, both in the
+    sample and in the share that is drawn, so that it is neither larger nor smaller
+    whatever repeats. One text in eight is kept out of
     the counts and sets the rejection threshold of its language.
     """
     spark = labelled.sparkSession
     ship_library(spark)
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
-    sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    rows = labelled.select(F.substring(text, 1, TRAINING_CHARS).alias("text"), F.col(label).alias("label")).dropna()
+    sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         raise ValueError("no labelled texts to learn languages from")
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1_000_000.0)
-    chosen = rows.where(draw < share[F.col("label")]).select(F.substring("text", 1, TRAINING_CHARS).alias("text"), "label", (F.pmod(F.crc32("text"), F.lit(8)) == 0).alias("kept_out")).distinct()
+    chosen = rows.where(draw < share[F.col("label")]).select("text", "label", (F.pmod(F.crc32("text"), F.lit(8)) == 0).alias("kept_out")).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):

@@ -30,6 +30,15 @@ def test_languages_of_held_out_texts(spark, odd_documents):
     assert not language_id.identify(unlike, model).first().accepted
 
 
+def test_a_language_is_learned_whatever_repeats(spark):
+    rng = random.Random(6)
+    rows = [(sentence(rng, language), language) for _ in range(60) for language in SYLLABLES] + [("sch", "yo")] * 20_000
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=100)
+    new = [(i, sentence(rng, "yo", 20)) for i in range(30)]
+    found = language_id.identify(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
+    assert all(r.language == "yo" and r.accepted for r in found)
+
+
 def plain_measures(text):
     words = (text or "").encode().split()
     windows = defaultdict(list)
