@@ -30,15 +30,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    firsts = simhash_index.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest id; those without an id come last."""
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    keyed = rows.select("text", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row").alias("_key"))
+    found = simhash_index.near_duplicates(keyed, key="_key")
+    firsts = found.where(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key._row")
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = template_leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    leaks = template_leaks.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), key="_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

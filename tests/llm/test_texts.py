@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import language_id, line_runs, rule_cascade, simhash_index, template_leaks
 from ledgerline.llm.components import connected_components
 
@@ -135,6 +136,19 @@ def test_near_duplicates_match_comparison_of_all_pairs(spark, odd_documents):
     assert {r.doc_id: r.component_id for r in found} == plain_components(prints, 2)
 
 
+def test_one_document_of_each_group_stays(spark, tmp_path):
+    rng = random.Random(7)
+    a, b, c, item = (sentence(rng) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, item), (None, item + " more")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    found = corpus_pipeline.without_near_duplicates(spark, docs, "").where(~F.col("text").startswith(item)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, a), (None, b), (3, c)], key=str)
+    clean = corpus_pipeline.without_benchmark_items(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, clean)) == Counter(rows[:7])
+
+
 def test_index_links_dense_groups_of_fingerprints(spark):
     rng = random.Random(5)
     prints = {rng.getrandbits(64) for _ in range(200)}
