@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from compare import sf_dir
 from ledgerline.operators import marts, ranking
 from ledgerline.plans import marts_jobs, stats_jobs
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from compare import sf_dir
 from ledgerline.functions import logistic
 from ledgerline.operators import marts
 from ledgerline.plans import forecast_jobs, marts_jobs

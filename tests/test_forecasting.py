@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck_tables, sf_dir
+from compare import assert_same_rows, duck_tables, sf_dir
 from ledgerline.functions import arima, seasonal
 from ledgerline.operators import backtest as bt
 from ledgerline.operators import forecast as fc

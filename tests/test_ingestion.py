@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark, sf_dir
+from compare import rows_of_spark, sf_dir
 from ledgerline.operators import quality, staging
 from ledgerline.plans import ingestion_jobs as jobs
 from ledgerline.plans import marts_jobs

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark, sf_dir
+from compare import rows_of_spark, sf_dir
 from ledgerline.operators import customers as cust
 from ledgerline.operators import marts, staging
 from ledgerline.schemas import STAGED_TXNS

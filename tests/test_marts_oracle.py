@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_tables, sf_dir
+from compare import assert_same_rows, duck_tables, sf_dir
 from ledgerline.plans import marts_jobs as jobs
 from ledgerline.plans import marts_sql as sql
 

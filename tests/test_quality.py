@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_tables, sf_dir
+from compare import assert_same_rows, duck_tables, sf_dir
 from ledgerline.operators import quality
 from ledgerline.plans import quality_jobs as jobs
 from ledgerline.plans import quality_sql as sql

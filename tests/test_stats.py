@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_tables, sf_dir
+from compare import assert_same_rows, duck_tables, sf_dir
 from ledgerline.functions.distributions import exact_two_sided_p, u_counts
 from ledgerline.operators import ranking, stats
 from ledgerline.plans import stats_jobs as jobs

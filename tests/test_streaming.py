@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark, sf_dir
+from compare import rows_of_spark, sf_dir
 from ledgerline.operators import customers as cust
 from ledgerline.operators import marts, series, staging
 from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS
