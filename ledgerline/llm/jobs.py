@@ -15,6 +15,7 @@ from ledgerline.llm import (
     simhash_index,
     template_leaks,
     token_archive,
+    vector_whitening,
     warc_index,
 )
 from ledgerline.session import checkpointed, new_work_dir
@@ -101,3 +102,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash_index.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first 16 principal components, with exact deviations from the mean."""
+    found = vector_whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
