@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     bpe_lexicon,
     language_id,
+    lexicon_fingerprints,
     line_runs,
     main_text,
     rule_cascade,
@@ -18,6 +22,8 @@ from ledgerline.llm import (
     vector_whitening,
     warc_index,
 )
+from ledgerline.llm.batches import filled
+from ledgerline.llm.neighbours import map_with_next
 from ledgerline.session import checkpointed, new_work_dir
 
 
@@ -108,3 +114,26 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on the first 16 principal components, with exact deviations from the mean."""
     found = vector_whitening.whiten(read_table(spark, folder, "embeddings"))
     return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how like it are those of an edited copy and of the next document.
+
+    The edit replaces the last quarter of the text by the beginning of the next
+    document; a good fingerprint tells it from an unrelated text.
+    """
+    documents = read_table(spark, folder, "documents")
+    lexicon = spark.sparkContext.broadcast(lexicon_fingerprints.learn_lexicon(documents))
+
+    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = filled(rows.column(1)).to_pylist()
+        edited = [t[: len(t) - len(t) // 4] + after[: len(t) // 4] for t, after in zip(texts, texts[1:])]
+        own, other = (lexicon_fingerprints.fingerprint_texts(pa.array(t, pa.string()), lexicon.value) for t in (texts, edited))
+        columns = [
+            rows.column(0).slice(0, len(edited)), [len(t) for t in texts[:-1]], [hashlib.sha256(t.encode()).hexdigest() for t in edited], own[:-1], other,
+            [*map(lexicon_fingerprints.likeness, own, other)], [*map(lexicon_fingerprints.likeness, own, own[1:])],
+        ]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return map_with_next(documents, compare, schema)
