@@ -20,6 +20,7 @@ from ledgerline.llm import (
     template_leaks,
     token_archive,
     vector_whitening,
+    vocabulary_links,
     warc_index,
 )
 from ledgerline.llm.batches import filled
@@ -137,3 +138,12 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return map_with_next(documents, compare, schema)
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how common its links are in the corpus."""
+    found = vocabulary_links.align_documents(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    documents = found.documents.select("chunk", "place", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest)
+    scored = documents.join(found.scores(), ["chunk", "place"], "left").na.fill(0, ["n_best", "count_sum"])
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
