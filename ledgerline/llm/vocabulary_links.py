@@ -31,6 +31,9 @@ PIECE_FILE = "piece_bpe_32k.model"
 RADIXES = 16
 FAN_IN = 32
 BLOCK_ROWS = 1 << 16
+BATCH_PIECES = 1 << 13
+PART_BYTES = 4 << 20
+_IDS = pa.list_(pa.int64())
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -60,11 +63,15 @@ class Encoders:
         self.bytes = token_bytes(definition), pa.array(second, pa.binary())
         self.space = self.second.piece_to_id("▁")
 
-    def encode(self, pieces: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
-        """Ids of every piece; the second tokenizer adds the leading space itself."""
-        first = [e.ids for e in self.first.encode_batch_fast(pieces, add_special_tokens=False)]
-        second = [ids or [self.space] * len(p) for p, ids in zip(pieces, self.second.encode([p[1:] for p in pieces], num_threads=1))]
-        return pa.array(first, pa.list_(pa.int64())), pa.array(second, pa.list_(pa.int64()))
+    def encode(self, pieces: pa.StringArray) -> list[pa.ListArray]:
+        """Ids of every piece by either tokenizer; the second adds the leading space itself."""
+        found = []
+        for start in range(0, len(pieces), BATCH_PIECES):
+            batch = pieces.slice(start, BATCH_PIECES).to_pylist()
+            first = [e.ids for e in self.first.encode_batch_fast(batch, add_special_tokens=False)]
+            second = [ids or [self.space] * len(p) for p, ids in zip(batch, self.second.encode([p[1:] for p in batch], num_threads=1))]
+            found.append([pa.array(ids, _IDS) for ids in (first, second)])
+        return [pa.concat_arrays(ids) for ids in zip(*found)] or [pa.array([], _IDS)] * 2
 
 
 @lru_cache(1)
@@ -85,14 +92,14 @@ class Aligned(NamedTuple):
 
 def align(pieces: pa.StringArray, encoders: Encoders) -> Aligned:
     """Align the tokens of every distinct piece by their byte ranges."""
-    lists = encoders.encode(pieces.to_pylist())
+    lists = encoders.encode(pieces)
     spelled = [pc.binary_join(grouped(names.take(ids.flatten()), list_ends(ids)), b"") for ids, names in zip(lists, encoders.bytes)]
     whole = pc.and_(*(pc.equal(s, pieces.cast(pa.binary())) for s in spelled))
     own = [pc.if_else(whole, ids, pa.scalar([], ids.type)) for ids in lists]
     (a, b), (piece_a, piece_b) = ([x.flatten().to_numpy() for x in own], [np.diff(list_ends(x)) for x in own])
     end_a, end_b = (np.cumsum(pc.binary_length(names.take(pa.array(ids))).to_numpy().astype(np.int64)) for ids, names in zip((a, b), encoders.bytes))
     piece = np.repeat(np.arange(len(pieces)), piece_a)
-    shared = np.intersect1d(end_a, end_b)
+    shared = np.intersect1d(end_a, end_b, assume_unique=True)
     group_piece = piece[np.searchsorted(end_a, shared)]
     sides = []
     for ids, ends in ((a, end_a), (b, end_b)):
@@ -251,7 +258,7 @@ def align_documents(documents: DataFrame, text: str = "text", key: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
-        for number, part in enumerate(slices(batches, text)):
+        for number, part in enumerate(slices(batches, text, PART_BYTES)):
             chunk, n = TaskContext.get().partitionId() << 32 | number, part.num_rows
             texts = filled(part.column(1))
             lists = cut(pc.binary_join_element_wise("", texts, " "))
