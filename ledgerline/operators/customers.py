@@ -9,6 +9,7 @@ partial state per input partition, not one huge group in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +44,16 @@ def as_timestamp(value: dt.datetime | str | None) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def customer_facts(staged: DataFrame, as_of: dt.date | str | None = None, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """One row per customer with the dimension columns and trailing-window counts.
+def customer_facts(staged: DataFrame, as_of: dt.date | str | None = None, window_days: int = WINDOW_DAYS,
+                   within: Sequence[str] = ()) -> DataFrame:
+    """One row per customer (and value of the columns ``within``) with the dimension columns and trailing-window counts.
 
     The window holds txn_date >= as_of - window_days, so it also holds any
     date after as_of. ``defaults_in_window`` is NULL when the window is empty.
     """
     in_window = F.col("txn_date") >= F.date_sub(as_date(as_of), window_days)
     latest_key = F.struct("ingested_at", "txn_date", "transaction_id")
-    agg = staged.groupBy("customer_id").agg(
+    agg = staged.groupBy(*within, "customer_id").agg(
         F.min("txn_date").alias("first_txn_date"),
         F.max("txn_date").alias("last_txn_date"),
         F.count(F.lit(1)).alias("total_transactions"),

@@ -4,13 +4,14 @@ lifetime-value history, plus point-in-time and summary views of them."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import logistic
 from ledgerline.operators.customers import as_date, as_timestamp, customer_facts
-from ledgerline.operators.ranking import approx_tiles, exact_tiles
+from ledgerline.operators.ranking import approx_tiles, exact_tiles, tiles_within
 from ledgerline.session import checkpointed
 
 # Risk buckets, first match wins on the rounded 90-day rate.
@@ -35,6 +36,7 @@ RFM_COLUMNS = [
     "customer_id", "days_since_last_txn", "frequency", "monetary", "recency_score",
     "frequency_score", "monetary_score", "rfm_composite_score",
 ]
+SCORE_COLUMNS = ["recency_score", "frequency_score", "monetary_score"]
 CHURN_COLUMNS = RFM_COLUMNS + [
     "churn_risk_quintile", "churn_risk_label", "ever_churned", "current_ltv_segment", "mart_updated_at",
 ]
@@ -50,13 +52,13 @@ def risk_bucket(rate, lifetime_defaults, tier):
     )
 
 
-def default_risk_from_facts(facts: DataFrame, run_ts=None) -> DataFrame:
-    """Risk bucket and exposure per customer from fused customer facts."""
+def default_risk_from_facts(facts: DataFrame, run_ts=None, within: Sequence[str] = ()) -> DataFrame:
+    """Risk bucket and exposure per customer from fused customer facts; keeps the columns ``within``."""
     return facts.select(
         "*",
         risk_bucket(F.col("rolling_90d_default_rate"), F.col("lifetime_defaults"), F.col("dominant_credit_tier")).alias("risk_bucket"),
         as_timestamp(run_ts).alias("mart_updated_at"),
-    ).select(*DEFAULT_RISK_COLUMNS)
+    ).select(*within, *DEFAULT_RISK_COLUMNS)
 
 
 def default_risk(staged: DataFrame, as_of=None, run_ts=None) -> DataFrame:
@@ -69,8 +71,9 @@ def default_risk(staged: DataFrame, as_of=None, run_ts=None) -> DataFrame:
     return default_risk_from_facts(customer_facts(staged, as_of), run_ts)
 
 
-def _rfm_base(customers: DataFrame, as_of) -> DataFrame:
+def _rfm_base(customers: DataFrame, as_of, within: Sequence[str] = ()) -> DataFrame:
     return customers.select(
+        *within,
         "customer_id",
         F.datediff(as_date(as_of), F.col("last_txn_date")).alias("days_since_last_txn"),
         F.col("total_transactions").alias("frequency"),
@@ -127,16 +130,34 @@ def churn_risk(customers: DataFrame, as_of=None, run_ts=None, documented: bool =
         out = approx_tiles(scores, ["_neg_composite", "customer_id"], 5, "churn_risk_quintile", total=total)
     else:
         out = exact_tiles(scores, ["_neg_composite", "customer_id"], 5, "churn_risk_quintile", total=total)
+    return _labelled(out, run_ts)
+
+
+def _labelled(scored: DataFrame, run_ts, within: Sequence[str] = ()) -> DataFrame:
     labels = F.array(*[F.lit(x) for x in CHURN_LABELS])
-    out = out.select(
+    out = scored.select(
         "*",
         F.element_at(labels, F.col("churn_risk_quintile")).alias("churn_risk_label"),
         as_timestamp(run_ts).alias("mart_updated_at"),
     )
-    return out.select(*CHURN_COLUMNS)
+    return out.select(*within, *CHURN_COLUMNS)
+
 
+def churn_risk_within(customers: DataFrame, within: Sequence[str], as_of=None, run_ts=None) -> DataFrame:
+    """The churn-risk mart of every group of customers by itself, all groups in the same passes."""
+    base = checkpointed(_rfm_base(customers, as_of, within))
+    tiled = tiles_within(base, within, ["days_since_last_txn", "_neg_frequency", "_neg_monetary"], "customer_id", 5)
+    scored = checkpointed(tiled.withColumns({
+        "recency_score": F.lit(6) - F.col("days_since_last_txn_tile"),
+        "frequency_score": F.col("_neg_frequency_tile"),
+        "monetary_score": F.col("_neg_monetary_tile"),
+    }).withColumn("rfm_composite_score", sum((F.col(c) for c in SCORE_COLUMNS), F.lit(0)))
+        .withColumn("_neg_composite", -F.col("rfm_composite_score")))
+    out = tiles_within(scored, within, ["_neg_composite"], "customer_id", 5)
+    return _labelled(out.withColumnRenamed("_neg_composite_tile", "churn_risk_quintile"), run_ts, within)
 
-def tenure_epochs(customers: DataFrame) -> DataFrame:
+
+def tenure_epochs(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Split each customer's tenure into 1 to 4 contiguous dated epochs.
 
     n = min(4, max(1, floor(T / 90))) for tenure T > 0, else 1. Epoch e starts
@@ -145,7 +166,7 @@ def tenure_epochs(customers: DataFrame) -> DataFrame:
     """
     t = F.col("customer_tenure_days")
     n = F.when(t <= 0, F.lit(1)).otherwise(F.least(F.lit(MAX_EPOCHS), F.greatest(F.lit(1), F.floor(t / EPOCH_DAYS).cast("int"))))
-    base = customers.select("customer_id", "first_txn_date", "customer_tenure_days", "current_ltv_segment", n.cast("int").alias("n_epochs"))
+    base = customers.select(*within, "customer_id", "first_txn_date", "customer_tenure_days", "current_ltv_segment", n.cast("int").alias("n_epochs"))
     t_nonneg = F.greatest(F.col("customer_tenure_days"), F.lit(0))
 
     def start(e):
@@ -153,6 +174,7 @@ def tenure_epochs(customers: DataFrame) -> DataFrame:
 
     e = F.col("epoch_num")
     return base.select("*", F.explode(F.sequence(F.lit(1), F.col("n_epochs"))).alias("epoch_num")).select(
+        *within,
         "customer_id",
         e.cast("int").alias("epoch_num"),
         "n_epochs",
@@ -163,7 +185,7 @@ def tenure_epochs(customers: DataFrame) -> DataFrame:
     )
 
 
-def ltv_scd2(customers: DataFrame, run_ts=None) -> DataFrame:
+def ltv_scd2(customers: DataFrame, run_ts=None, within: Sequence[str] = ()) -> DataFrame:
     """Lifetime-value history as a type-2 dimension, one row per tenure epoch.
 
     The current epoch (and a single-epoch customer) carries the latest
@@ -171,7 +193,7 @@ def ltv_scd2(customers: DataFrame, run_ts=None) -> DataFrame:
     the MD5 of customer_id, '|' and the ISO effective date. This history is
     synthesised from tenure, not observed.
     """
-    ep = tenure_epochs(customers)
+    ep = tenure_epochs(customers, within)
     e, n = F.col("epoch_num"), F.col("n_epochs")
     segment = (
         F.when(F.col("is_current") | (n == 1), F.col("current_ltv_segment"))
@@ -182,6 +204,7 @@ def ltv_scd2(customers: DataFrame, run_ts=None) -> DataFrame:
     )
     key = F.md5(F.concat(F.col("customer_id"), F.lit("|"), F.date_format("effective_date", "yyyy-MM-dd")))
     return ep.select(
+        *within,
         key.alias("surrogate_key"),
         "customer_id",
         segment.alias("ltv_segment"),
@@ -233,9 +256,6 @@ def churn_label_by_segment(churn: DataFrame) -> DataFrame:
     )
 
 
-SCORE_COLUMNS = ["recency_score", "frequency_score", "monetary_score"]
-
-
 def churn_probability(staged: DataFrame, as_of, silent_days: int = 90) -> DataFrame:
     """Probability of churn per customer, from a logistic model on the RFM scores.
 

@@ -8,6 +8,9 @@ small fixed table, so it is read into the driver to build the expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +62,11 @@ def not_null_check(df: DataFrame) -> DataFrame:
     return stacked.select("column_name", F.col("failures").cast("long").alias("failures"), (F.col("failures") == 0).alias("passed"))
 
 
-def unique_check(df: DataFrame, column: str = "transaction_id") -> DataFrame:
-    """Values of ``column`` occurring in two or more rows, compared as stored."""
+def unique_check(df: DataFrame, column: str = "transaction_id", by: Sequence[str] = ()) -> DataFrame:
+    """Values of ``column`` occurring in two or more rows (of one group ``by``), compared as stored."""
     return (
         df.where(F.col(column).isNotNull())
-        .groupBy(column)
+        .groupBy(*by, column)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
@@ -128,8 +131,8 @@ def landing_constraint_violations(raw: DataFrame) -> DataFrame:
     return raw.select("transaction_id", F.explode(found).alias("v")).select("transaction_id", "v.rule", "v.value")
 
 
-def _relation_counts(df: DataFrame, rules: list) -> list[DataFrame]:
-    """Failure counts of one relation's rules, as tables of (rule_id, failures).
+def _relation_counts(df: DataFrame, rules: list, by: Sequence[str] = ()) -> list[DataFrame]:
+    """Failure counts of one relation's rules, as tables of (rule_id, failures), per group ``by``.
 
     All row-level rules share one global aggregate. A uniqueness rule shuffles
     its own column and nothing else.
@@ -138,16 +141,16 @@ def _relation_counts(df: DataFrame, rules: list) -> list[DataFrame]:
     row_level = [r for r in known if r.check_name != "unique"]
     parts = []
     if row_level:
-        totals = df.agg(*[
+        totals = df.groupBy(*by).agg(*[
             F.count_if(failing(r.check_name, F.col(r.column_name), r.allowed_values, r.min_value, r.max_value)).alias(f"f{r.rule_id}")
             for r in row_level
         ])
         cells = [F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"), F.col(f"f{r.rule_id}").alias("failures")) for r in row_level]
-        parts.append(totals.select(F.explode(F.array(*cells)).alias("e")).select("e.*"))
+        parts.append(totals.select(*by, F.explode(F.array(*cells)).alias("e")).select(*by, "e.*"))
     for r in known:
         if r.check_name == "unique":
             repeated = F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")
-            parts.append(unique_check(df, r.column_name).agg(repeated).select(F.lit(r.rule_id).cast("long").alias("rule_id"), "failures"))
+            parts.append(unique_check(df, r.column_name, by).groupBy(*by).agg(repeated).select(*by, F.lit(r.rule_id).cast("long").alias("rule_id"), "failures"))
     return parts
 
 
@@ -174,3 +177,25 @@ def quality_report(rules: DataFrame, relations: dict[str, DataFrame]) -> DataFra
     # The declared rules are a small fixed table; the counts hold at most one row per rule.
     out = meta.join(F.broadcast(counts), "rule_id", "left")
     return out.select(*REPORT_COLUMNS[:-1], F.coalesce(F.col("failures") == 0, F.lit(False)).alias("passed"))
+
+
+def quality_report_within(rules: DataFrame, relations: dict[str, DataFrame], by: str, groups: DataFrame) -> DataFrame:
+    """Run every declared check over each group of rows by itself: one result row per value of ``by`` in
+    ``groups`` and rule.
+
+    Every relation has the column ``by``, never NULL. All groups are counted in
+    the same jobs. Rules are reported as in ``quality_report``.
+    """
+    all_rules = rules.orderBy("rule_id").collect()
+    parts, known = [], set()
+    for relation, df in relations.items():
+        own = [r for r in all_rules if r.relation == relation and r.column_name in df.columns]
+        known |= {r.rule_id for r in own}
+        parts += _relation_counts(df, own, [by])
+    cells = [F.struct(*[F.lit(r[c]).alias(c) for c in REPORT_COLUMNS[:4]], F.lit(0 if r.rule_id in known else None).cast("long").alias("none")) for r in all_rules]
+    if not parts:
+        parts = [groups.where("false").select(by, F.lit(0).alias("rule_id"), F.lit(0).alias("failures"))]
+    counts = reduce(DataFrame.unionByName, parts)
+    grid = groups.select(by, F.explode(F.array(*cells)).alias("r")).select(by, "r.*") if cells else groups.where("false").select(by, *[F.lit(None).alias(c) for c in (*REPORT_COLUMNS[:4], "none")])
+    out = grid.join(counts, [by, "rule_id"], "left").withColumn("failures", F.coalesce("failures", "none"))
+    return out.select(by, *REPORT_COLUMNS[:-1], F.coalesce(F.col("failures") == 0, F.lit(False)).alias("passed"))

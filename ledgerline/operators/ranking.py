@@ -191,6 +191,56 @@ def exact_tiles(df: DataFrame, order_cols: Sequence[str], tiles: int, name: str,
     return df.withColumn(name, _tile_from(order_cols, edges, [df.schema[c].dataType for c in order_cols]))
 
 
+def tiles_within(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str], tie_col: str, tiles: int,
+                 margin: float = 0.01, accuracy: int = 400) -> DataFrame:
+    """Add ``<value>_tile``, ``ntile(tiles) over (partition by group_cols order by value, tie)``, for each
+    value column and all groups at once.
+
+    A quantile sketch per group brackets the value at which each tile starts,
+    and one pass over the rows counts those below every bracket. Only rows inside
+    a bracket are then sorted, which gives the exact keys at which tiles start. A
+    group whose sketch (of rank error 1 / ``accuracy``) misses a start by more than
+    ``margin`` of its rows is sorted whole. ``tie_col`` must be unique
+    within a group; NULL values come first. Group columns must not be NULL.
+    """
+    by, starts = list(group_cols), range(1, tiles)
+    places = [min(1.0, max(0.0, t / tiles + side)) for t in starts for side in (-margin, margin)]
+
+    def number(v: str) -> Column:
+        return F.coalesce(F.col(v).cast("double"), F.lit(float("-inf")))
+
+    def bracket(v: str, t: int) -> tuple[Column, Column]:
+        return F.col(f"_b_{v}")[2 * t - 2], F.col(f"_b_{v}")[2 * t - 1]
+
+    def near(v: str) -> Column:
+        return reduce(lambda a, b: a | b, [number(v).between(*bracket(v, t)) for t in starts])
+
+    def rank(t: int) -> Column:
+        """0-based rank at which tile t + 1 starts; the group's size or more where it has no such tile."""
+        return F.lit(t) * F.floor(F.col("_n") / tiles) + F.least(F.lit(t), F.col("_n") % tiles)
+
+    brackets = [F.percentile_approx(number(v), places, accuracy).alias(f"_b_{v}") for v in value_cols]
+    sketch = checkpointed(df.groupBy(*by).agg(F.count("*").alias("_n"), *brackets))
+    counts = []
+    for v in value_cols:
+        for t in starts:
+            low, high = bracket(v, t)
+            counts += [F.count_if(number(v) < low).alias(f"_u_{v}_{t}"), F.count_if(number(v) <= high).alias(f"_o_{v}_{t}"),
+                       F.count_if((number(v) < low) & ~near(v)).alias(f"_s_{v}_{t}")]
+    spans = checkpointed(sketch.join(df.join(sketch, by).groupBy(*by).agg(*counts), by))
+    out = df
+    for v in value_cols:
+        held = [(rank(t) >= F.col("_n")) | ((F.col(f"_u_{v}_{t}") <= rank(t)) & (rank(t) < F.col(f"_o_{v}_{t}"))) for t in starts]
+        sorted_whole = ~reduce(lambda a, b: a & b, held)
+        inside = df.join(spans, by).where(near(v) | sorted_whole).select(*by, v, tie_col)
+        skipped = {t: F.when(sorted_whole, 0).otherwise(F.col(f"_s_{v}_{t}")) for t in starts}
+        first = [F.max(F.when(F.col("_number") == rank(t) - skipped[t], F.struct(v, tie_col))).alias(f"_e{t}") for t in starts]
+        edges = row_numbers(inside, by, [v, tie_col], "_number").join(spans, by).groupBy(*by).agg(*first)
+        reached = [F.when(F.struct(v, tie_col) >= F.col(f"_e{t}"), 1).otherwise(0) for t in starts]
+        out = out.join(edges, by).withColumn(f"{v}_tile", sum(reached, F.lit(1))).drop(*[f"_e{t}" for t in starts])
+    return out
+
+
 def approx_tiles(
     df: DataFrame,
     order_cols: Sequence[str],

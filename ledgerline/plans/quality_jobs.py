@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import customers as cust
 from ledgerline.operators import marts, quality, staging
@@ -60,3 +61,28 @@ def checked_relations(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check over landing rows and the built relations."""
     return quality.quality_report(tables.dq_rules(spark, data_dir), checked_relations(spark, data_dir))
+
+
+def quality_report_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared check over each landing load as if it were the whole table.
+
+    A load is the rows with one ``ingested_at``; those without form one load.
+    Staged rows, customers and marts are built within each load, all loads in
+    the same jobs, so a bad load shows whatever came before or after it.
+    """
+    load = ["load"]
+    raw = tables.raw_txns(spark, data_dir).withColumn("load", F.struct("ingested_at"))  # a key that is never NULL itself
+    cleaned = staging.clean_transactions(raw).withColumn("load", F.struct("ingested_at"))
+    stg = checkpointed(staging.latest_versions(cleaned, load))
+    facts = checkpointed(cust.customer_facts(stg, CLOSE_DATE, within=load))
+    dim = facts.select("load", *cust.DIMENSION_COLUMNS)
+    relations = {
+        "raw_txns": raw,
+        "staged_txns": stg,
+        "customers": dim,
+        "default_risk": marts.default_risk_from_facts(facts, CLOSE_RUN_TS, load),
+        "churn_risk": marts.churn_risk_within(dim, load, CLOSE_DATE, CLOSE_RUN_TS),
+        "ltv_history": marts.ltv_scd2(dim, CLOSE_RUN_TS, load),
+    }
+    report = quality.quality_report_within(tables.dq_rules(spark, data_dir), relations, "load", facts.select("load").distinct())
+    return report.select("load.ingested_at", *quality.REPORT_COLUMNS)
