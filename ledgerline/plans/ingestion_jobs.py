@@ -7,6 +7,8 @@ folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,12 +178,25 @@ def write_table(df: DataFrame, path: str) -> int:
 
 
 def publish_table(df: DataFrame, name: str, path: str) -> int:
-    """Replace a catalog table, kept under ``path``, in full; returns its row count."""
+    """Replace a catalog table in full by rows written to a new folder under ``path``; returns its row count.
+
+    The catalog entry moves to the new folder in one step once all rows are there,
+    so a write that fails leaves the old table as it was, and readers see one or
+    the other. Only a table whose columns change is dropped and created again,
+    also after the write. Earlier folders stay for readers that still use them.
+    """
     spark = df.sparkSession
-    obs = Observation("rows")
+    folder = f"{path}/{uuid.uuid4().hex}"
+    rows = write_table(df, folder)
     spark.catalog.dropTempView(name)
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").option("path", path).saveAsTable(name)
-    return int(obs.get["n"])
+    columns = [(f.name, f.dataType) for f in df.schema]
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet")
+    return rows
 
 
 def build_marts(spark: SparkSession, raw: DataFrame, warehouse: str, as_of=None, run_ts=None) -> DataFrame:

@@ -1,6 +1,9 @@
 """The landing table and the staged transactions table as Parquet folders.
 
-Landing rows are appended or replaced as given. The staged table is kept as
+Landing rows are appended or replaced as given, each batch in a folder of its own
+(``<path>/batches/batch=<id>``). A batch is part of the table once a one-row record
+names it (``<path>/commits/<id>``), written after all its rows, so a write that fails
+or stops anywhere shows none of them. The staged table is kept as
 numbered versions. A version is either whole, ``<root>/data/version=N``, or adds
 the rows of some loads to the one before, ``<root>/loads/v<N>``. Each is published
 by a one-row commit record under ``<root>/commits/v<N>`` written only after its
@@ -14,7 +17,8 @@ restarted run skip them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,50 +41,71 @@ def as_landing_rows(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_TXNS.fields])
 
 
-def land_overwrite(df: DataFrame, path: str) -> int:
-    """Replace the landing folder with exactly these rows; returns rows written."""
-    return _write_counted(as_landing_rows(df), path, "overwrite")
+BATCH_SCHEMA = "batch string, turn long, replaces boolean, rows long"
 
 
-def land_append(df: DataFrame, path: str, chunk_rows: int | None = None) -> int:
-    """Append rows to the landing folder unchanged; returns rows loaded.
+def _batches(spark: SparkSession, path: str) -> DataFrame:
+    """Records of all committed batches; none where the table does not exist yet."""
+    return read_if_present(spark, f"{path}/commits", BATCH_SCHEMA, recursiveFileLookup="true")
 
-    The write goes through Spark's job commit: a failed job raises and leaves
-    none of its files visible. ``chunk_rows`` caps the rows per written file.
+
+def _land(df: DataFrame, path: str, replaces: bool, chunk_rows: int | None = None, before_commit: Callable[[], None] | None = None) -> int:
+    spark, batch = df.sparkSession, f"b{uuid.uuid4().hex}"
+    rows = _write_counted(as_landing_rows(df), f"{path}/batches/batch={batch}", "error", chunk_rows)
+    if before_commit is not None:
+        before_commit()
+    turn = (_batches(spark, path).agg(F.max("turn")).first()[0] or 0) + 1
+    record = {"batch": F.lit(batch), "turn": F.lit(turn).cast("long"), "replaces": F.lit(replaces), "rows": F.lit(rows).cast("long")}
+    spark.range(1, numPartitions=1).select(*[c.alias(n) for n, c in record.items()]).write.parquet(f"{path}/commits/{batch}")
+    return rows
+
+
+def land_overwrite(df: DataFrame, path: str, before_commit: Callable[[], None] | None = None) -> int:
+    """Replace the landing rows by exactly these; returns rows written. Readers see the old rows until all new ones are there."""
+    return _land(df, path, True, before_commit=before_commit)
+
+
+def land_append(df: DataFrame, path: str, chunk_rows: int | None = None, before_commit: Callable[[], None] | None = None) -> int:
+    """Append rows to the landing table unchanged, all or none of them; returns rows loaded.
+
+    ``chunk_rows`` caps the rows per written file. ``before_commit`` is called when
+    all rows are written but not yet visible.
     """
-    return _write_counted(as_landing_rows(df), path, "append", chunk_rows)
+    return _land(df, path, False, chunk_rows, before_commit)
 
 
-LANDING_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_TXNS.fields)
+_LOCATION = "landing.path"
 
 
 def create_landing_table(spark: SparkSession, table: str, location: str | None = None) -> None:
     """Create the landing table in the session catalog if it does not exist.
 
-    NOT NULL and key constraints are checked by the declared data checks, not
-    by the table.
+    It is a view of the committed batches under ``location`` (by default a folder
+    of the warehouse), so other sessions see whole batches only. NOT NULL and key
+    constraints are checked by the declared data checks, not by the table.
     """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LANDING_DDL}) USING parquet{where}")
+    if spark.catalog.tableExists(table):
+        return
+    path = (location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}").rstrip("/")
+    if _batches(spark, path).isEmpty():
+        land_append(spark.createDataFrame([], RAW_TXNS), path)
+    commits = f"parquet.`{path}/commits/*`"
+    spark.sql(f"""
+        CREATE VIEW {table} TBLPROPERTIES ('{_LOCATION}' = '{path}') AS
+        SELECT {", ".join(RAW_COLUMNS)} FROM parquet.`{path}/batches`
+        WHERE batch IN (SELECT batch FROM {commits} WHERE turn >= (SELECT coalesce(max(turn), 0) FROM {commits} WHERE replaces))""")
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    """Storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
-    return rows[0].data_type
+    """The folder of a catalog landing table."""
+    return spark.sql(f"SHOW TBLPROPERTIES {table} ('{_LOCATION}')").first().value
 
 
 def land_append_table(df: DataFrame, table: str, chunk_rows: int | None = None) -> int:
-    """Append rows to a catalog landing table (created first if absent); returns rows loaded.
-
-    The rows are appended at the table's location with the same all-or-nothing
-    job commit as ``land_append``, then the catalog's file listing is refreshed.
-    """
+    """Append rows to a catalog landing table (created first if absent), all or none of them; returns rows loaded."""
     spark = df.sparkSession
     create_landing_table(spark, table)
-    n = land_append(df, table_location(spark, table), chunk_rows)
-    spark.catalog.refreshTable(table)
-    return n
+    return land_append(df, table_location(spark, table), chunk_rows)
 
 
 def read_if_present(spark: SparkSession, path: str, schema, **options: str) -> DataFrame:
@@ -94,8 +119,13 @@ def read_if_present(spark: SparkSession, path: str, schema, **options: str) -> D
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Landing rows; an absent folder reads as an empty table."""
-    return read_if_present(spark, path, RAW_TXNS).select(*RAW_COLUMNS)
+    """Rows of all committed batches since the last that replaced the others; an absent folder reads as an empty table."""
+    batches = _batches(spark, path).collect()  # one short record for each batch landed
+    first = max((b.turn for b in batches if b.replaces), default=0)
+    paths = [f"{path}/batches/batch={b.batch}" for b in batches if b.turn >= first]
+    if not paths:
+        return spark.createDataFrame([], RAW_TXNS)
+    return spark.read.schema(RAW_TXNS).parquet(*paths).select(*RAW_COLUMNS)
 
 
 COMMIT_SCHEMA = "version long, loads_applied long, rows long, loads array<string>, whole boolean"

@@ -28,7 +28,7 @@ def test_overwrite_round_trip(spark):
     path = os.path.join(_fresh(), "landing")
     assert landing.land_overwrite(raw.limit(10), path) == 10
     n = landing.land_overwrite(raw, path)
-    back = spark.read.parquet(path)
+    back = landing.read_landing(spark, path)
     assert n == raw.count() == back.count()
     assert back.schema == RAW_TXNS
     assert rows_of_spark(back) == rows_of_spark(raw)
@@ -179,11 +179,52 @@ def test_catalog_landing_table_append(spark):
     name = "landing_append_check"
     loc = os.path.join(_fresh(), "tbl")
     landing.create_landing_table(spark, name, loc)
+    assert landing.table_location(spark, name) == loc and spark.table(name).count() == 0
     assert landing.land_append_table(raw, name, chunk_rows=20) == 50
     assert landing.land_append_table(raw, name) == 50
-    assert spark.table(name).count() == 100
-    files = [f for f in os.listdir(loc) if f.endswith(".parquet")]
-    assert len(files) >= 3
+    landing.create_landing_table(spark, name, loc)
+    assert rows_of_spark(spark.table(name)) == rows_of_spark(raw.union(raw))
+    assert [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in RAW_TXNS]
+    files = [f for _, _, names in os.walk(os.path.join(loc, "batches")) for f in names if f.endswith(".parquet")]
+    assert len(files) >= 4
+    assert landing.land_overwrite(raw.limit(3), loc) == 3
+    assert spark.table(name).count() == 3
+
+
+def _stop():
+    raise RuntimeError("stopped before the commit")
+
+
+@pytest.mark.parametrize("write", [landing.land_append, landing.land_overwrite])
+def test_a_landing_write_shows_all_its_rows_or_none(spark, write):
+    raw = _raw(spark).limit(40)
+    name = f"landing_{write.__name__}_check"
+    path = os.path.join(_fresh(), "landing")
+    landing.create_landing_table(spark, name, path)
+    landing.land_append(raw, path)
+    before = rows_of_spark(raw)
+    bad = raw.repartition(4).withColumn("amount", F.when(F.col("transaction_id") == raw.first().transaction_id, F.raise_error("bad row").cast("double")).otherwise(F.col("amount")))
+    with pytest.raises(Exception, match="bad row"):
+        write(bad, path)
+    with pytest.raises(RuntimeError, match="before the commit"):
+        write(raw, path, before_commit=_stop)
+    assert rows_of_spark(landing.read_landing(spark, path)) == before == rows_of_spark(spark.table(name))
+    assert write(raw, path) == 40
+
+
+def test_a_failed_publish_leaves_the_old_table(spark):
+    path, name = os.path.join(_fresh(), "t"), "published_check"
+    table = lambda *values: spark.createDataFrame([(v,) for v in values], "v int")
+    assert jobs.publish_table(table(1, 2), name, path) == 2
+    fails = spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 77, F.raise_error("bad row").cast("int")).otherwise(F.col("id").cast("int")).alias("v"))
+    with pytest.raises(Exception, match="bad row"):
+        jobs.publish_table(fails, name, path)
+    assert sorted(r.v for r in spark.table(name).collect()) == [1, 2]
+    held = spark.table(name)
+    assert jobs.publish_table(table(3), name, path) == 1
+    assert [r.v for r in spark.table(name).collect()] == [3] and sorted(r.v for r in held.collect()) == [1, 2]
+    assert jobs.publish_table(table(3).withColumn("w", F.lit("x")), name, path) == 1
+    assert spark.table(name).columns == ["v", "w"]
 
 
 def test_ingest_with_marts_and_checks(spark):
