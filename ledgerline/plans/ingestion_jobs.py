@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import customers as cust
 from ledgerline.operators import marts, quality, staging
-from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MIN_BATCH_ROWS, MIN_FOLDER_ROWS
+from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS, MIN_BATCH_ROWS, MIN_FOLDER_ROWS, MIN_LOAD_ROWS
 from ledgerline.schemas import STAGED_TXNS
 from ledgerline.session import checkpointed, new_work_dir
 from ledgerline.sources import landing, tables
@@ -170,6 +170,51 @@ def resume_ingestion_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.schema(STAGED_TXNS).parquet(out)
 
 
+def run_daily_loads(spark: SparkSession, raw: DataFrame, landing_table: str, staged_root: str, min_rows: int = MIN_BATCH_ROWS) -> DataFrame:
+    """Take in the daily loads of ``raw`` as if one run handled each in turn; one row per load.
+
+    A load is the rows ingested on one date; those without a time come last. A
+    load with fewer than ``min_rows`` rows is refused and changes nothing. The
+    others are appended to the catalog landing table and merged into the staged
+    transactions. All loads are handled in the same few jobs: an id is new in the
+    first accepted load that holds it, and updated in each later one whose best
+    version beats all before.
+    """
+    rows = checkpointed(landing.as_landing_rows(raw).withColumn("load_date", F.to_date("ingested_at")))
+    sizes = rows.groupBy("load_date").agg(F.count("*").alias("rows_read"))
+    accepted = checkpointed(sizes.withColumn("status", F.when(F.col("rows_read") >= min_rows, "loaded").otherwise("refused")))
+    refused = accepted.where("status = 'refused'").withColumnRenamed("load_date", "refused_date")
+    taken = rows.join(refused, F.col("load_date").eqNullSafe(F.col("refused_date")), "left_anti")
+
+    cleaned = staging.clean_transactions(taken).withColumn("load_date", F.to_date("ingested_at"))
+    known = landing.read_staged(spark, staged_root).withColumn("load_date", F.lit(None).cast("date"))
+    versions = staging.latest_versions(cleaned, ["load_date"]).withColumn("turn", F.when(F.col("load_date").isNull(), 2).otherwise(1))
+    versions = versions.unionByName(known.withColumn("turn", F.lit(0)))
+    earlier = Window.partitionBy("transaction_id").orderBy("turn", "load_date").rowsBetween(Window.unboundedPreceding, -1)
+    version = F.struct(*staging.VERSION_ORDER)
+    changes = versions.select("turn", "load_date", version.alias("version"), F.max(version).over(earlier).alias("before")).where("turn > 0")
+    counts = changes.groupBy("load_date").agg(
+        F.count_if(F.col("before").isNull()).alias("new_transactions"), F.count_if(F.col("version") > F.col("before")).alias("updated_transactions"))
+    counts = counts.withColumnRenamed("load_date", "counted_date")
+    report = accepted.join(counts, F.col("load_date").eqNullSafe(F.col("counted_date")), "left").na.fill(0, ["new_transactions", "updated_transactions"])
+    in_turn = Window.orderBy(F.col("load_date").asc_nulls_last())  # one row for each day
+    report = checkpointed(report.select(
+        "load_date", "rows_read", "status", F.when(F.col("status") == "loaded", F.col("rows_read")).otherwise(0).alias("rows_loaded"),
+        "new_transactions", "updated_transactions", (F.sum("new_transactions").over(in_turn) + known.count()).alias("staged_rows")))
+
+    landing.land_append_table(taken, landing_table)
+    merge_into_staged(spark, staged_root, taken, accepted.where("status = 'loaded'").count())
+    return report
+
+
+def daily_ingestion_runs(spark: SparkSession, data_dir: str, min_rows: int = MIN_LOAD_ROWS) -> DataFrame:
+    """Every daily load of raw_txns through gate, landing table and staged transactions, from empty tables."""
+    work = new_work_dir(spark, "daily_runs")
+    table = f"landing_{uuid.uuid4().hex}"
+    landing.create_landing_table(spark, table, f"{work}/landing")
+    return run_daily_loads(spark, tables.raw_txns(spark, data_dir), table, f"{work}/staged", min_rows)
+
+
 def write_table(df: DataFrame, path: str) -> int:
     """Fully replace a Parquet table, returning its row count from the write itself."""
     obs = Observation("rows")

@@ -15,3 +15,6 @@ MID_YEAR_DATE = dt.date(2023, 6, 30)
 MIN_BATCH_ROWS = 500_000
 # Minimum for a single folder of tables, which may hold a sample of a day.
 MIN_FOLDER_ROWS = 1_000
+
+# Rows that one daily load of a folder of tables must have.
+MIN_LOAD_ROWS = 10

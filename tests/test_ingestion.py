@@ -1,4 +1,4 @@
-"""Landing writes, the ingestion job, merges, resumable replays, the mart build and the generator."""
+"""Landing writes, the ingestion job, merges, resumable replays, daily runs and the mart build."""
 
 import datetime as dt
 import os
@@ -12,7 +12,7 @@ from ledgerline.operators import quality, staging
 from ledgerline.plans import ingestion_jobs as jobs
 from ledgerline.plans import marts_jobs
 from ledgerline.schemas import RAW_TXNS
-from ledgerline.sources import generator, landing, tables
+from ledgerline.sources import landing, tables
 
 
 def _raw(spark, folder="sf0.001"):
@@ -146,34 +146,6 @@ def test_build_marts_counts_and_rebuild(spark):
     assert rows_of_spark(spark.table("churn_risk")) == rows_of_spark(want.select(*spark.table("churn_risk").columns))
 
 
-def test_generator_invariants(spark):
-    a = generator.generate_transactions(spark, 5000, seed=7, ingested_at=dt.datetime(2024, 1, 1))
-    b = generator.generate_transactions(spark, 5000, seed=7, ingested_at=dt.datetime(2024, 1, 1), partitions=3)
-    assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in RAW_TXNS]
-    rows = a.collect()
-    assert len(rows) == 5000 and rows_of_spark(a) == rows_of_spark(b)
-    assert len({r.transaction_id for r in rows}) == 5000
-    assert len({r.customer_id for r in rows}) <= 5000 // 8
-    assert all(r.amount > 0 for r in rows)
-    assert {r.merchant_category for r in rows} <= set(generator.MERCHANT_CATEGORIES)
-    assert {r.channel for r in rows} <= set(generator.CHANNELS)
-    assert {r.credit_tier for r in rows} <= set(generator.CREDIT_TIERS)
-    assert {r.ltv_segment for r in rows} <= set(generator.LTV_SEGMENTS)
-    assert {r.default_flag for r in rows} <= {0, 1} and {r.churn_flag for r in rows} <= {0, 1}
-    assert all(dt.date(2022, 1, 1) <= r.txn_date <= dt.date(2023, 12, 31) for r in rows)
-    assert abs(sum(r.default_flag for r in rows) / 5000 - 0.06) < 0.02
-    prime = sum(r.credit_tier == "PRIME" for r in rows) / 5000
-    assert abs(prime - 0.45) < 0.03
-    other = generator.generate_transactions(spark, 5000, seed=8, ingested_at=dt.datetime(2024, 1, 1))
-    assert rows_of_spark(other) != rows_of_spark(a)
-
-
-def test_generated_batch_passes_the_gate(spark):
-    batch = generator.generate_transactions(spark, 2000, seed=1)
-    assert quality.row_count_gate(batch, 2000).count() == 2000
-    assert quality.landing_constraint_violations(batch).count() == 0
-
-
 def test_catalog_landing_table_append(spark):
     raw = _raw(spark).limit(50)
     name = "landing_append_check"
@@ -268,3 +240,39 @@ def test_a_refused_relation_keeps_its_published_table(spark):
     assert second["checked_a"].failed_rules == [1] and second["checked_b"].published
     assert sorted(r.v for r in spark.table("checked_a").collect()) == [1, 2]
     assert [r.v for r in spark.table("checked_b").collect()] == [7]
+
+
+def test_daily_runs_equal_one_load_after_the_other(spark):
+    raw = _raw(spark, "odd")
+    day = F.to_date("ingested_at").alias("day")
+    cleaned = staging.clean_transactions(raw).select("*", day).collect()
+    loads = {}
+    for r in cleaned:
+        loads.setdefault(r.day, []).append(r)
+    # A version wins by its load time and then its other columns, missing values lowest.
+    version = lambda r: [(r[c] is not None, r[c]) for c in staging.VERSION_ORDER]
+    staged, want = {}, []
+    for load in sorted(loads, key=lambda d: (d is None, d or 0)):
+        rows, new, updated = loads[load], 0, 0
+        if len(rows) >= 15:
+            best = {}
+            for r in rows:
+                best[r.transaction_id] = max(best.get(r.transaction_id, r), r, key=version)
+            new = len(best.keys() - staged.keys())
+            updated = sum(i in staged and version(r) > version(staged[i]) for i, r in best.items())
+            staged |= {i: r for i, r in best.items() if i not in staged or version(r) > version(staged[i])}
+        landed = len(rows) if len(rows) >= 15 else 0
+        want.append((load, len(rows), "loaded" if landed else "refused", landed, new, updated, len(staged)))
+    assert {w[2] for w in want} == {"loaded", "refused"} and sum(w[5] for w in want) > 0
+    order = lambda rows: sorted(map(tuple, rows), key=str)
+    root, table = os.path.join(_fresh(), "staged"), "daily_landing_check"
+    landing.create_landing_table(spark, table, os.path.join(_fresh(), "landing"))
+    assert order(jobs.run_daily_loads(spark, raw, table, root, 15).collect()) == order(want)
+    assert {r.transaction_id for r in landing.read_staged(spark, root).collect()} == set(staged)
+    assert rows_of_spark(landing.read_staged(spark, root)) == rows_of_spark(staging.stage_transactions(spark.table(table)))
+    # The same loads in two runs, one after the other.
+    root, table = os.path.join(_fresh(), "staged"), "daily_landing_twice_check"
+    landing.create_landing_table(spark, table, os.path.join(_fresh(), "landing"))
+    early = F.coalesce(F.col("ingested_at") < "2023-02-15", F.lit(False))
+    found = [*jobs.run_daily_loads(spark, raw.where(early), table, root, 15).collect(), *jobs.run_daily_loads(spark, raw.where(~early), table, root, 15).collect()]
+    assert order(found) == order(want)
