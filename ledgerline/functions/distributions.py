@@ -9,6 +9,8 @@ in Python, once per result row.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -37,35 +39,46 @@ def normal_two_sided(z: Column) -> Column:
     )
 
 
-def u_counts(m: int, n: int) -> list[int]:
-    """Number of arrangements giving each U = 0..m*n for groups of m and n untied values.
+@lru_cache
+def _partition_terms(m: int) -> tuple[int, list[int]]:
+    """A period L and the coefficients of (1 - q^L)^(m+1) / ((1 - q)(1 - q)(1 - q^2)...(1 - q^m)), a polynomial."""
+    period = math.lcm(*range(1, m + 1))
+    terms = [1] + [0] * ((m + 1) * period)
+    for i in (1, *range(1, m + 1)):
+        for j in range(len(terms) - 1, period - 1, -1):
+            terms[j] -= terms[j - period]
+        for j in range(i, len(terms)):
+            terms[j] += terms[j - i]
+    return period, terms
 
-    The generating function is the Gaussian binomial coefficient [m+n choose m]_q,
-    built up as [n+i choose i]_q for i = 1..min(m, n), each step a multiply by
-    (1 - q^(n+i)) and an exact divide by (1 - q^i).
+
+def partitions_up_to(t: int, m: int) -> int:
+    """Number of partitions of 0, 1, ... t into parts of at most m, in time that does not depend on t."""
+    period, terms = _partition_terms(m)
+    return sum(terms[j] * math.comb((t - j) // period + m, m) for j in range(t % period, min(t + 1, len(terms)), period))
+
+
+def arrangements_up_to(u: int, m: int, n: int) -> int:
+    """Number of arrangements of m and n untied values whose U is at most u.
+
+    The generating function of U is (1 - q^(n+1))...(1 - q^(n+m)) over
+    (1 - q)...(1 - q^m). Its numerator has at most 2^m terms, each of which
+    shifts the number of partitions: inclusion and exclusion of parts that are
+    too long. Memory does not grow with n.
     """
-    if m > n:
-        m, n = n, m
-    coeffs = [1]
+    shifts = Counter({0: 1})
     for i in range(1, m + 1):
-        k = n + i
-        grown = coeffs + [0] * k
-        for j in range(len(grown) - 1, k - 1, -1):
-            grown[j] -= grown[j - k]
-        for j in range(i, len(grown)):
-            grown[j] += grown[j - i]
-        coeffs = grown[: i * n + 1]
-    return coeffs
+        for shift, sign in list(shifts.items()):
+            if shift + n + i <= u:
+                shifts[shift + n + i] -= sign
+    return sum(sign * partitions_up_to(u - shift, m) for shift, sign in shifts.items())
 
 
 def exact_two_sided_p(u: float, m: int, n: int) -> float:
-    """Exact two-sided p of U for groups of m and n with no ties."""
-    counts = u_counts(int(m), int(n))
-    total = math.comb(int(m) + int(n), int(m))
-    hi = max(u, m * n - u)
-    start = int(math.ceil(hi - 1e-9))
-    tail = sum(counts[start:])
-    return min(1.0, 2.0 * tail / total)
+    """Exact two-sided p of U for groups of m and n with no ties, the smaller of at most a few rows."""
+    m, n = sorted((int(m), int(n)))
+    least = math.floor(min(u, m * n - u) + 1e-9)
+    return min(1.0, 2 * arrangements_up_to(least, m, n) / math.comb(m + n, m))
 
 
 @pandas_udf(T.DoubleType())

@@ -42,23 +42,19 @@ def _rows(weight: str | None, counted: Column | None = None) -> Column:
     return F.sum(one if counted is None else F.when(counted, one).otherwise(0))
 
 
-def _cells(df: DataFrame, a: str, b: str, by: list[str], weight: str | None = None) -> DataFrame:
+def _seen_cells(df: DataFrame, a: str, b: str, by: list[str], weight: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Counts of the (a, b) pairs that occur, of each a and of each b, and the size of each key's table."""
     kept = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
     cells = kept.groupBy(*by, F.col(a).alias("row_value"), F.col(b).alias("col_value")).agg(_rows(weight).alias("observed"))
     rows = cells.groupBy(*by, "row_value").agg(F.sum("observed").alias("row_total"))
     cols = cells.groupBy(*by, "col_value").agg(F.sum("observed").alias("col_total"))
-    n = cells.groupBy(*by).agg(F.sum("observed").alias("n"))
-    # Every row value meets every column value of its key: the table's cells.
-    grid = rows.join(cols, by).join(n, by)
-    full = grid.join(cells, [*by, "row_value", "col_value"], "left")
-    return full.select(
-        *by,
-        "row_value",
-        "col_value",
-        F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
-        (F.col("row_total").cast("double") * F.col("col_total") / F.col("n")).alias("expected"),
-        "n",
-    )
+    inverse = [F.sum(1 / F.col(c)).alias(f"{c}_inverse") for c in ("row_total", "col_total")]
+    dims = rows.groupBy(*by).agg(F.sum("row_total").cast("long").alias("n"), F.count("*").alias("r"), inverse[0])
+    return cells, rows, cols, dims.join(cols.groupBy(*by).agg(F.count("*").alias("k"), inverse[1]), by)
+
+
+def _expected() -> Column:
+    return (F.col("row_total").cast("double") * F.col("col_total") / F.col("n")).alias("expected")
 
 
 def contingency(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
@@ -67,8 +63,12 @@ def contingency(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFr
     Rows with NULL a or b are dropped. Pairs never seen together appear with
     observed 0. expected = row total x column total / n.
     """
-    keys, keyed = _with_key(df, by)
-    return _cells(keyed, a, b, keys).drop(_ALL)
+    by, df = _with_key(df, by)
+    cells, rows, cols, dims = _seen_cells(df, a, b, by)
+    # Every row value meets every column value of its key: the table's cells.
+    grid = rows.join(cols, by).join(dims, by).join(cells, [*by, "row_value", "col_value"], "left")
+    observed = F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed")
+    return grid.select(*by, "row_value", "col_value", observed, _expected(), "n").drop(_ALL)
 
 
 def chi_square_table(
@@ -76,29 +76,32 @@ def chi_square_table(
 ) -> DataFrame:
     """Chi-square test of independence of a and b per key, with Cramer's V.
 
-    dof = (r - 1)(k - 1); for dof 1 Yates' correction replaces |O - E| by
-    max(|O - E| - 0.5, 0). dof 0 gives statistic 0, p 1 and V NULL. Values are
-    unrounded; see ``round_chi_square``. ``weight`` names a column that says how
-    many rows each row stands for.
+    Only pairs that occur are gone through: each other cell adds its expected
+    count, and these sum up to n less the expected counts of the cells seen.
+    dof = (r - 1)(k - 1); for dof 1 Yates' correction replaces |O - E|, the same
+    in all four cells, by max(|O - E| - 0.5, 0). dof 0 gives statistic 0, p 1 and
+    V NULL. Values are unrounded; see ``round_chi_square``. ``weight`` names a
+    column that says how many rows each row stands for.
     """
     by, df = _with_key(df, by)
-    cells = _cells(df, a, b, by, weight)
-    dims = cells.groupBy(*by).agg(
-        F.count_distinct("row_value").alias("r"),
-        F.count_distinct("col_value").alias("k"),
-        F.first("n").alias("n"),
+    cells, rows, cols, dims = _seen_cells(df, a, b, by, weight)
+    gap = F.col("observed") - F.col("expected")
+    seen = cells.join(rows, [*by, "row_value"]).join(cols, [*by, "col_value"]).join(dims.select(*by, "n"), by).withColumn("expected", _expected())
+    sums = seen.groupBy(*by).agg(
+        F.sum(gap * gap / F.col("expected")).alias("seen"), F.sum("expected").alias("expected"), F.count("*").alias("cells"), F.max(F.abs(gap)).alias("gap"))
+    stats = dims.join(sums, by).withColumn("dof", ((F.col("r") - 1) * (F.col("k") - 1)).cast("int"))
+    corrected = F.greatest(F.col("gap") - 0.5, F.lit(0.0))
+    unseen = F.when(F.col("cells") < F.col("r") * F.col("k"), F.col("n") - F.col("expected")).otherwise(0.0)
+    stat = (
+        F.when(F.col("dof") == 0, F.lit(0.0))
+        .when(F.col("dof") == 1, corrected * corrected * F.col("n") * F.col("row_total_inverse") * F.col("col_total_inverse"))
+        .otherwise(F.col("seen") + unseen)
     )
-    dims = dims.withColumn("dof", ((F.col("r") - 1) * (F.col("k") - 1)).cast("int"))
-    joined = cells.drop("n").join(dims, by)
-    gap = F.abs(F.col("observed") - F.col("expected"))
-    gap = F.when(F.col("dof") == 1, F.greatest(gap - F.lit(0.5), F.lit(0.0))).otherwise(gap)
-    stats = joined.groupBy(*by, "n", "r", "k", "dof").agg(F.sum(gap * gap / F.col("expected")).alias("stat"))
-    stat = F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.col("stat"))
     stats = stats.withColumn("chi2_stat", stat)
     v = F.sqrt(F.try_divide(F.col("chi2_stat"), F.col("n") * (F.least("r", "k") - F.lit(1))))
     p = chi2_sf(F.col("chi2_stat"), F.col("dof"))
     return stats.select(
-        *[k for k in by if k != _ALL], F.col("n").cast("long").alias("n"), "r", "k", "dof", "chi2_stat",
+        *[k for k in by if k != _ALL], "n", "r", "k", "dof", "chi2_stat",
         p.alias("p_value"),
         F.when(F.col("dof") == 0, F.lit(None).cast("double")).otherwise(v).alias("cramers_v"),
         (p < F.lit(alpha)).alias("is_significant"),

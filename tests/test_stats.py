@@ -1,13 +1,14 @@
 """Hypothesis tests: known values, a brute-force U, range-split invariance and SQL statements."""
 
 import itertools
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_tables, sf_dir
-from ledgerline.functions.distributions import exact_two_sided_p, u_counts
+from ledgerline.functions.distributions import arrangements_up_to, exact_two_sided_p
 from ledgerline.operators import ranking, stats
 from ledgerline.plans import stats_jobs as jobs
 from ledgerline.plans import stats_sql as sql
@@ -68,16 +69,39 @@ def test_group_stats_descriptives(spark):
     assert (r.n, r.median, r.mean, r.iqr, r.std) == (4, 3.0, 3.75, 3.25, 2.681)
 
 
-def test_u_counts_match_enumeration():
-    for m, n in [(1, 1), (2, 3), (3, 3), (4, 2)]:
-        counts = [0] * (m * n + 1)
-        for pick in itertools.combinations(range(m + n), m):
-            ranks = [p + 1 for p in pick]
-            counts[sum(ranks) - m * (m + 1) // 2] += 1
-        assert u_counts(m, n) == counts
+def test_exact_u_matches_enumeration():
+    for m, n in [(1, 1), (1, 6), (2, 3), (3, 3), (3, 7), (5, 6), (8, 2)]:
+        found = [sum(a > b for i, a in enumerate(chosen) for b in range(m + n) if b not in chosen) for chosen in itertools.combinations(range(m + n), m)]
+        for u in range(m * n + 1):
+            assert arrangements_up_to(u, *sorted((m, n))) == sum(x <= u for x in found)
+            assert exact_two_sided_p(u, m, n) == min(1, 2 * sum(x <= min(u, m * n - u) for x in found) / len(found))
     assert exact_two_sided_p(0, 3, 3) == pytest.approx(0.1)
 
 
+def test_exact_u_of_a_few_rows_against_very_many():
+    """The sum of eight uniform ranks is nearly normal; the work does not grow with the other group."""
+    m, n = 8, 10**12
+    sd = math.sqrt(m * n * (m + n + 1) / 12)
+    for z in (0.5, 1.0, 2.0):
+        p = exact_two_sided_p(m * n / 2 + z * sd, n, m)
+        assert p == pytest.approx(math.erfc(z / math.sqrt(2)), abs=0.01)
+        assert p == exact_two_sided_p(m * n / 2 - z * sd, m, n)
+
+
+def test_chi_square_of_sparse_and_weighted_tables(spark):
+    """Most cells of these tables are empty; every one of them counts."""
+    rng = random.Random(3)
+    rows = [(k, rng.randrange(9), rng.randrange(7) ** 2 // 6, rng.randint(1, 4)) for k in range(3) for _ in range(14)]
+    found = stats.chi_square_table(spark.createDataFrame(rows, "key int, a int, b int, w int"), "a", "b", ["key"], weight="w").collect()
+    for r in found:
+        own = [x[1:] for x in rows if x[0] == r.key]
+        total = sum(w for *_, w in own)
+        cells = [(sum(w for x, y, w in own if (x, y) == (a, b)), sum(w for x, _, w in own if x == a) * sum(w for _, y, w in own if y == b) / total)
+                 for a in {x for x, *_ in own} for b in {y for _, y, _ in own}]
+        assert len(cells) == r.r * r.k and r.n == total
+        assert r.chi2_stat == pytest.approx(sum((o - e) ** 2 / e for o, e in cells))
+
+
 def test_u_equals_pairwise_count_per_key_across_ranges(spark):
     rng = random.Random(7)
     rows = [(k, float(rng.randint(0, 40)), rng.choice([0, 1])) for k in ("a", "b", "c") for _ in range(120)]
