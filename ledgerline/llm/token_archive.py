@@ -9,6 +9,7 @@ one block be decoded at many places at once.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,46 +20,53 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import slices
-from ledgerline.llm.word_pieces import PieceEncoder, byte_symbols, encode_texts, vocabulary_json
+from ledgerline.llm.batches import filled, slices
+from ledgerline.llm.word_pieces import PRETOKEN, byte_symbols, vocabulary_json
 from ledgerline.session import new_work_dir, ship_library
 
 MAX_BITS = 18
 CHECKPOINT_IDS = 1024
-KNOWN_PIECES = 1_000_000
 BLOCK_BYTES = 2 << 20
+_LOOK_AHEAD = r"|\s+(?!\S)"
+_REPEATED_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
 
 
-class LibraryEncoder(PieceEncoder):
-    """The tokenizers library's BPE model over distinct words; the first ``KNOWN_PIECES`` pieces are remembered."""
+class TextEncoder:
+    """Whole texts to ids by tiktoken, with ranks and special tokens of a byte-level vocabulary of the tokenizers library.
+
+    Ids are those of that library, which itself encodes the texts whose runs of
+    white space are too long for tiktoken's pattern matcher.
+    """
 
     def __init__(self, definition: str):
-        super().__init__(definition)
-        self.symbol = {byte: char for char, byte in byte_symbols().items()}
-        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def merge(self, words: pa.BinaryArray) -> pa.ListArray:
-        tokenize, symbol = self.library.model.tokenize, self.symbol
-        found = [[t.id for t in tokenize(word.decode("latin-1").translate(symbol))] for word in words.to_pylist()]
-        return pa.array(found, pa.list_(pa.uint32()))
-
-    def encode(self, pieces: pa.StringArray) -> pa.ListArray:
-        place = pc.fill_null(pc.index_in(pieces, self.pieces), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-        unseen = place < 0
-        new = pieces.filter(pa.array(unseen))
-        ids = super().encode(new)
-        place[unseen] = len(self.ids) + np.arange(len(new))
-        found = pa.concat_arrays([self.ids, ids]).take(pa.array(place))
-        if room := max(0, KNOWN_PIECES - len(self.pieces)):
-            self.pieces = pa.concat_arrays([self.pieces, new.slice(0, room)])
-            self.ids = pa.concat_arrays([self.ids, ids.slice(0, room)])
-        return found
+        import tiktoken
+
+        parsed, symbols = json.loads(definition), byte_symbols()
+        special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        ranks = {bytes(symbols[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
+        self.definition = definition
+        # The look-ahead decides only where white space repeats, and is slow to match.
+        patterns = PRETOKEN.pattern.replace(_LOOK_AHEAD, ""), PRETOKEN.pattern
+        self.encodings = [tiktoken.Encoding("byte-level", pat_str=p, mergeable_ranks=ranks, special_tokens=special) for p in patterns]
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; null counts as empty."""
+        texts = filled(texts)
+        return [*map(self.encode, texts.to_pylist(), pc.match_substring_regex(texts, _REPEATED_SPACE).to_pylist())]
+
+    def encode(self, text: str, repeated_space: bool = True) -> np.ndarray:
+        try:
+            return self.encodings[repeated_space].encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            return np.array(Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(1)
-def _encoder(definition: str) -> LibraryEncoder:
+def _encoder(definition: str) -> TextEncoder:
     """The worker's encoder, kept from task to task."""
-    return LibraryEncoder(definition)
+    return TextEncoder(definition)
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
@@ -137,13 +145,12 @@ def write_archive(documents: DataFrame, path: str, text: str = "text", key: str
     kind = documents.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.set_cpu_count(1)
-        before = 0
+        before, end = 0, np.array([end_id], np.uint32)
         for part in slices(batches, text, BLOCK_BYTES):
-            ids, ends = encode_texts(part.column(text), _encoder(definition.value).encode)
-            ids = np.insert(ids, ends[1:], end_id)
-            ends = ends + np.arange(len(ends))
-            lists = [pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), x) for x in (part.column(key), pa.array(np.diff(ends)))]
+            encoded = _encoder(definition.value).encode_all(part.column(text))
+            ids = np.concatenate([x for own in encoded for x in (own, end)])
+            sizes = pa.array([len(own) + 1 for own in encoded], pa.int64())
+            lists = [pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), x) for x in (part.column(key), sizes)]
             own = [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([before])]
             yield pa.RecordBatch.from_arrays([*own, *lists, pa.array([ids.astype("<u4").tobytes()], pa.binary())], ["part", "before", "keys", "sizes", "ids"])
             before += len(ids)

@@ -47,6 +47,15 @@ def test_archive_gives_back_all_ids_in_key_order(spark, odd_documents, vocabular
     assert keys == sorted(keys, key=lambda k: (k is not None, k or 0))
 
 
+def test_whole_texts_are_encoded_as_by_the_library(vocabulary):
+    encoder, library = token_archive.TextEncoder(vocabulary_json(vocabulary)), Tokenizer.from_file(vocabulary)
+    for text in ("a" + " " * 1_000_000 + "b", "ab" * 100_000, "x<|endoftext|> y", "\u3000\u200b\x85 ٣४ ǅ\u0301'LL's"):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    spaces = ["", " ", "\n", "\t", "\x0b", "\x85", "\xa0", "\u2003", "\u3000", "  ", " \n", "\n ", "\u3000\x85", "\x1f "]
+    texts = [*spaces, *(f"a{s}b" for s in spaces), *(f"a.{s}" for s in spaces), *(f"{s}12" for s in spaces)]
+    assert [ids.tolist() for ids in encoder.encode_all(pa.array(texts))] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_archive_and_encoding_of_no_documents(spark, odd_documents, vocabulary, tmp_path):
     token_archive.write_archive(odd_documents.where("false"), str(tmp_path / "archive"), vocabulary=vocabulary)
     assert token_archive.read_archive(spark, str(tmp_path / "archive")).count() == 0
