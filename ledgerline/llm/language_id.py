@@ -23,12 +23,12 @@ from ledgerline.session import ship_library
 
 ORDER = 5
 TRAINING_TEXTS = 800
-TRAINING_CHARS = 5_000
 CALIBRATION_QUANTILE = 0.999
 TOLERANCE = 1.75
 PRIOR_CHARS = 50
 SCORED_WORDS = 30_000
 UNDETERMINED = "und"
+_ANY_WORD = pa.array(["abcde"])  # for a model that knows no words: long enough for every order
 
 
 def _ngrams(words: pa.StringArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ def _ngrams(words: pa.StringArray, order: int) -> tuple[list[np.ndarray], np.nda
     hashes, last = [], np.zeros(len(chars), np.uint64)
     for n in range(order):
         char = np.zeros(len(chars), np.uint64)
-        char[n:] = chars[: len(chars) - n]
+        char[n:] = chars[: max(0, len(chars) - n)]
         last = (last ^ (char + np.uint64(n + 1))) * np.uint64(0x9E3779B97F4A7C15)
         last ^= last >> np.uint64(29)
         hashes.append(np.where(place >= n, last, np.uint64(0)))
@@ -53,9 +53,9 @@ def _ngrams(words: pa.StringArray, order: int) -> tuple[list[np.ndarray], np.nda
 
 
 def _clean(words: pa.StringArray) -> pa.StringArray:
-    """Lower-case words with everything but letters as single spaces."""
+    """Lower-case words with everything but letters as single spaces; marks without a letter are no word."""
     letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}]+", " ")
-    return pc.utf8_trim(letters, " ")
+    return pc.if_else(pc.match_substring_regex(letters, r"\p{L}"), pc.utf8_trim(letters, " "), "")
 
 
 def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
@@ -160,21 +160,20 @@ def fit(words: pa.StringArray, counts: np.ndarray, languages: list[str], order:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit and calibrate on a bounded sample: about ``texts_per_language`` texts of each label, chosen
-    by a hash of their first ``TRAINING_CHARS`` characters, which are all that is read of them.
+    """Fit and calibrate on a bounded sample: about ``texts_per_language`` whole texts of each label, chosen by their hash.
 
-    Rows without text or label are left out. Copies of a text count once, both in the
+    Rows without text or label are left out; without any other rows, the model finds no language. Copies of a text count once, both in the
     sample and in the share that is drawn, so that it is neither larger nor smaller
     whatever repeats. One text in eight is kept out of
     the counts and sets the rejection threshold of its language.
     """
     spark = labelled.sparkSession
     ship_library(spark)
-    rows = labelled.select(F.substring(text, 1, TRAINING_CHARS).alias("text"), F.col(label).alias("label")).dropna()
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
     sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        raise ValueError("no labelled texts to learn languages from")
+        return fit(_ANY_WORD, np.ones((1, 1)), [UNDETERMINED])
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1_000_000.0)
     chosen = rows.where(draw < share[F.col("label")]).select("text", "label", (F.pmod(F.crc32("text"), F.lit(8)) == 0).alias("kept_out")).distinct()
@@ -193,7 +192,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", texts_pe
     words = words.combine_chunks() if isinstance(words, pa.ChunkedArray) else words
     counts = np.zeros((len(words.dictionary), len(languages)))
     counts[words.indices.to_numpy(), np.searchsorted(languages, found.column("label").to_pylist())] = found.column("n").to_numpy()
-    model = fit(words.dictionary, counts, languages) if len(counts) else fit(pa.array(["a"]), np.ones((1, len(languages))), languages)
+    model = fit(words.dictionary, counts, languages) if len(counts) else fit(_ANY_WORD, np.ones((1, len(languages))), languages)
     shared = spark.sparkContext.broadcast(model)
 
     def score(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -224,7 +223,8 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", car
     def predict(part: pa.RecordBatch) -> pa.RecordBatch:
         best, lowest, score, n, accepted = shared.value.choose(part.column(0))
         names = np.where(n > 0, np.array(shared.value.languages, object)[best], UNDETERMINED)
-        found = [pa.array(names, pa.string()), pa.array(np.where(n > 0, score, 0.0)), pa.array(lowest), pa.array(accepted)]
+        known = names != UNDETERMINED
+        found = [pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(lowest), pa.array(accepted & known)]
         return pa.RecordBatch.from_arrays([*part.columns[1:], *found], [*carry, "language", "score", "cross_entropy", "accepted"])
 
     carried = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carry)

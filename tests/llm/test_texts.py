@@ -31,6 +31,37 @@ def test_languages_of_held_out_texts(spark, odd_documents):
     assert not language_id.identify(unlike, model).first().accepted
 
 
+def test_languages_without_labels_or_letters(spark, odd_documents):
+    nothing = language_id.train(odd_documents.select("text", F.lit(None).cast("string").alias("lang")))
+    found = language_id.identify(odd_documents, nothing).collect()
+    assert len(found) == odd_documents.count() and {(r.language, r.score, r.accepted) for r in found} == {("und", 0, False)}
+    rng = random.Random(8)
+    model = language_id.train(spark.createDataFrame([(sentence(rng, language), language) for _ in range(40) for language in SYLLABLES], "text string, lang string"))
+    one = spark.createDataFrame([(1, "k")], "doc_id long, text string")
+    assert language_id.identify(one, model).first().language == "xa"
+    marks = spark.createDataFrame([(1, "\u0301\u0302 \u0303"), (2, "12 \u0301, 3")], "doc_id long, text string")
+    assert {(r.language, r.score) for r in language_id.identify(marks, model).collect()} == {("und", 0)}
+    assert language_id.identify(odd_documents.where("false"), model).count() == 0
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    """Clean documents stay; copies, near copies, benchmark items, texts without letters and repeated passages go."""
+    rng = random.Random(9)
+    clean = {i: sentence(rng, ["xa", "yo"][i % 2], 120) for i in range(60)}
+    item, passage = sentence(rng, words=30), sentence(rng, words=70)
+    rows = [(i, t, ["xa", "yo"][i % 2], "s", len(t)) for i, t in clean.items()]
+    rows += [(100, clean[0], "xa", "s", 1), (101, "12 34 !", None, None, None), (102, None, None, None, None), (103, f"{sentence(rng)} {item} {sentence(rng)}", "xa", "s", 1)]
+    rows += [(104 + i, f"{sentence(rng, words=90)}\n{passage}", "xa", "s", 1) for i in range(2)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for name, documents in (("some", rows), ("none", [])):
+        spark.createDataFrame(documents, schema).write.parquet(str(tmp_path / name / "documents.parquet"))
+        spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / name / "benchmark.parquet"))
+    found = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, str(tmp_path / "some")).collect()}
+    assert clean.items() <= found.items() and set(found) == {*clean, 104, 105}
+    assert passage in found[104] and passage not in found[105]
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_a_language_is_learned_whatever_repeats(spark):
     rng = random.Random(6)
     rows = [(sentence(rng, language), language) for _ in range(60) for language in SYLLABLES] + [("sch", "yo")] * 20_000
