@@ -1,30 +1,29 @@
 """Sharding by balanced label propagation.
 
-Large groups of linked documents are placed first, whole if a shard has room.
-The other documents start in hashed shards and move, round by round, towards the
-shard where most of their linked documents are, as far as shard quotas allow. A
-last step makes the shards equal to within one row: unlinked documents move first.
+Linked documents start in hashed shards. Round by round, the documents of each hub
+vote for the shard where most of them are, and those that are elsewhere move there
+if its quota has room. A shard that too many hubs claim takes the largest ones; the
+others vote again among the shards with room for them. Documents without links then
+fill the shards up, so that row counts are equal to within one.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranking import row_numbers
+from ledgerline.operators.ranking import row_numbers, running_sums
 from ledgerline.session import checkpointed
 
 SHARDS = 40
-SLACK = 0.25
-MAX_ROUNDS = 8
-# Groups placed one by one; any further one is smaller than this part of all documents.
-PLACED_FIRST = 10_000
+MAX_ROUNDS = 12
+SIZE_LEVELS = 64
 
 
-def _loads(placed: DataFrame, shards: int, column: str = "shard") -> list[int]:
-    counts = {r[column]: r["n"] for r in placed.groupBy(column).agg(F.count("*").alias("n")).collect()}
+def _loads(placed: DataFrame, shards: int) -> list[int]:
+    counts = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     return [counts.get(s, 0) for s in range(shards)]
 
 
@@ -37,76 +36,63 @@ def _quotas(rows: int, shards: int) -> list[int]:
     return [least + (s < more) for s in range(shards)]
 
 
-def _pack(groups: list[tuple[int, int]], rooms: list[int]) -> list[tuple[int, int, int, int]]:
-    """Hub, first and end member, and shard of each group's parts; ``rooms`` keeps what is left.
+def _cut(links: DataFrame, most: int) -> DataFrame:
+    """Links with the ``size`` of their hub; hubs of over ``most`` documents become as few parts as fit."""
+    sizes = links.groupBy("hub").agg(F.count("*").alias("size")).where("size > 1")
+    sized = checkpointed(links.join(sizes, "hub").select("node", F.xxhash64("hub").alias("hub"), "size"))
+    parts = row_numbers(sized.where(F.col("size") > most), ["hub"], ["node"], "_n").withColumn("_part", F.floor(F.col("_n") / most))
+    parts = parts.select("node", F.xxhash64("hub", "_part").alias("hub"), F.least(F.lit(most), F.col("size") - F.col("_part") * most).alias("size"))
+    return sized.where(F.col("size") <= most).unionByName(parts.where("size > 1"))
+
 
-    A group goes to the fullest shard that can hold it; one that fits nowhere fills the emptiest shards.
+def _claims(state: DataFrame, quotas: list[int], loads: dict[tuple[int, int], int]) -> DataFrame:
+    """The shard that each hub votes for, as ``goal`` with its ``votes``: of those with room, the one with most of its documents.
+
+    Room is what hubs of the same or a higher size level leave, as smaller ones give way.
     """
-    places = []
-    for hub, size in groups:
-        at = 0
-        while at < size:
-            fits = [s for s, room in enumerate(rooms) if room >= size - at]
-            shard = min(fits, key=rooms.__getitem__) if fits else max(range(len(rooms)), key=rooms.__getitem__)
-            n = min(rooms[shard], size - at)
-            places.append((hub, at, at + n, shard))
-            rooms[shard] -= n
-            at += n
-    return places
+    rooms = [(level, [q - sum(loads.get((s, k), 0) for k in range(level, SIZE_LEVELS)) for s, q in enumerate(quotas)]) for level in range(SIZE_LEVELS)]
+    rooms = F.broadcast(state.sparkSession.createDataFrame(rooms, "level int, rooms array<long>"))
+    votes = state.groupBy("hub", "size", "level", "held", "shard").agg(F.count("*").alias("n")).join(rooms, "level")
+    fits = F.col("held").eqNullSafe(F.col("shard")) | (F.element_at("rooms", F.col("shard") + 1) >= F.col("size"))
+    choice = F.max(F.when(fits, F.struct("n", F.xxhash64("hub", "shard").alias("tie"), "shard")))
+    chosen = votes.groupBy("hub", "size").agg(choice.alias("own"), F.first("rooms").alias("rooms"))
+    elsewhere = F.array_max(F.transform("rooms", lambda room, s: F.struct((room >= F.col("size")).alias("fits"), F.xxhash64("hub", s).alias("tie"), s.alias("shard"))))
+    return chosen.select("hub", "size", F.coalesce("own.n", F.lit(0)).alias("votes"), F.coalesce("own.shard", elsewhere["shard"]).alias("goal"))
 
 
 def propagate(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Add ``shard``, ``tied`` (a linked document is in the same shard) and ``fixed`` (its group was placed first) to ``nodes``.
-
-    ``nodes`` has a unique ``node``; ``links`` has ``node`` and ``hub``, and
-    documents with a hub in common are linked. The largest groups without links
-    to others are placed first, whole wherever a shard has room. The others
-    start where room is left and move by votes, which are counts by hub and
-    shard, so neither pairs nor whole groups are ever formed. Of these, a hub
-    too large for one shard is cut into as few parts as fit.
+    """``shard`` of every linked node, and the hub that it is ``tied`` to there (null if that found no room).
+
+    ``nodes`` has a unique ``node``; ``links`` has ``node`` and ``hub``, and nodes
+    with a hub in common are linked. Votes are counts by hub and shard, so
+    neither pairs nor whole groups are ever formed. Tied nodes never exceed a
+    shard's quota. Ends when every hub is together, nothing changes, or after
+    ``rounds``.
     """
-    rooms = _quotas(nodes.count(), shards)
-    quota = max(1, *rooms)
-    sizes = links.groupBy("hub").agg(F.count("*").alias("size")).where("size > 1")
-    links = checkpointed(links.join(sizes, "hub").select("node", F.xxhash64("hub").alias("hub"), "size"))
-    linked = links.groupBy("node").agg(F.min("hub").alias("hub"), (F.min("hub") != F.max("hub")).alias("several"))
-    entangled = links.join(linked.where("several").select("node"), "node", "left_semi").select("hub").distinct()
-    groups = links.join(entangled, "hub", "left_anti").select("node", "hub").distinct()
-    largest = groups.groupBy("hub").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "hub").limit(PLACED_FIRST).collect()
-    places = nodes.sparkSession.createDataFrame(_pack([(r["hub"], r["size"]) for r in largest], rooms), "hub long, start long, stop long, goal int")
-    cut = places.where("start > 0").select("hub").distinct()
-    whole = groups.join(places.join(cut, "hub", "left_anti"), "hub").select("node", "hub", "goal")
-    parts = row_numbers(groups.join(cut, "hub", "left_semi").select("node", "hub"), ["hub"], ["node"], "_n").join(places, "hub").where("_n >= start and _n < stop")
-    first = whole.unionByName(parts.select("node", "hub", "goal")).withColumnRenamed("hub", "fixed")
-    # Linked documents start together, in a shard drawn by the room that is left.
-    draw = F.pmod(F.xxhash64(F.coalesce("_group", "node")), F.lit(max(1, sum(rooms))))
-    start = F.least(sum((F.when(draw >= end, 1).otherwise(0) for end in accumulate(rooms)), F.lit(0)), F.lit(shards - 1))
-    placed = nodes.join(linked.select("node", F.col("hub").alias("_group")), "node", "left").join(first, "node", "left")
-    placed = checkpointed(placed.select(*nodes.columns, "fixed", F.coalesce("goal", start).cast("int").alias("shard")))
-    links = links.join(places.select("hub").distinct(), "hub", "left_anti")
-    links = checkpointed(links.select("node", F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / quota))).alias("hub")))
-    for step in range(rounds):
-        votes = links.join(placed.select("node", "shard"), "node").groupBy("hub", "shard").agg(F.count("*").alias("n"))
-        best = votes.groupBy("hub").agg(F.max(F.struct("n", F.xxhash64("hub", "shard").alias("tie"), "shard")).alias("best"))
-        wishes = links.join(best, "hub").groupBy("node").agg(F.max(F.struct("best.n", "hub", "best.shard")).alias("wish"))
-        wanted = checkpointed(placed.join(wishes, "node", "left").withColumn("goal", F.coalesce("wish.shard", "shard")))
-        moving = wanted.where("goal != shard")
-        arrivals, loads = _loads(moving, shards, "goal"), _loads(placed, shards)
-        if not sum(arrivals):
+    quotas = _quotas(nodes.count(), shards)
+    start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    level = F.length(F.bin("size"))
+    state = checkpointed(_cut(links, max(1, min(quotas))).select("node", "hub", "size", level.alias("level"), start.alias("shard"), F.lit(None).cast("int").alias("held")))
+    loads: dict[tuple[int, int], int] = {}
+    for _ in range(rounds):
+        claims = _claims(state, quotas, loads).withColumn("_order", -F.col("size"))
+        ranked = running_sums(claims, ["_order", "hub"], ["size"], ["goal"])
+        won = ranked.where(F.col("size_before") + F.col("size") <= _by_shard("goal", quotas)).select("hub", "votes", "goal")
+        # A node of several hubs follows the one with most votes.
+        lead = F.max(F.when(F.col("goal").isNotNull(), F.struct("votes", "hub", "goal"))).over(Window.partitionBy("node"))
+        moved = state.join(won, "hub", "left").withColumn("_to", F.coalesce(lead["goal"], "shard"))
+        state = checkpointed(moved.select("node", "hub", "size", "level", F.col("_to").alias("shard"), F.col("goal").alias("held"), (F.col("_to") != F.col("shard")).alias("moved")))
+        apart = F.count_if(~F.col("held").eqNullSafe(F.col("shard")))
+        seen = state.groupBy("held", "level").agg(F.count("*").alias("n"), apart.alias("apart"), F.count_if("moved").alias("moved")).collect()
+        before, loads = loads, {(r["held"], r["level"]): r["n"] for r in seen if r["held"] is not None}
+        if not any(r["apart"] for r in seen) or (loads == before and not any(r["moved"] for r in seen)):
             break
-        # A hub moves as one: its own draw decides whether the goal's free places are for it.
-        chance = [min(1.0, max(0.0, (1 + SLACK) * quota - load) / a) if a else 0.0 for a, load in zip(arrivals, loads)]
-        draw = F.pmod(F.xxhash64("wish.hub", F.lit(step)), F.lit(1_000_000)) / F.lit(1_000_000.0)
-        moved = F.when(draw < _by_shard("goal", chance), F.col("goal")).otherwise(F.col("shard"))
-        placed = checkpointed(wanted.select(*nodes.columns, "fixed", moved.alias("shard")))
-    together = links.join(placed.select("node", "shard"), "node").groupBy("hub", "shard").agg(F.count("*").alias("n")).where("n > 1")
-    tied = links.join(placed.select("node", "shard"), "node").join(together, ["hub", "shard"]).groupBy("node").agg(F.max("hub").alias("tied"))
-    return placed.join(tied, "node", "left").withColumn("tied", F.coalesce("fixed", "tied"))
+    return state.groupBy("node").agg(F.max("shard").alias("shard"), F.max(F.when(F.col("held") == F.col("shard"), F.col("hub"))).alias("tied"))
 
 
 def settle(placed: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Give every row a ``shard`` and a ``slot`` so that counts differ by one at most; ``fixed`` rows stay, ``tied`` ones if they can."""
-    numbered = checkpointed(row_numbers(placed.withColumn("_loose", F.when(F.col("fixed").isNotNull(), 0).when(F.col("tied").isNotNull(), 1).otherwise(2)), ["shard"], ["_loose", "tied", "node"], "slot"))
+    """Give every row a ``shard`` and a ``slot`` so that counts differ by one at most; ``tied`` rows stay if they can."""
+    numbered = checkpointed(row_numbers(placed.withColumn("_loose", F.col("tied").isNull()), ["shard"], ["_loose", "tied", "node"], "slot"))
     loads = _loads(numbered, shards)
     quotas = _quotas(sum(loads), shards)
     kept = numbered.where(F.col("slot") < _by_shard("shard", quotas))
@@ -117,13 +103,19 @@ def settle(placed: DataFrame, shards: int = SHARDS) -> DataFrame:
     goal = sum((F.when(F.col("_n") >= end, 1).otherwise(0) for end in ends), F.lit(0))
     over = over.withColumn("shard", goal.cast("int"))
     over = over.withColumn("slot", F.col("_n") - _by_shard("shard", [e - f for e, f in zip(ends, free)]) + _by_shard("shard", loads)).drop("_n")
-    return kept.unionByName(over).drop("_loose", "tied", "fixed")
+    return kept.unionByName(over).drop("_loose", "tied")
 
 
 def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``nodes`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
     Row counts differ by at most one. Linked nodes share a shard unless its
-    quota forbids it. Nodes without links go where there is room.
+    quota forbids it; a hub too large for one shard fills as few as it can.
+    Nodes without links go where there is room. An empty table stays empty.
     """
-    return settle(propagate(nodes, links, shards), shards)
+    linked = checkpointed(propagate(nodes, links, shards))
+    rooms = [max(0, q - load) for q, load in zip(_quotas(nodes.count(), shards), _loads(linked, shards))]
+    draw = F.pmod(F.xxhash64("node"), F.lit(max(1, sum(rooms))))
+    start = F.least(sum((F.when(draw >= end, 1).otherwise(0) for end in accumulate(rooms)), F.lit(0)), F.lit(shards - 1))
+    placed = nodes.join(linked, "node", "left").withColumn("shard", F.coalesce("shard", start).cast("int"))
+    return settle(placed, shards)
