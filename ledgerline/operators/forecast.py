@@ -1,7 +1,7 @@
 """Many-series forecasting: ARIMA order search and fits, trend-and-seasonality
 fits, forecasts, the weighted ensemble and its expanding-window backtest.
 
-Each series (or series and fold) is one group of a grouped pandas job; the
+Each series is one group of a grouped pandas job, which also cuts its folds; the
 per-group work is a small NumPy fit. Groups are spread over an explicit
 number of partitions so that adaptive coalescing does not pack many small,
 CPU-heavy groups into one task. A group holds one series' rows, which are
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import arima, seasonal
-from ledgerline.operators.backtest import ape, fold_plan
-from ledgerline.operators.series import future_calendar, numbered
-from ledgerline.session import ship_library
+from ledgerline.operators.backtest import ape, fold_plan, fold_test_rows
+from ledgerline.operators.series import future_calendar
+from ledgerline.session import checkpointed, ship_library
 
 EPOCH = dt.date(1970, 1, 1)
+# Seasonal weight of the ensemble, in tenths, unless a backtest finds a better one.
+DEFAULT_TENTHS = 6
 
 ORDER_SEARCH_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()), T.StructField("p", T.IntegerType()),
@@ -251,39 +253,93 @@ def ensemble_forecast(series: DataFrame, horizon: int = 30, seasonal_weight: flo
                                                          blend.alias("ensemble_yhat"))
 
 
+def fold_forecasts(series: DataFrame, plan: DataFrame, horizon: int, arima_order=None, seasonal_kwargs: dict | None = None) -> DataFrame:
+    """Seasonal and ARIMA forecasts of every fold in ``plan``, fitted to the fold's first ``train_size`` rows.
+
+    Each series reaches its task once: its folds are beginnings of the same rows.
+    """
+    kw = dict(seasonal_kwargs or {})
+
+    def run(rows: pd.DataFrame, folds: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ds")
+        parts = [pd.DataFrame(columns=FOLD_FORECAST_SCHEMA.names)]
+        for fold, size in zip(folds["fold"], folds["train_size"]):
+            s_hat, a_hat = _fit_both(rows.iloc[:size], horizon, arima_order, kw)
+            parts.append(pd.DataFrame({"series_id": rows["series_id"].iloc[0], "fold": int(fold), "step": np.arange(1, horizon + 1, dtype="int32"),
+                                       "seasonal_yhat": s_hat, "arima_yhat": a_hat}))
+        return pd.concat(parts[1:] or parts)
+
+    rows = _spread(series.select("series_id", "ds", "y"), "series_id").groupBy("series_id")
+    return rows.cogroup(_spread(plan.select("series_id", "fold", "train_size"), "series_id").groupBy("series_id")).applyInPandas(run, FOLD_FORECAST_SCHEMA)
+
+
+def _fold_steps(series: DataFrame, plan: DataFrame, horizon: int, arima_order, seasonal_kwargs) -> DataFrame:
+    """Test rows of every fold beside what both models forecast for them."""
+    found = fold_forecasts(series, plan, horizon, arima_order, seasonal_kwargs)
+    tests = fold_test_rows(series, plan, with_last_train=False).withColumnRenamed("j", "step")
+    return tests.join(found, ["series_id", "fold", "step"])
+
+
+def _blend(seasonal_weight: float, arima_weight: float) -> F.Column:
+    return F.lit(seasonal_weight) * F.col("seasonal_yhat") + F.lit(arima_weight) * F.col("arima_yhat")
+
+
+def _mape(forecast: F.Column) -> F.Column:
+    return F.avg(_nan_free(ape(F.col("y"), forecast)))
+
+
 def ensemble_backtest(series: DataFrame, n_splits: int = 5, horizon: int = 30, seasonal_weight: float = 0.6,
                       arima_weight: float = 0.4, arima_order=None, seasonal_kwargs: dict | None = None) -> DataFrame:
     """Refit the ensemble on every fold of every series; MAPE of the ensemble and of each model.
 
-    Training rows of each fold are generated by position and joined on
-    (series_id, row number), one group per (series, fold). A series too short
-    for any fold has one row without fold and scores, with status
-    'insufficient_data'.
+    A series too short for any fold has one row without fold and scores, with
+    status 'insufficient_data'.
     """
     check_weights(seasonal_weight, arima_weight)
-    kw = dict(seasonal_kwargs or {})
     all_folds = fold_plan(series, n_splits, horizon)
-    plan = all_folds.where(F.col("status") == "ok")
-    num = numbered(series).select("series_id", "rn", "ds", "y")
-    train = plan.select("series_id", "fold", F.explode(F.sequence(F.lit(1), F.col("train_size"))).alias("rn")).join(
-        num, ["series_id", "rn"])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        s_hat, a_hat = _fit_both(pdf, horizon, arima_order, kw)
-        return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "fold": int(pdf["fold"].iloc[0]),
-                             "step": np.arange(1, horizon + 1, dtype="int32"), "seasonal_yhat": s_hat, "arima_yhat": a_hat})
-
-    fc = _spread(train, "series_id", "fold").groupBy("series_id", "fold").applyInPandas(run, FOLD_FORECAST_SCHEMA)
-    test = plan.select("series_id", "fold", "train_size", "test_size",
-                       F.explode(F.sequence(F.lit(1), F.col("test_size"))).alias("step"))
-    test = test.withColumn("rn", F.col("train_size") + F.col("step")).join(num, ["series_id", "rn"])
-    scored = test.join(fc, ["series_id", "fold", "step"])
-    blend = F.lit(seasonal_weight) * F.col("seasonal_yhat") + F.lit(arima_weight) * F.col("arima_yhat")
+    scored = _fold_steps(series, all_folds.where(F.col("status") == "ok"), horizon, arima_order, seasonal_kwargs)
     out = scored.groupBy("series_id", "fold", "train_size", "test_size").agg(
-        F.avg(_nan_free(ape(F.col("y"), blend))).alias("mape"),
-        F.avg(_nan_free(ape(F.col("y"), F.col("seasonal_yhat")))).alias("seasonal_mape"),
-        F.avg(_nan_free(ape(F.col("y"), F.col("arima_yhat")))).alias("arima_mape"),
+        _mape(_blend(seasonal_weight, arima_weight)).alias("mape"),
+        _mape(F.col("seasonal_yhat")).alias("seasonal_mape"),
+        _mape(F.col("arima_yhat")).alias("arima_mape"),
     ).select("series_id", F.col("fold").cast("int").alias("fold"), "train_size", "test_size", "mape", "seasonal_mape", "arima_mape",
              F.lit("ok").alias("status"))
     short = all_folds.where(F.col("status") != "ok").select("series_id", "fold", "train_size", "test_size", "status")
     return out.unionByName(short, allowMissingColumns=True)
+
+
+def tuned_weights(series: DataFrame, n_splits: int = 5, horizon: int = 30, threshold: float = 0.08, arima_order=None,
+                  seasonal_kwargs: dict | None = None) -> DataFrame:
+    """Per series with folds, the seasonal weight in tenths whose blend has the lowest mean fold MAPE.
+
+    Ties, and series without any MAPE, take the weight nearest the default of
+    0.6, then the lower. ``default_mape`` is the mean at 0.6. Status is
+    'refused' where a fold's MAPE at the chosen weight is above ``threshold``.
+    All weights are scored in one pass over the forecasts.
+    """
+    plan = fold_plan(series, n_splits, horizon).where(F.col("status") == "ok")
+    steps = _fold_steps(series, plan, horizon, arima_order, seasonal_kwargs)
+    folds = steps.groupBy("series_id", "fold").agg(F.array(*[_mape(_blend(w / 10, (10 - w) / 10)) for w in range(11)]).alias("mapes"))
+    weights = folds.select("series_id", F.posexplode("mapes").alias("tenths", "mape")).groupBy("series_id", "tenths").agg(
+        F.avg("mape").alias("mean"), F.max("mape").alias("worst"))
+    order = F.struct(F.col("mean").isNull().alias("unknown"), "mean", F.abs(F.col("tenths") - DEFAULT_TENTHS).alias("away"), "tenths", "worst")
+    best = weights.groupBy("series_id").agg(F.min(order).alias("best"), F.max(F.when(F.col("tenths") == DEFAULT_TENTHS, F.col("mean"))).alias("default_mape"))
+    return best.select("series_id", (F.col("best.tenths") / 10).alias("seasonal_weight"), F.col("best.mean").alias("mean_mape"), "default_mape",
+                       F.when(F.col("best.worst") > threshold, "refused").otherwise("ok").alias("status"))
+
+
+def tuned_forecasts(series: DataFrame, n_splits: int = 5, horizon: int = 30, threshold: float = 0.08, arima_order=None,
+                    seasonal_kwargs: dict | None = None) -> DataFrame:
+    """Forecasts at each series' best backtested weight, for the series that pass the accuracy gate.
+
+    The others keep their rows without a forecast: status 'refused' above
+    ``threshold``, 'insufficient_data' if too short for any fold.
+    """
+    tuned = checkpointed(tuned_weights(series, n_splits, horizon, threshold, arima_order, seasonal_kwargs))
+    passed = series.join(tuned.where("status = 'ok'").select("series_id"), "series_id", "left_semi")
+    found = ensemble_forecast(passed, horizon, arima_order=arima_order, seasonal_kwargs=seasonal_kwargs)
+    found = found.select("series_id", "step", _nan_free(F.col("seasonal_yhat")).alias("seasonal_yhat"), _nan_free(F.col("arima_yhat")).alias("arima_yhat"))
+    rows = future_calendar(series, horizon).join(tuned, "series_id", "left").join(found, ["series_id", "step"], "left")
+    yhat = F.col("seasonal_weight") * F.col("seasonal_yhat") + (1 - F.col("seasonal_weight")) * F.col("arima_yhat")
+    return rows.select("series_id", "step", "ds", "seasonal_weight", "mean_mape", "default_mape",
+                       F.coalesce("status", F.lit("insufficient_data")).alias("status"), "seasonal_yhat", "arima_yhat", yhat.alias("yhat"))

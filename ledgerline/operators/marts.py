@@ -157,6 +157,20 @@ def churn_risk_within(customers: DataFrame, within: Sequence[str], as_of=None, r
     return _labelled(out.withColumnRenamed("_neg_composite_tile", "churn_risk_quintile"), run_ts, within)
 
 
+def churn_labels_within(base: DataFrame, within: Sequence[str]) -> DataFrame:
+    """``churn_risk_label``, and ``documented_label`` by the documented scoring, of every customer in each group.
+
+    ``base`` has days_since_last_txn, _neg_frequency and _neg_monetary per customer.
+    """
+    tiled = tiles_within(base, within, ["days_since_last_txn", "_neg_frequency", "_neg_monetary"], "customer_id", 5)
+    recency, others = 6 - F.col("days_since_last_txn_tile"), F.col("_neg_frequency_tile") + F.col("_neg_monetary_tile")
+    scored = checkpointed(tiled.select(*within, "customer_id", (-(recency + others)).alias("_coded"), (-(recency + 12 - others)).alias("_documented")))
+    labels = F.array(*[F.lit(x) for x in CHURN_LABELS])
+    return tiles_within(scored, within, ["_coded", "_documented"], "customer_id", 5).select(
+        *within, "customer_id", F.element_at(labels, F.col("_coded_tile")).alias("churn_risk_label"),
+        F.element_at(labels, F.col("_documented_tile")).alias("documented_label"))
+
+
 def tenure_epochs(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Split each customer's tenure into 1 to 4 contiguous dated epochs.
 

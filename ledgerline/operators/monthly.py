@@ -1,4 +1,5 @@
-"""Customers month by month: cohort value, migration between risk buckets, observed segment history.
+"""Months compared: cohort value, migration between risk buckets, observed segment history,
+restated figures, and how the marts' labels came true.
 
 Rows are first reduced to one per customer and month (or load), with partial
 aggregates before the shuffle. Windows then run over a customer's months,
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import mean_to_cents, round_ratio
 from ledgerline.operators.customers import WINDOW_DAYS
-from ledgerline.operators.marts import OPEN_END, risk_bucket
+from ledgerline.operators.marts import OPEN_END, churn_labels_within, risk_bucket
 from ledgerline.operators.staging import clean_transactions, latest_versions
 from ledgerline.session import checkpointed
 
@@ -97,6 +98,34 @@ def risk_migration(staged: DataFrame) -> DataFrame:
     return counted.select(F.last_day(month_start(F.col("month"))).alias("month_end"), "from_bucket", "to_bucket", "customers", share.alias("share"))
 
 
+def risk_bucket_history(staged: DataFrame) -> DataFrame:
+    """Type-2 history of each customer's default-risk bucket, exact to the day.
+
+    A bucket can change on days with transactions and on the day after one has
+    left the trailing window, so only these days are looked at, up to the
+    latest transaction of all.
+    """
+    daily = checkpointed(staged.groupBy("customer_id", F.col("txn_date").alias("day"), F.col("credit_tier").alias("tier")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("default_flag").alias("d")))
+    last = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
+    # Counts per tier only grow, so the most frequent tier so far is the greatest count seen on any day.
+    seen = F.sum("n").over(Window.partitionBy("customer_id", "tier").orderBy("day"))
+    tiers = daily.repartition("customer_id").withColumn("most", F.when(F.col("tier").isNotNull(), F.struct((-seen).alias("n"), "tier")))
+    enters = F.struct("day", "n", "d", F.col("d").alias("defaults"), "most")
+    leaves = F.struct(F.date_add("day", WINDOW_DAYS + 1).alias("day"), (-F.col("n")).alias("n"), (-F.col("d")).alias("d"), F.lit(0).cast("long").alias("defaults"), F.lit(None).alias("most"))
+    events = tiers.select("customer_id", F.explode(F.array(enters, leaves)).alias("e")).groupBy("customer_id", "e.day").agg(
+        *[F.sum(f"e.{c}").alias(c) for c in ("n", "d", "defaults")], F.min("e.most").alias("most")).where(F.col("day") <= last)
+    days = Window.partitionBy("customer_id").orderBy("day")
+    so_far = events.select("customer_id", "day", *[F.sum(c).over(days).alias(c) for c in ("n", "d", "defaults")], F.min("most").over(days).alias("most"))
+    rate = F.when(F.col("n") == 0, F.lit(0.0)).otherwise(round_ratio(F.col("d"), F.col("n"), 4))
+    rated = so_far.select("customer_id", "day", risk_bucket(rate, F.col("defaults"), F.col("most.tier")).alias("risk_bucket"))
+    opened = rated.withColumn("before", F.lag("risk_bucket").over(days)).where(~F.col("risk_bucket").eqNullSafe(F.col("before")))
+    return opened.withColumn("next", F.lead("day").over(days)).select(
+        F.md5(F.concat("customer_id", F.lit("|"), F.date_format("day", "yyyy-MM-dd"))).alias("surrogate_key"),
+        "customer_id", "risk_bucket", F.col("day").alias("effective_date"),
+        F.coalesce("next", F.lit(OPEN_END)).alias("expiry_date"), F.col("next").isNull().alias("is_current"))
+
+
 def segment_history(raw: DataFrame) -> DataFrame:
     """Type-2 history of each customer's lifetime-value segment as the loads showed it.
 
@@ -118,3 +147,73 @@ def segment_history(raw: DataFrame) -> DataFrame:
         F.coalesce("next", F.lit(OPEN_END)).alias("expiry_date"),
         F.col("next").isNull().alias("is_current"),
     )
+
+
+def restatement_history(raw: DataFrame) -> DataFrame:
+    """Transactions, spend and default rate of every month as known after each month of loads.
+
+    A transaction counts in its month from the load month that brought a version
+    until one that replaces it, so each version is one gain and at most one
+    loss, and only those sums are accumulated. Rows without ``ingested_at``
+    join at the last load month and never replace others; rows without
+    ``txn_date`` belong to no month. ``spend_change`` is NULL in a month's first row.
+    """
+    rows = clean_transactions(raw)
+    loaded = month_number(F.col("ingested_at"))
+    last = F.lit(rows.agg(F.max(loaded)).first()[0]).cast("int")
+    of_id = Window.partitionBy("transaction_id").orderBy("load")
+    seen = latest_versions(rows.withColumn("load", F.coalesce(loaded, last)).where(F.col("load").isNotNull()), within=["load"])
+    seen = seen.withColumn("_nth", F.row_number().over(of_id)).where((F.col("_nth") == 1) | F.col("ingested_at").isNotNull())
+    until = F.lead("load").over(of_id)
+    events = seen.withColumn("until", until).where(F.col("txn_date").isNotNull()).select(
+        month_number(F.col("txn_date")).alias("month"), "amount", "default_flag",
+        F.explode(F.array(F.struct("load", F.lit(1).alias("sign")), F.struct(F.col("until").alias("load"), F.lit(-1).alias("sign")))).alias("event"),
+    ).where("event.load IS NOT NULL")
+    sign = F.col("event.sign")
+    changes = checkpointed(events.groupBy("month", F.col("event.load").alias("load")).agg(
+        F.sum(sign).alias("n"), F.sum(sign * F.coalesce("amount", F.lit(0))).alias("spend"), F.sum(sign * F.col("default_flag")).alias("defaults")))
+    months = changes.groupBy("month").agg(F.min("load").alias("first")).select("month", F.explode(F.sequence("first", last)).alias("load"))
+    by_load = Window.partitionBy("month").orderBy("load")
+    known = months.join(changes, ["month", "load"], "left").select(
+        "month", "load", *[F.sum(F.coalesce(c, F.lit(0))).over(by_load).alias(c) for c in ("n", "spend", "defaults")])
+    spend = F.col("spend").cast("decimal(38,2)")
+    return known.select(
+        month_start(F.col("month")).alias("txn_month"), month_start(F.col("load")).alias("load_month"), F.col("n").alias("transactions"),
+        spend.alias("spend"), F.when(F.col("n") > 0, F.col("defaults") / F.col("n")).alias("default_rate"),
+        (spend - F.lag(spend).over(by_load)).cast("decimal(38,2)").alias("spend_change"))
+
+
+def label_backtest(staged: DataFrame) -> DataFrame:
+    """How often the marts' labels at past month ends came true in the next 90 days.
+
+    Every customer seen by a month end is labelled from the rows up to it: by
+    default risk, and by churn risk under both scorings. A hit is a default, or
+    90 days of silence. Month ends with fewer than 90 days after them are left
+    out. ``base_rate`` is the share of hits among all customers of the month end.
+    """
+    day, month = F.col("txn_date"), month_number(F.col("txn_date"))
+    # The 90 days after a month end reach into the next four months.
+    near = {k: F.datediff(day, F.last_day(F.add_months(day, -k))) <= WINDOW_DAYS for k in range(1, 5)}
+    after = [F.struct(F.lit(k).alias("k"), F.coalesce(F.bool_or(inside), F.lit(False)).alias("active"),
+                      F.coalesce(F.bool_or(inside & (F.col("default_flag") > 0)), F.lit(False)).alias("defaulted")) for k, inside in near.items()]
+    found = checkpointed(staged.groupBy("customer_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("spend"), F.max(day).alias("last_day"), F.array(*after).alias("after")))
+    # The last month end that has 90 days after it.
+    latest = F.date_sub(F.lit(found.agg(F.max("last_day")).first()[0]).cast("date"), WINDOW_DAYS - 1)
+    final = month_number(latest) - 1
+    of_customer = Window.partitionBy("customer_id").orderBy("month")
+    outcomes = found.select("customer_id", "month", F.explode("after").alias("a")).groupBy("customer_id", (F.col("month") - F.col("a.k")).alias("month")).agg(
+        F.bool_or("a.active").alias("active"), F.bool_or("a.defaulted").alias("defaulted"))
+    so_far = found.select(
+        "customer_id", "month", "last_day", (-F.sum("n").over(of_customer)).alias("_neg_frequency"), (-F.sum("spend").over(of_customer)).alias("_neg_monetary"),
+        F.least(F.coalesce(F.lead("month").over(of_customer) - 1, final), final).alias("until")).where("month <= until")
+    base = so_far.withColumn("month", F.explode(F.sequence("month", "until"))).withColumn(
+        "days_since_last_txn", F.datediff(F.last_day(month_start(F.col("month"))), "last_day")).drop("last_day", "until")
+    labelled = churn_labels_within(checkpointed(base), ["month"]).join(month_end_buckets(staged), ["customer_id", "month"]).join(outcomes, ["customer_id", "month"], "left")
+    silent, defaulted = ~F.coalesce("active", F.lit(False)), F.coalesce("defaulted", F.lit(False))
+    marts = [("default_risk", "risk_bucket", defaulted), ("churn_risk", "churn_risk_label", silent), ("churn_risk_documented", "documented_label", silent)]
+    rows = labelled.select("month", F.explode(F.array(*[F.struct(F.lit(m).alias("mart"), F.col(c).alias("label"), hit.alias("hit")) for m, c, hit in marts])).alias("r"))
+    counts = rows.groupBy("month", "r.mart", "r.label").agg(F.count(F.lit(1)).alias("customers"), F.count_if("r.hit").alias("hits"))
+    of_mart = Window.partitionBy("month", "mart")
+    return counts.select(F.last_day(month_start(F.col("month"))).alias("month_end"), "mart", "label", "customers", "hits", (F.col("hits") / F.col("customers")).alias("hit_rate"),
+                         (F.sum("hits").over(of_mart) / F.sum("customers").over(of_mart)).alias("base_rate"))

@@ -111,6 +111,11 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.ensemble_backtest(_series(spark, data_dir), N_SPLITS, HORIZON)
 
 
+def tuned_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day forecasts at each series' best ensemble weight, for series that pass the 8% gate."""
+    return fc.tuned_forecasts(_series(spark, data_dir), N_SPLITS, HORIZON, GATE_THRESHOLD)
+
+
 def gate_and_report(spark: SparkSession, folds: DataFrame, report_dir: str) -> DataFrame:
     """Gate every series on its fold MAPEs and write the fold report as Parquet."""
     folds = checkpointed(folds)

@@ -118,11 +118,26 @@ def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.risk_migration(staged(spark, data_dir))
 
 
+def risk_bucket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's default-risk buckets and the days on which they changed."""
+    return monthly.risk_bucket_history(staged(spark, data_dir))
+
+
 def ltv_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime-value segments as they changed from load to load."""
     return monthly.segment_history(tables.raw_txns(spark, data_dir))
 
 
+def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected rows changed each month's figures from one month of loads to the next."""
+    return monthly.restatement_history(tables.raw_txns(spark, data_dir))
+
+
+def mart_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each risk bucket and churn label defaulted or fell silent in the next 90 days."""
+    return monthly.label_backtest(checkpointed(staged(spark, data_dir)))
+
+
 def churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability per customer at the close, learned from who fell silent in the last 90 days."""
     return marts.churn_probability(staged(spark, data_dir), CLOSE_DATE)

@@ -249,6 +249,39 @@ SELECT month_end, from_bucket, to_bucket, count(*) AS customers,
 FROM moves GROUP BY month_end, from_bucket, to_bucket
 """
 
+RISK_BUCKET_HISTORY_SQL = f"""
+WITH staged AS ({STAGED_TRANSACTIONS_SQL}),
+days AS (SELECT CAST(unnest(generate_series(min(txn_date), max(txn_date), INTERVAL 1 DAY)) AS DATE) AS day FROM staged),
+seen AS (SELECT day, s.* FROM days JOIN staged s ON txn_date <= day),
+counts AS (
+  SELECT day, customer_id, count(*) FILTER (WHERE txn_date >= day - 90) AS n,
+         coalesce(sum(default_flag) FILTER (WHERE txn_date >= day - 90), 0) AS d, sum(default_flag) AS lifetime
+  FROM seen GROUP BY ALL
+),
+tiers AS (
+  SELECT day, customer_id, credit_tier, row_number() OVER (PARTITION BY day, customer_id ORDER BY count(*) DESC, credit_tier) AS rn
+  FROM seen WHERE credit_tier IS NOT NULL GROUP BY day, customer_id, credit_tier
+),
+rates AS (
+  SELECT c.*, credit_tier, CASE WHEN n = 0 THEN 0 ELSE sign(d) * ((2 * abs(d) * 10000 + n) // (2 * n)) / 10000.0 END AS rate
+  FROM counts c LEFT JOIN (FROM tiers WHERE rn = 1) t USING (day, customer_id)
+),
+buckets AS (
+  SELECT day, customer_id,
+         CASE WHEN rate >= 0.15 OR lifetime >= 5 THEN 'CRITICAL'
+              WHEN rate >= 0.08 OR credit_tier IN ('SUBPRIME', 'DEEP_SUBPRIME') THEN 'HIGH'
+              WHEN rate >= 0.03 THEN 'MEDIUM' ELSE 'LOW' END AS risk_bucket
+  FROM rates
+),
+opened AS (
+  SELECT * FROM buckets QUALIFY risk_bucket IS DISTINCT FROM lag(risk_bucket) OVER (PARTITION BY customer_id ORDER BY day)
+),
+closed AS (SELECT *, lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS following FROM opened)
+SELECT md5(customer_id || '|' || strftime(day, '%Y-%m-%d')) AS surrogate_key, customer_id, risk_bucket, day AS effective_date,
+       coalesce(following, DATE '9999-12-31') AS expiry_date, following IS NULL AS is_current
+FROM closed
+"""
+
 LTV_SEGMENT_HISTORY_SQL = f"""
 WITH versions AS (
   SELECT *, CAST(ingested_at AS DATE) AS load, row_number() OVER (
@@ -275,3 +308,28 @@ SELECT md5(customer_id || '|' || strftime(load, '%Y-%m-%d')) AS surrogate_key, c
        coalesce(following, DATE '9999-12-31') AS expiry_date, following IS NULL AS is_current
 FROM opened
 """
+
+RESTATEMENT_HISTORY_SQL = f"""
+WITH cleaned AS ({CLEAN_TRANSACTIONS_SQL}),
+loads AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(ingested_at)), date_trunc('month', max(ingested_at)), INTERVAL 1 MONTH)) AS DATE) AS load_month,
+         max(ingested_at) AS latest
+  FROM cleaned
+),
+versions AS (
+  SELECT load_month, c.*, row_number() OVER (
+    PARTITION BY load_month, transaction_id
+    ORDER BY ingested_at DESC NULLS LAST, customer_id DESC NULLS LAST, txn_date DESC NULLS LAST, amount DESC NULLS LAST,
+             merchant_category DESC NULLS LAST, channel DESC NULLS LAST, credit_tier DESC NULLS LAST, default_flag DESC,
+             churn_flag DESC, ltv_segment DESC NULLS LAST) AS rn
+  FROM loads JOIN cleaned c ON date_trunc('month', coalesce(ingested_at, latest)) <= load_month
+),
+cells AS (
+  SELECT CAST(date_trunc('month', txn_date) AS DATE) AS txn_month, load_month, count(*) AS n, coalesce(sum(amount), 0) AS spend, sum(default_flag) AS defaults
+  FROM versions WHERE rn = 1 GROUP BY ALL
+),
+months AS (SELECT txn_month, min(load_month) AS first FROM cells GROUP BY txn_month)
+SELECT m.txn_month, l.load_month, coalesce(n, 0) AS transactions, coalesce(spend, 0) AS spend, defaults / n AS default_rate,
+       coalesce(spend, 0) - lag(coalesce(spend, 0)) OVER (PARTITION BY m.txn_month ORDER BY l.load_month) AS spend_change
+FROM months m JOIN loads l ON l.load_month >= first LEFT JOIN cells c ON c.txn_month = m.txn_month AND c.load_month = l.load_month
+"""

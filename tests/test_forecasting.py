@@ -225,3 +225,36 @@ def test_backtest_and_report_name_short_series(spark, tmp_path):
     assert all(r.series_passed == (r.series_id == "season") for r in report)
     with pytest.raises(bt.MapeGateError, match="for 2 series"):
         bt.assert_mape_gate(bt.scored_gate(folds))
+
+
+def test_folds_cut_from_one_series_equal_separate_fits(spark):
+    series = _frame(spark, _clean_fixture(120, 5))
+    plan = spark.createDataFrame([("s", 1, 60), ("s", 2, 100)], "series_id string, fold int, train_size int")
+    found = {(r.fold, r.step): (r.seasonal_yhat, r.arima_yhat) for r in fc.fold_forecasts(series, plan, 7, (1, 0, 0)).collect()}
+    assert len(found) == 14
+    for fold, size in ((1, 60), (2, 100)):
+        alone = fc.ensemble_forecast(_frame(spark, _clean_fixture(120, 5)[:size]), 7, arima_order=(1, 0, 0))
+        for r in alone.collect():
+            assert found[fold, r.step] == pytest.approx((r.seasonal_yhat, r.arima_yhat))
+
+
+def test_tuned_weight_is_the_best_of_all(spark):
+    rng = np.random.default_rng(1)
+    clean, noisy = _frame(spark, _clean_fixture(150), "clean"), _frame(spark, rng.uniform(1, 1000, 150), "noisy")
+    zeros, short = _frame(spark, [0] * 150, "zeros"), _frame(spark, range(9), "short")
+    series = clean.unionByName(noisy).unionByName(zeros).unionByName(short).cache()
+    rows = fc.tuned_forecasts(series, 3, 14, arima_order=(1, 0, 0)).collect()
+    assert len(rows) == 4 * 14
+    found = {r.series_id: r for r in rows if r.step == 1}
+    assert {k: r.status for k, r in found.items()} == {"clean": "ok", "noisy": "refused", "zeros": "ok", "short": "insufficient_data"}
+    assert found["zeros"].seasonal_weight == 0.6 and found["zeros"].mean_mape is None and found["short"].seasonal_weight is None
+    assert all((r.yhat is None) == (r.status != "ok") for r in rows)
+    means = {}
+    for w in range(11):
+        folds = fc.ensemble_backtest(series.where("series_id in ('clean', 'noisy')"), 3, 14, w / 10, 1 - w / 10, arima_order=(1, 0, 0)).collect()
+        for name in ("clean", "noisy"):
+            means[name, w] = np.mean([r.mape for r in folds if r.series_id == name])
+    for name in ("clean", "noisy"):
+        best = min(range(11), key=lambda w: means[name, w])
+        assert found[name].seasonal_weight == best / 10 and found[name].mean_mape == pytest.approx(means[name, best])
+        assert found[name].default_mape == pytest.approx(means[name, 6])

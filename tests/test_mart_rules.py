@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark, sf_dir
 from ledgerline.operators import customers as cust
-from ledgerline.operators import marts, staging
+from ledgerline.operators import marts, monthly, staging
 from ledgerline.schemas import STAGED_TXNS
 from ledgerline.sources import tables
 
@@ -86,3 +86,24 @@ def test_dedup_ignores_partitioning_and_replays(spark):
     assert rows_of_spark(staging.stage_transactions(raw.unionByName(raw.limit(500)))) == want
     again = staging.clean_transactions(staging.clean_transactions(raw).withColumn("amount", F.col("amount").cast("double")))
     assert rows_of_spark(again) == rows_of_spark(staging.clean_transactions(raw))
+
+
+def test_labels_at_a_past_month_end_are_those_of_the_marts(spark):
+    """Counts and outcomes of one month end, from the marts built on the rows up to it."""
+    staged = staging.stage_transactions(tables.raw_txns(spark, sf_dir("sf0.001"))).cache()
+    found = monthly.label_backtest(staged).cache()
+    latest = staged.agg(F.max("txn_date")).first()[0]
+    ends = sorted({r.month_end for r in found.collect()})
+    assert all((latest - e).days >= 90 for e in ends) and (latest - ends[-1]).days < 90 + 31
+    end = ends[len(ends) // 2]
+    known, later = staged.where(F.col("txn_date") <= F.lit(end)), staged.where(F.datediff("txn_date", F.lit(end)).between(1, 90))
+    after = {r.customer_id: r.bad for r in later.groupBy("customer_id").agg(F.max("default_flag").alias("bad")).collect()}
+    customers = cust.customer_dimension(known)
+    labels = {
+        "default_risk": [(r.risk_bucket, after.get(r.customer_id, 0) > 0) for r in marts.default_risk(known, end).collect()],
+        "churn_risk": [(r.churn_risk_label, r.customer_id not in after) for r in marts.churn_risk(customers, end).collect()],
+        "churn_risk_documented": [(r.churn_risk_label, r.customer_id not in after) for r in marts.churn_risk(customers, end, documented=True).collect()],
+    }
+    want = {(m, label): (sum(x == label for x, _ in rows), sum(hit for x, hit in rows if x == label)) for m, rows in labels.items() for label, _ in rows}
+    got = {(r.mart, r.label): (r.customers, r.hits) for r in found.collect() if r.month_end == end}
+    assert got == want

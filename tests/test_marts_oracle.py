@@ -25,6 +25,8 @@ CASES = [
     ("cohort_lifetime_value", sql.COHORT_LIFETIME_VALUE_SQL),
     ("risk_migration", sql.RISK_MIGRATION_SQL),
     ("ltv_segment_history", sql.LTV_SEGMENT_HISTORY_SQL),
+    ("risk_bucket_history", sql.RISK_BUCKET_HISTORY_SQL),
+    ("restatement_history", sql.RESTATEMENT_HISTORY_SQL),
 ]
 
 
