@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import backtest as bt
 from ledgerline.operators import forecast as fc
 from ledgerline.operators import series as ser
-from ledgerline.operators import staging
+from ledgerline.operators import hierarchy, staging
 from ledgerline.session import checkpointed, new_work_dir
 from ledgerline.sources import tables
 
@@ -162,6 +162,11 @@ def merchant_backtest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.scored_gate(folds, GATE_THRESHOLD)
 
 
+def coherent_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 30 days of daily spend in total, per merchant category and per channel within it, adding up."""
+    return hierarchy.coherent_spend_forecast(staging.stage_transactions(tables.raw_txns(spark, data_dir)), HORIZON)
+
+
 def monthly_default_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate of every credit tier in its next 12 months, from the ensemble over its months.
 
