@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -80,3 +82,20 @@ def test_no_documents_and_no_tokens(spark, odd_documents):
         found = vocabulary_links.align_documents(rows)
         assert found.documents.where("n_a = 0 AND groups = ''").count() == found.documents.count() == n
         assert found.scores().count() == found.pair_counts().count() == 0
+
+
+def test_parts_are_aligned_in_bounded_memory(vocabulary):
+    with open(vocabulary, encoding="utf-8") as definition, open(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary_links.PIECE_FILE), "rb") as model:
+        encoders = vocabulary_links.Encoders(definition.read(), model.read())
+    rng = random.Random(2)
+    words = ["".join(rng.choices("etaoinshr", k=rng.randint(2, 9))) for _ in range(5000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        found = sum(len(b) - b.column("place").null_count for b in vocabulary_links.aligned_parts(iter([batch]), "text", 0, encoders))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == len(texts)
+    assert peak < 80 << 20, peak >> 20
