@@ -183,6 +183,17 @@ def restatement_history(raw: DataFrame) -> DataFrame:
         (spend - F.lag(spend).over(by_load)).cast("decimal(38,2)").alias("spend_change"))
 
 
+def numbered_customers(staged: DataFrame) -> DataFrame:
+    """The same rows with a number for each ``customer_id``, in the order of the ids; NULL stays NULL.
+
+    A customer has a row at every month end, so a short key keeps later shuffles small.
+    """
+    rows = checkpointed(staged)
+    ids = rows.select("customer_id").where("customer_id IS NOT NULL").distinct()
+    numbers = checkpointed(ids.orderBy("customer_id").withColumn("_number", F.monotonically_increasing_id()))
+    return checkpointed(rows.join(numbers, "customer_id", "left").select(*[F.col("_number").alias(c) if c == "customer_id" else c for c in rows.columns]))
+
+
 def label_backtest(staged: DataFrame) -> DataFrame:
     """How often the marts' labels at past month ends came true in the next 90 days.
 
@@ -191,6 +202,7 @@ def label_backtest(staged: DataFrame) -> DataFrame:
     90 days of silence. Month ends with fewer than 90 days after them are left
     out. ``base_rate`` is the share of hits among all customers of the month end.
     """
+    staged = numbered_customers(staged.select("customer_id", "txn_date", "amount", "default_flag", "credit_tier"))
     day, month = F.col("txn_date"), month_number(F.col("txn_date"))
     # The 90 days after a month end reach into the next four months.
     near = {k: F.datediff(day, F.last_day(F.add_months(day, -k))) <= WINDOW_DAYS for k in range(1, 5)}

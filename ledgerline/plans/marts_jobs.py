@@ -135,7 +135,7 @@ def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each risk bucket and churn label defaulted or fell silent in the next 90 days."""
-    return monthly.label_backtest(checkpointed(staged(spark, data_dir)))
+    return monthly.label_backtest(staged(spark, data_dir))
 
 
 def churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:

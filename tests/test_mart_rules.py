@@ -107,3 +107,11 @@ def test_labels_at_a_past_month_end_are_those_of_the_marts(spark):
     want = {(m, label): (sum(x == label for x, _ in rows), sum(hit for x, hit in rows if x == label)) for m, rows in labels.items() for label, _ in rows}
     got = {(r.mart, r.label): (r.customers, r.hits) for r in found.collect() if r.month_end == end}
     assert got == want
+
+
+def test_numbers_keep_the_order_of_customers(spark):
+    ids = ["b", "a", None, "c", "a", "B", "é"]
+    rows = monthly.numbered_customers(spark.createDataFrame([(c, i) for i, c in enumerate(ids)], "customer_id string, row int")).collect()
+    numbers = {r.row: r.customer_id for r in rows}
+    assert len(rows) == len(ids) and numbers[2] is None and numbers[1] == numbers[4]
+    assert numbers[5] < numbers[1] < numbers[0] < numbers[3] < numbers[6]
