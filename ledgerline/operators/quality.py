@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import LANDING_FLAG_COLUMNS, LANDING_TEXT_LIMITS
+from ledgerline.session import checkpointed
 
 REPORT_COLUMNS = ["rule_id", "relation", "column_name", "check_name", "failures", "passed"]
 
@@ -72,6 +73,17 @@ def unique_check(df: DataFrame, column: str = "transaction_id", by: Sequence[str
     )
 
 
+def repeated_keys(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``unique_check`` for keys that are mostly unique.
+
+    Keys are first counted by their hashes, which are short to shuffle. Only rows
+    whose hash repeats can fail, and these are counted by the keys themselves.
+    """
+    keys = df.where(F.col(column).isNotNull()).select(*by, column, F.xxhash64(*by, column).alias("_hash"))
+    hashes = checkpointed(keys.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
+    return unique_check(keys.join(hashes, "_hash", "left_semi"), column, by)
+
+
 def _rules_for(rules: DataFrame, relation: str, checks: list[str]) -> list:
     return (
         rules.where((F.col("relation") == relation) & F.col("check_name").isin(checks))
@@ -135,7 +147,7 @@ def _relation_counts(df: DataFrame, rules: list, by: Sequence[str] = ()) -> list
     """Failure counts of one relation's rules, as tables of (rule_id, failures), per group ``by``.
 
     All row-level rules share one global aggregate. A uniqueness rule shuffles
-    its own column and nothing else.
+    hashes of its own column, and those values that may repeat.
     """
     known = [r for r in rules if r.column_name in df.columns]
     row_level = [r for r in known if r.check_name != "unique"]
@@ -150,7 +162,7 @@ def _relation_counts(df: DataFrame, rules: list, by: Sequence[str] = ()) -> list
     for r in known:
         if r.check_name == "unique":
             repeated = F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")
-            parts.append(unique_check(df, r.column_name, by).groupBy(*by).agg(repeated).select(*by, F.lit(r.rule_id).cast("long").alias("rule_id"), "failures"))
+            parts.append(repeated_keys(df, r.column_name, by).groupBy(*by).agg(repeated).select(*by, F.lit(r.rule_id).cast("long").alias("rule_id"), "failures"))
     return parts
 
 

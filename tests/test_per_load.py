@@ -6,7 +6,7 @@ import pytest
 from compare import rows_of_duck, rows_of_spark, sf_dir
 from pyspark.sql import functions as F
 
-from ledgerline.operators import customers, marts, staging
+from ledgerline.operators import customers, marts, quality, staging
 from ledgerline.operators.ranking import tiles_within
 from ledgerline.plans import quality_jobs
 from ledgerline.plans.settings import CLOSE_DATE, CLOSE_RUN_TS
@@ -31,6 +31,15 @@ def test_tiles_of_all_groups_equal_ntile(spark, accuracy):
     assert tiles_within(df.where("false"), ["grp"], ["a", "b"], "id", 5).count() == 0
 
 
+def test_tiles_and_unique_keys_do_not_shuffle_whole_rows(spark):
+    df = spark.createDataFrame([(i % 3, str(i), i * 7 % 50) for i in range(200)], "grp int, id string, a int")
+    tiled = tiles_within(df, ["grp"], ["a"], "id", 5)
+    repeated = quality.repeated_keys(df.union(df.where("id = '7'")), "id", ["grp"])
+    assert "Exchange hashpartitioning" not in tiled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in repeated._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in repeated.collect()] == [(1, "7", 2)]
+
+
 def test_churn_mart_of_each_group_equals_the_mart_of_its_rows(spark):
     raw = tables.raw_txns(spark, sf_dir("sf0.01"))
     cleaned = staging.clean_transactions(raw).withColumn("half", F.month("txn_date") > 6)
